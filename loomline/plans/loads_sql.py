@@ -226,3 +226,154 @@ LOAD_PAUSE_CALENDAR_SQL = PAUSE_CALENDAR_CURRENT_TEMPLATE.format(messages=PAUSE_
 WORK_LOG_AS_OF_SQL = WORK_LOG_CURRENT_TEMPLATE.format(
     messages=WORK_LOG_MESSAGES_SQL, until="AND inserttime_tstamp <= TIMESTAMP '2026-11-15 00:00:00'"
 )
+
+# One nightly run: the table a full load at the prior run (2026-12-30 22:00) left, merged with the
+# latest-per-pk batch of messages inserted by this run (2026-12-31 22:00) on today's landing partition.
+INCREMENTAL_TEMPLATE = """
+WITH target AS ({target}), batch AS ({batch})
+SELECT * FROM target
+WHERE pk IS NULL OR pk NOT IN (SELECT pk FROM batch WHERE pk IS NOT NULL)
+UNION ALL
+SELECT * FROM batch
+"""
+PRIOR_BOUND = "AND inserttime_tstamp <= TIMESTAMP '2026-12-30 22:00:00'"
+BATCH_BOUND = (
+    "AND inserttime_tstamp <= TIMESTAMP '2026-12-31 22:00:00' AND CAST(partitiontime AS DATE) > DATE '2026-12-30'"
+)
+
+INCREMENTAL_LOAD_USERS_SQL = INCREMENTAL_TEMPLATE.format(
+    target=USERS_CURRENT_TEMPLATE.format(messages=USERS_MESSAGES_SQL, until=PRIOR_BOUND),
+    batch=USERS_CURRENT_TEMPLATE.format(messages=USERS_MESSAGES_SQL, until=BATCH_BOUND),
+)
+INCREMENTAL_LOAD_USER_LOG_SQL = INCREMENTAL_TEMPLATE.format(
+    target=USER_LOG_CURRENT_TEMPLATE.format(messages=USER_LOG_MESSAGES_SQL, until=PRIOR_BOUND),
+    batch=USER_LOG_CURRENT_TEMPLATE.format(messages=USER_LOG_MESSAGES_SQL, until=BATCH_BOUND),
+)
+INCREMENTAL_LOAD_WORK_LOG_SQL = INCREMENTAL_TEMPLATE.format(
+    target=WORK_LOG_CURRENT_TEMPLATE.format(messages=WORK_LOG_MESSAGES_SQL, until=PRIOR_BOUND),
+    batch=WORK_LOG_CURRENT_TEMPLATE.format(messages=WORK_LOG_MESSAGES_SQL, until=BATCH_BOUND),
+)
+INCREMENTAL_LOAD_WORK_LOG_ROW_SQL = INCREMENTAL_TEMPLATE.format(
+    target=WORK_LOG_ROW_CURRENT_TEMPLATE.format(messages=WORK_LOG_ROW_MESSAGES_SQL, until=PRIOR_BOUND),
+    batch=WORK_LOG_ROW_CURRENT_TEMPLATE.format(messages=WORK_LOG_ROW_MESSAGES_SQL, until=BATCH_BOUND),
+)
+INCREMENTAL_LOAD_INTERRUPTIONS_SQL = INCREMENTAL_TEMPLATE.format(
+    target=INTERRUPTIONS_CURRENT_TEMPLATE.format(messages=INTERRUPTIONS_MESSAGES_SQL, until=PRIOR_BOUND),
+    batch=INTERRUPTIONS_CURRENT_TEMPLATE.format(messages=INTERRUPTIONS_MESSAGES_SQL, until=BATCH_BOUND),
+)
+INCREMENTAL_LOAD_PAUSE_CALENDAR_SQL = INCREMENTAL_TEMPLATE.format(
+    target=PAUSE_CALENDAR_CURRENT_TEMPLATE.format(messages=PAUSE_CALENDAR_MESSAGES_SQL, until=PRIOR_BOUND),
+    batch=PAUSE_CALENDAR_CURRENT_TEMPLATE.format(messages=PAUSE_CALENDAR_MESSAGES_SQL, until=BATCH_BOUND),
+)
+
+# The work-log table after the nightly schedule: a full load at {first} 22:00, then one run per night
+# from the next day to {last} at 22:00, each merging the latest per pk of the messages inserted by the
+# run and landed on the run's day.  Written night by night over a calendar.
+NIGHTLY_WORK_LOG_TEMPLATE = """
+WITH msgs AS (
+    SELECT * FROM (""" + WORK_LOG_MESSAGES_SQL + """) AS m WHERE partitiontime IS NOT NULL
+),
+nights AS (
+    SELECT CAST(d AS DATE) AS night
+    FROM generate_series(DATE '{first}' + INTERVAL 1 DAY, DATE '{last}', INTERVAL 1 DAY) AS g(d)
+),
+seen AS (
+    SELECT n.night, m.*
+    FROM msgs AS m JOIN nights AS n
+      ON m.inserttime_tstamp <= CAST(n.night AS TIMESTAMP) + INTERVAL 22 HOUR
+     AND CAST(m.partitiontime AS DATE) > n.night - 1
+),
+first_run AS (
+    SELECT DATE '{first}' AS night, m.* FROM msgs AS m
+    WHERE m.inserttime_tstamp <= TIMESTAMP '{first} 22:00:00'
+),
+runs AS (SELECT * FROM seen UNION ALL SELECT * FROM first_run),
+per_run AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY night, pk
+            ORDER BY inserttime_tstamp DESC, actualtime_qty DESC NULLS LAST, codicebarratura_code DESC NULLS LAST,
+                     codicemacrofase_code DESC NULLS LAST, codicemotivoeconomia_code DESC NULLS LAST,
+                     codiceoperazione_code DESC NULLS LAST, datamatrix_code DESC NULLS LAST,
+                     descrizionebarratura_desc DESC NULLS LAST, descrizionemacrofase_desc DESC NULLS LAST,
+                     descrizionemotivoeconomia_desc DESC NULLS LAST, descrizioneoperazione_desc DESC NULLS LAST,
+                     enddate_tstamp DESC NULLS LAST, moltiplicatore_num DESC NULLS LAST,
+                     startdate_tstamp DESC NULLS LAST, status_type DESC NULLS LAST, totaltime_qty DESC NULLS LAST,
+                     userpk_code DESC NULLS LAST, ordercode_code DESC NULLS LAST, postazione_code DESC NULLS LAST,
+                     codicereparto_code DESC NULLS LAST, descrizionereparto_desc DESC NULLS LAST,
+                     centrolavorocode_code DESC NULLS LAST, stabilimentocode_code DESC NULLS LAST,
+                     repartocode_code DESC NULLS LAST, partitiontime DESC NULLS LAST) AS rn
+        FROM runs
+    ) AS r WHERE rn = 1
+),
+final AS (
+    SELECT * EXCLUDE (last_night) FROM (
+        SELECT *, MAX(night) OVER (PARTITION BY pk) AS last_night FROM per_run WHERE pk IS NOT NULL
+    ) AS k WHERE night = last_night
+    UNION ALL
+    SELECT * FROM per_run WHERE pk IS NULL
+)
+SELECT pk, actualtime_qty, codicebarratura_code, codicemacrofase_code, codicemotivoeconomia_code,
+       codiceoperazione_code, datamatrix_code, descrizionebarratura_desc, descrizionemacrofase_desc,
+       descrizionemotivoeconomia_desc, descrizioneoperazione_desc, enddate_tstamp, moltiplicatore_num,
+       startdate_tstamp, status_type, totaltime_qty, userpk_code, ordercode_code, postazione_code,
+       codicereparto_code, descrizionereparto_desc, centrolavorocode_code, stabilimentocode_code,
+       repartocode_code, inserttime_tstamp, partitiontime
+FROM final
+"""
+
+NIGHTLY_LOAD_SEQUENCE_WORK_LOG_SQL = NIGHTLY_WORK_LOG_TEMPLATE.format(first="2026-10-01", last="2027-01-08")
+
+# Work logs whose nightly row differs from a full rebuild at 2027-01-08 22:00.
+INCREMENTAL_GAP_WORK_LOG_SQL = (
+    "WITH n AS ("
+    + NIGHTLY_LOAD_SEQUENCE_WORK_LOG_SQL
+    + "), f AS ("
+    + WORK_LOG_CURRENT_TEMPLATE.format(
+        messages=WORK_LOG_MESSAGES_SQL, until="AND inserttime_tstamp <= TIMESTAMP '2027-01-08 22:00:00'"
+    )
+    + """)
+SELECT COALESCE(n.pk, f.pk) AS pk, n.pk IS NOT NULL AS in_nightly, f.pk IS NOT NULL AS in_full,
+       n.inserttime_tstamp AS nightly_inserttime, f.inserttime_tstamp AS full_inserttime
+FROM (SELECT * FROM n WHERE pk IS NOT NULL) AS n
+FULL OUTER JOIN (SELECT * FROM f WHERE pk IS NOT NULL) AS f ON n.pk = f.pk
+WHERE n.pk IS NULL OR f.pk IS NULL OR NOT (
+    n.actualtime_qty IS NOT DISTINCT FROM f.actualtime_qty
+    AND n.codicebarratura_code IS NOT DISTINCT FROM f.codicebarratura_code
+    AND n.codicemacrofase_code IS NOT DISTINCT FROM f.codicemacrofase_code
+    AND n.codicemotivoeconomia_code IS NOT DISTINCT FROM f.codicemotivoeconomia_code
+    AND n.codiceoperazione_code IS NOT DISTINCT FROM f.codiceoperazione_code
+    AND n.datamatrix_code IS NOT DISTINCT FROM f.datamatrix_code
+    AND n.descrizionebarratura_desc IS NOT DISTINCT FROM f.descrizionebarratura_desc
+    AND n.descrizionemacrofase_desc IS NOT DISTINCT FROM f.descrizionemacrofase_desc
+    AND n.descrizionemotivoeconomia_desc IS NOT DISTINCT FROM f.descrizionemotivoeconomia_desc
+    AND n.descrizioneoperazione_desc IS NOT DISTINCT FROM f.descrizioneoperazione_desc
+    AND n.enddate_tstamp IS NOT DISTINCT FROM f.enddate_tstamp
+    AND n.moltiplicatore_num IS NOT DISTINCT FROM f.moltiplicatore_num
+    AND n.startdate_tstamp IS NOT DISTINCT FROM f.startdate_tstamp
+    AND n.status_type IS NOT DISTINCT FROM f.status_type
+    AND n.totaltime_qty IS NOT DISTINCT FROM f.totaltime_qty
+    AND n.userpk_code IS NOT DISTINCT FROM f.userpk_code
+    AND n.ordercode_code IS NOT DISTINCT FROM f.ordercode_code
+    AND n.postazione_code IS NOT DISTINCT FROM f.postazione_code
+    AND n.codicereparto_code IS NOT DISTINCT FROM f.codicereparto_code
+    AND n.descrizionereparto_desc IS NOT DISTINCT FROM f.descrizionereparto_desc
+    AND n.centrolavorocode_code IS NOT DISTINCT FROM f.centrolavorocode_code
+    AND n.stabilimentocode_code IS NOT DISTINCT FROM f.stabilimentocode_code
+    AND n.repartocode_code IS NOT DISTINCT FROM f.repartocode_code
+    AND n.inserttime_tstamp IS NOT DISTINCT FROM f.inserttime_tstamp
+    AND n.partitiontime IS NOT DISTINCT FROM f.partitiontime
+)
+"""
+)
+
+# Re-merge landing days 2026-12-20 .. 2026-12-24 (messages inserted by 2026-12-24 22:00) into the
+# nightly table as of 2026-12-19 22:00.
+LATE_MESSAGE_BACKFILL_SQL = INCREMENTAL_TEMPLATE.format(
+    target=NIGHTLY_WORK_LOG_TEMPLATE.format(first="2026-10-01", last="2026-12-19"),
+    batch=WORK_LOG_CURRENT_TEMPLATE.format(
+        messages=WORK_LOG_MESSAGES_SQL,
+        until="AND inserttime_tstamp <= TIMESTAMP '2026-12-24 22:00:00' "
+        "AND CAST(partitiontime AS DATE) BETWEEN DATE '2026-12-20' AND DATE '2026-12-24'",
+    ),
+)
