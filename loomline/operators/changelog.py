@@ -15,15 +15,17 @@ KEY = "pk"
 ORDER = "inserttime_tstamp"
 
 
-def extract(landing: DataFrame, ent: Entity) -> DataFrame:
+def extract(landing: DataFrame, ent: Entity, columns=None, keep=()) -> DataFrame:
     """One typed row per landing message, columns in the entity's output order.
 
     The payload is parsed once per message; every field is read from that one
-    parse.  Envelope columns are copied.
+    parse.  Envelope columns are copied.  ``columns`` limits the output to some
+    columns (and the parse to their keys); ``keep`` adds raw landing columns.
     """
-    parsed = landing.withColumn("_json", parse_payload(F.col("payload"), ent.declared_keys))
-    cols = []
-    for f in ent.fields:
+    fields = [f for f in ent.fields if columns is None or f.column in columns]
+    parsed = landing.withColumn("_json", parse_payload(F.col("payload"), [f.key for f in fields if f.key]))
+    cols = [F.col(k) for k in keep]
+    for f in fields:
         if f.envelope == INSERTTIME:
             col = F.col("kafka_inserttime")
         elif f.envelope == PARTITIONTIME:

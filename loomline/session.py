@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,13 +24,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it.  It must be a
-    folder every executor can reach (HDFS, object store); the library never
-    invents a machine-local one.
+    Jobs that cut lineage or keep streaming state write below it.  On a cluster
+    it must be a folder every executor can reach (HDFS, object store) and is
+    never invented here.  Only a ``local[...]`` session, whose executors share
+    this machine, gets a fresh temporary folder when none is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="loomline-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for checkpoints "
