@@ -2,8 +2,8 @@
 
 A current-state table lives in a folder of immutable versions::
 
-    <root>/<table>/v=<version>/partition_date=YYYY-MM-DD/part-*.parquet
-    <root>/_runs/                                  (run log, appended per run)
+    <root>/<table>/v=<version>-<suffix>/partition_date=YYYY-MM-DD/part-*.parquet
+    <root>/_runs/<table>/                          (run log, appended per run)
 
 Every load writes a complete new version partitioned by the UTC day of
 ``partitiontime`` and only then appends its entry to the run log.  Readers take
@@ -16,6 +16,7 @@ day's partition simply because the version is written whole.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ PARTITION_COLUMN = "partition_date"
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
+        T.StructField("folder", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("as_of", T.TimestampType()),
         T.StructField("kind", T.StringType()),
@@ -62,38 +64,52 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def run_log_path(self) -> str:
-        return f"{self.root}/_runs"
+    def run_log_path(self, table: str) -> str:
+        return f"{self.root}/_runs/{table}"
 
     def version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/v={version}"
 
-    def runs(self) -> DataFrame:
-        """Every finished run, as logged."""
+    def runs(self, table: str) -> DataFrame:
+        """Every finished run of ``table``, as logged."""
         try:
-            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
+            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path(table))
         except Exception:  # no run yet: the folder does not exist
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
 
     def last_run(self, table: str):
         """The newest logged run of ``table`` as a Row, or None."""
         rows = (
-            self.runs()
-            .where(F.col("table_name") == table)
+            self.runs(table)
             .orderBy(F.col("as_of").desc(), F.col("finished_at").desc())
             .limit(1)
             .collect()
         )
         return rows[0] if rows else None
 
-    def commit(self, df: DataFrame, table: str, as_of: dt.datetime, kind: str) -> str:
-        """Write ``df`` as a new version of ``table`` and log the run; returns the version path."""
-        version = f"{as_of:%Y%m%dT%H%M%S}-{kind}"
-        path = self.version_path(table, version)
+    def committed(self, table: str, version: str) -> str | None:
+        """The folder of ``version`` of ``table`` if a run already logged it."""
+        runs = self.runs(table).where(F.col("version") == version)
+        rows = runs.limit(1).collect()
+        return rows[0]["folder"] if rows else None
+
+    def commit(self, df: DataFrame, table: str, as_of: dt.datetime, kind: str, version: str | None = None) -> str:
+        """Write ``df`` as a new version of ``table`` and log the run; returns the version path.
+
+        A version already logged is not written again, so replaying a run is a
+        no-op.  A folder left by a run that died before logging is never
+        reused: the retry writes beside it under a fresh suffix.
+        """
+        version = version or f"{as_of:%Y%m%dT%H%M%S}-{kind}"
+        done = self.committed(table, version)
+        if done:
+            return self.version_path(table, done)
+        folder = f"{version}-{uuid.uuid4().hex[:8]}"
+        path = self.version_path(table, folder)
         write_partitioned(df, path)
-        entry = [(table, version, as_of, kind, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(entry, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log_path)
+        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = [(table, folder, version, as_of, kind, finished)]
+        self.spark.createDataFrame(entry, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log_path(table))
         return path
 
     def current(self, table: str, schema: T.StructType) -> DataFrame | None:
@@ -101,7 +117,7 @@ class TableStore:
         last = self.last_run(table)
         if last is None:
             return None
-        return read_partitioned(self.spark, self.version_path(table, last["version"]), schema)
+        return read_partitioned(self.spark, self.version_path(table, last["folder"]), schema)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

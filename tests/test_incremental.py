@@ -43,7 +43,7 @@ def test_replay_equals_night_by_night_runs(spark, sf0001):
         loads.landing_scan(spark, sf0001, loads.entity("work_log")), loads.entity("work_log"), first, last
     )
     assert normalised(stepped.collect()) == normalised(replayed.collect())
-    logged = [r.as_of for r in store.runs().orderBy("as_of").collect()]
+    logged = [r.as_of for r in store.runs("work_log").orderBy("as_of").collect()]
     assert logged == [first + dt.timedelta(days=i) for i in range(10)]
 
 
