@@ -347,3 +347,22 @@ def shift_reconstruction(spark: SparkSession, landing_dir: str, gap_seconds: int
         "n_intervals",
         F.coalesce(F.col("work_seconds"), F.lit(0)).cast("long").alias("work_seconds"),
     )
+
+
+def sample_logs_for_audit(
+    spark: SparkSession, landing_dir: str, per_department: int = 20, seed: int = 7
+) -> DataFrame:
+    """A reproducible stratified sample of completed operations: ``per_department`` logs per department.
+
+    Logs are ordered within their department by a seeded hash of their key, so
+    the same seed draws the same sample on every run and at any partitioning;
+    the per-department limit is applied on both sides of the shuffle, so a
+    large department never sends more than its sample to one task.
+    """
+    logs = _completed(load_entity(spark, landing_dir, "work_log")).where(F.col("pk").isNotNull())
+    draw = Window.partitionBy("codicereparto_code").orderBy(F.xxhash64(F.col("pk"), F.lit(seed)), F.col("pk"))
+    ranked = logs.withColumn("sample_rank", F.row_number().over(draw)).where(F.col("sample_rank") <= per_department)
+    return ranked.select(
+        "codicereparto_code", "sample_rank", "pk", "userpk_code", "startdate_tstamp", "actualtime_qty",
+        "codiceoperazione_code",
+    )

@@ -121,9 +121,12 @@ def _distinct_logs(logs: DataFrame) -> DataFrame:
 
 
 def production_detail_report(
-    work_log: DataFrame, work_log_row: DataFrame, users: DataFrame, label: str = DEFAULT_LABEL
+    work_log: DataFrame, work_log_row: DataFrame, users: DataFrame, label: str = DEFAULT_LABEL, keep=()
 ) -> DataFrame:
-    """One line per eligible log with operation parts, product, pieces, standard and real minutes."""
+    """One line per eligible log with operation parts, product, pieces, standard and real minutes.
+
+    ``keep`` appends work-log columns (such as ``pk``) after the report's own.
+    """
     logs = _distinct_logs(eligible_logs(work_log, users))
     rollup = row_rollup(work_log_row)
     joined = logs.join(rollup, logs["pk"] == rollup["_log_pk"], "left")
@@ -153,6 +156,7 @@ def production_detail_report(
         clock_range(F.col("startdate_tstamp"), F.col("enddate_tstamp")).alias("orario_time"),
         (F.col("actualtime_qty") / 60).alias("durata_effettiva_qty"),
         (F.coalesce(F.col("_rows_total"), F.col("totaltime_qty")) / 60).alias("durata_totale_qty"),
+        *[logs[c] for c in keep],
     )
 
 
