@@ -3,7 +3,7 @@
 Each current-state column either comes from a top-level payload key (case-sensitive)
 or from the message envelope.  Column order is the table's output order; the
 position of the envelope columns differs between entities and is part of the
-contract.
+published schema.
 """
 
 from __future__ import annotations
