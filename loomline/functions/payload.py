@@ -46,11 +46,14 @@ def scalar_text(parsed: Column, payload: Column, key: str) -> Column:
 
     ``from_json`` renders objects and arrays as JSON text in a string field, so
     only values that start with a bracket need the (rare, more costly) type test;
-    a string such as ``"{x}"`` is kept.
+    a string such as ``"{x}"`` is kept.  The test sits in its own branch so
+    that it is never evaluated, nor hoisted as a shared subexpression, for the
+    common unbracketed value.
     """
     raw = parsed.getField(key)
     bracketed = raw.startswith("{") | raw.startswith("[")
-    return F.when(bracketed & _container_at(payload, key), F.lit(None).cast("string")).otherwise(raw)
+    container = F.when(_container_at(payload, key), F.lit(None).cast("string")).otherwise(raw)
+    return F.when(bracketed, container).otherwise(raw)
 
 
 def strict_cast(text: Column, dtype: T.DataType, label: str) -> Column:

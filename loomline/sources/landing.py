@@ -27,7 +27,22 @@ def landing_path(landing_dir: str, ent: Entity) -> str:
 def landing_scan(spark: SparkSession, landing_dir: str, ent: Entity) -> DataFrame:
     """All envelope rows of one entity's landing table."""
     use_utc(spark)
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(landing_path(landing_dir, ent))
+    return spread_small_scan(spark.read.schema(ENVELOPE_SCHEMA).parquet(landing_path(landing_dir, ent)))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Payload parsing is the costly step of every load and runs in the scan's
+    tasks.  A landing table of a few large files (one row group each) would
+    parse in one or two tasks, so such a scan is redistributed round-robin
+    first.  A large landing area already splits into many more tasks than
+    cores, and is left as it is (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def as_timestamp(value: dt.datetime | dt.date | str) -> dt.datetime:
