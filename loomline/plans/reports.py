@@ -115,9 +115,14 @@ def row_rollup(work_log_row: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_logs(logs: DataFrame) -> DataFrame:
-    """Identical eligible logs collapse; only NULL-key logs can be identical, so only they are deduplicated."""
-    return logs.where(F.col("pk").isNotNull()).unionByName(logs.where(F.col("pk").isNull()).distinct())
+def distinct_completed(work_log: DataFrame) -> DataFrame:
+    """Completed logs with identical rows collapsed.
+
+    Only NULL-key rows of a merged table can be identical.  Right after the
+    latest-per-key step the rows are already hash-partitioned by ``pk``, which
+    satisfies the distinct's grouping, so the distinct adds no shuffle there.
+    """
+    return work_log.where(F.col("status_type") == F.lit(COMPLETED)).distinct()
 
 
 def production_detail_report(
@@ -127,7 +132,7 @@ def production_detail_report(
 
     ``keep`` appends work-log columns (such as ``pk``) after the report's own.
     """
-    logs = _distinct_logs(eligible_logs(work_log, users))
+    logs = eligible_logs(distinct_completed(work_log), users)
     rollup = row_rollup(work_log_row)
     joined = logs.join(rollup, logs["pk"] == rollup["_log_pk"], "left")
     pieces = F.when(F.col("ordercode_code").isNull(), F.lit(0)).otherwise(F.coalesce("_pieces", F.lit(0)))
