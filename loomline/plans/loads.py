@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomline.entities import ENTITIES, Entity, entity
-from loomline.operators.changelog import extract, latest_per_key, merge_upsert
+from loomline.operators.changelog import extract, latest_per_key, merge_upsert, upsert_latest
 from loomline.session import new_work_dir, use_utc
 from loomline.sources.landing import (
     as_timestamp,
@@ -27,7 +27,7 @@ from loomline.sources.landing import (
     inserted_by,
     landing_scan,
 )
-from loomline.sources.tables import TableStore
+from loomline.sources.tables import PARTITION_COLUMN, TableStore, with_partition_day
 
 # Default schedule of the nightly refresh: first run, last run and the run hour (UTC).
 FIRST_RUN = dt.datetime(2026, 10, 1, 22, 0)
@@ -141,6 +141,70 @@ def incremental_load_pause_calendar(spark, landing_dir, prior=PRIOR_RUN, as_of=T
     return incremental_load(spark, landing_dir, "pause_calendar", prior, as_of, lookback_days)
 
 
+# --------------------------------------------------- merging into stored tables
+
+
+def merge_into_store(
+    store: TableStore,
+    ent: Entity,
+    batch: DataFrame,
+    as_of: dt.datetime,
+    kind: str,
+    version: str | None = None,
+    latest_wins: bool = False,
+) -> str:
+    """Merge a batch (one row per key) into the stored table, rewriting only the days that change.
+
+    With ``latest_wins=False`` the batch row replaces the table row and NULL
+    keys are appended (the nightly merge); with ``latest_wins=True`` the later
+    of the two rows per key stays, NULL key included (the streaming upsert).
+    The days rewritten are those of the batch rows and of the table rows they
+    replace; finding the latter reads only the key column of the table.
+    """
+    name = ent.name
+    current = store.current(name, ent.schema, keep_day=True)
+    if current is None or store.needs_compaction(name):
+        base = None if current is None else current.drop(PARTITION_COLUMN)
+        merged = batch if base is None else (upsert_latest if latest_wins else merge_upsert)(base, batch)
+        return store.commit(merged, name, as_of, kind, version)
+    batch = with_partition_day(batch.select(*ent.columns))
+    if latest_wins:
+        keys = batch.select(F.col("pk").alias("_key")).distinct()
+        same_key = F.col("pk").eqNullSafe(F.col("_key"))
+    else:
+        keys = batch.where(F.col("pk").isNotNull()).select(F.col("pk").alias("_key")).distinct()
+        same_key = F.col("pk") == F.col("_key")
+    matched = current.join(keys, same_key, "left_semi")
+    if latest_wins:
+        winners = with_partition_day(latest_per_key(matched.drop(PARTITION_COLUMN).unionByName(batch.drop(PARTITION_COLUMN))))
+    else:
+        winners = batch
+    touched = matched.select(PARTITION_COLUMN).unionByName(winners.select(PARTITION_COLUMN)).distinct()
+    days = [r[0] for r in touched.collect()]
+    kept = current.where(F.col(PARTITION_COLUMN).isin(*days)).join(keys, same_key, "left_anti")
+    rows = kept.drop(PARTITION_COLUMN).unionByName(winners.drop(PARTITION_COLUMN))
+    return store.commit_days(rows, days, name, as_of, kind, version)
+
+
+def run_backfill(
+    spark: SparkSession,
+    landing_dir: str,
+    store: TableStore,
+    name: str,
+    from_day="2026-12-20",
+    to_day="2026-12-24",
+) -> DataFrame:
+    """Re-merge the landing days ``[from_day, to_day]`` into the stored table, rewriting only changed days."""
+    ent = entity(name)
+    start = dt.date.fromisoformat(str(from_day))
+    end = dt.date.fromisoformat(str(to_day))
+    until = dt.datetime(end.year, end.month, end.day, RUN_HOUR)
+    landing = landing_scan(spark, landing_dir, ent)
+    batch = latest_per_key(extract(landing.where(day_range_window(start, end) & inserted_by(until)), ent))
+    merge_into_store(store, ent, batch, until, f"backfill-{start:%Y%m%d}")
+    return store.current(name, ent.schema)
+
+
 # ------------------------------------------------------ nightly history replay
 
 
@@ -219,9 +283,10 @@ def run_nightly(
 ) -> DataFrame:
     """Run the nightly schedule for one entity, one committed version per night.
 
-    Each run reads the version the previous run committed, merges its batch and
-    commits a new version plus a run-log entry holding its ``as_of``.  After a
-    stop it resumes at the night after the last logged run.
+    Each run merges its batch into the version the previous run committed,
+    rewriting only the day partitions that change, and logs a run-log entry
+    holding its ``as_of``.  After a stop it resumes at the night after the last
+    logged run.
     """
     ent = entity(name)
     landing = landing_scan(spark, landing_dir, ent)
@@ -234,8 +299,7 @@ def run_nightly(
         done = last["as_of"]
     as_of = done + dt.timedelta(days=1)
     while as_of <= last_run:
-        target = store.current(name, ent.schema)
-        store.commit(incremental_refresh(target, landing, ent, as_of, lookback_days), name, as_of, "incremental")
+        merge_into_store(store, ent, incremental_batch(landing, ent, as_of, lookback_days), as_of, "incremental")
         as_of += dt.timedelta(days=1)
     return store.current(name, ent.schema)
 
@@ -268,6 +332,7 @@ def late_message_backfill(
     landing_dir: str,
     from_day="2026-12-20",
     to_day="2026-12-24",
+    first_run=FIRST_RUN,
 ) -> DataFrame:
     """Re-merge the landing days ``[from_day, to_day]`` after an outage, without a full rebuild.
 
@@ -281,7 +346,7 @@ def late_message_backfill(
     end = dt.date.fromisoformat(str(to_day))
     prior_run = dt.datetime(start.year, start.month, start.day, RUN_HOUR) - dt.timedelta(days=1)
     until = dt.datetime(end.year, end.month, end.day, RUN_HOUR)
-    prior = replay_nightly(landing, ent, last_run=prior_run)
+    prior = replay_nightly(landing, ent, first_run=first_run, last_run=prior_run)
     batch_msgs = landing.where(day_range_window(start, end) & inserted_by(until))
     return merge_upsert(prior, latest_per_key(extract(batch_msgs, ent)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loomline.entities import ENTITIES
 from loomline.plans.checks import assert_current_state_keys
-from loomline.plans.loads import LAST_RUN, current_state, incremental_refresh
+from loomline.plans.loads import LAST_RUN, current_state, incremental_batch, merge_into_store
 from loomline.plans.reports import (
     DEFAULT_LABEL,
     daily_timesheet_report,
@@ -29,11 +29,10 @@ def refresh_tables(
     tables = {}
     for name, ent in ENTITIES.items():
         landing = landing_scan(spark, landing_dir, ent)
-        previous = store.current(name, ent.schema)
-        if previous is None:
+        if store.last_run(name) is None:
             store.commit(current_state(landing, ent, at), name, at, "full")
         else:
-            store.commit(incremental_refresh(previous, landing, ent, at, lookback_days), name, at, "incremental")
+            merge_into_store(store, ent, incremental_batch(landing, ent, at, lookback_days), at, "incremental")
         tables[name] = store.current(name, ent.schema)
     return tables
 

@@ -1,22 +1,29 @@
 """Current-state table storage, run log and public views.
 
-A current-state table lives in a folder of immutable versions::
+A current-state table is a set of immutable day-partitioned folders::
 
     <root>/<table>/v=<version>-<suffix>/partition_date=YYYY-MM-DD/part-*.parquet
-    <root>/_runs/<table>/                          (run log, appended per run)
-
-Every load writes a complete new version partitioned by the UTC day of
-``partitiontime`` and only then appends its entry to the run log.  Readers take
-the version named by the newest run-log entry, so a run that fails part-way
+    <root>/_runs/<table>/                          (run log, one entry per run)
+
+Each run-log entry names a version and the folders it is made of, each with
+the days it no longer supplies (``parts``).  A full run writes one folder with
+every day.  A merge that only touches some days writes just those days to a new
+folder and lists the previous folders with those days excluded, so a nightly
+run rewrites today's partition and the few days whose rows moved, not the whole
+table.  When a version would span more than ``max_parts`` folders the run
+rewrites the table whole instead, which keeps reads to a handful of scans.
+
+Readers take the newest run-log entry.  A folder becomes visible only when its
+entry is appended, after the write finished, so a run that fails part-way
 leaves the previous version readable, and a restarted schedule can see which
-runs finished.  A merged row whose ``partitiontime`` changed lands in its new
-day's partition simply because the version is written whole.
+runs finished.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +31,15 @@ from pyspark.sql import types as T
 
 PARTITION_COLUMN = "partition_date"
 
+PARTS_SCHEMA = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("folder", T.StringType()),
+            T.StructField("except_days", T.ArrayType(T.DateType())),
+        ]
+    )
+)
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -32,9 +48,16 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("as_of", T.TimestampType()),
         T.StructField("kind", T.StringType()),
         T.StructField("finished_at", T.TimestampType()),
+        T.StructField("parts", PARTS_SCHEMA),
     ]
 )
 
+MAX_PARTS = 32
+
+
+def with_partition_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION_COLUMN, F.to_date("partitiontime"))
+
 
 def write_partitioned(df: DataFrame, path: str) -> None:
     """Write a table partitioned by the UTC day of ``partitiontime``.
@@ -43,7 +66,7 @@ def write_partitioned(df: DataFrame, path: str) -> None:
     files and merge thin ones, so file sizes stay even whatever the day skew.
     """
     (
-        df.withColumn(PARTITION_COLUMN, F.to_date("partitiontime"))
+        with_partition_day(df.drop(PARTITION_COLUMN))
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("errorifexists")
         .partitionBy(PARTITION_COLUMN)
@@ -51,24 +74,26 @@ def write_partitioned(df: DataFrame, path: str) -> None:
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, keep_day: bool = False) -> DataFrame:
     """Read a table written by ``write_partitioned`` back in its declared column order."""
     full = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.DateType())])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    columns = schema.fieldNames() + ([PARTITION_COLUMN] if keep_day else [])
+    return spark.read.schema(full).parquet(path).select(*columns)
 
 
 class TableStore:
     """Versioned current-state tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_parts: int = MAX_PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.max_parts = max_parts
 
     def run_log_path(self, table: str) -> str:
         return f"{self.root}/_runs/{table}"
 
-    def version_path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/v={version}"
+    def version_path(self, table: str, folder: str) -> str:
+        return f"{self.root}/{table}/v={folder}"
 
     def runs(self, table: str) -> DataFrame:
         """Every finished run of ``table``, as logged."""
@@ -89,12 +114,18 @@ class TableStore:
 
     def committed(self, table: str, version: str) -> str | None:
         """The folder of ``version`` of ``table`` if a run already logged it."""
-        runs = self.runs(table).where(F.col("version") == version)
-        rows = runs.limit(1).collect()
+        rows = self.runs(table).where(F.col("version") == version).limit(1).collect()
         return rows[0]["folder"] if rows else None
 
+    def _log(self, table: str, folder: str, version: str, as_of: dt.datetime, kind: str, parts: list) -> None:
+        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = [(table, folder, version, as_of, kind, finished, parts)]
+        self.spark.createDataFrame(entry, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.run_log_path(table)
+        )
+
     def commit(self, df: DataFrame, table: str, as_of: dt.datetime, kind: str, version: str | None = None) -> str:
-        """Write ``df`` as a new version of ``table`` and log the run; returns the version path.
+        """Write ``df`` as the whole new version of ``table`` and log it; returns the folder path.
 
         A version already logged is not written again, so replaying a run is a
         no-op.  A folder left by a run that died before logging is never
@@ -105,19 +136,57 @@ class TableStore:
         if done:
             return self.version_path(table, done)
         folder = f"{version}-{uuid.uuid4().hex[:8]}"
-        path = self.version_path(table, folder)
-        write_partitioned(df, path)
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = [(table, folder, version, as_of, kind, finished)]
-        self.spark.createDataFrame(entry, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log_path(table))
-        return path
+        write_partitioned(df, self.version_path(table, folder))
+        self._log(table, folder, version, as_of, kind, [(folder, [])])
+        return self.version_path(table, folder)
+
+    def commit_days(
+        self,
+        rows: DataFrame,
+        days: Iterable[dt.date],
+        table: str,
+        as_of: dt.datetime,
+        kind: str,
+        version: str | None = None,
+    ) -> str:
+        """Replace the listed day partitions of the current version with ``rows``.
+
+        ``rows`` must hold every row of those days in the new version (and no
+        other day).  Other days keep pointing at the folders they already live in.
+        """
+        version = version or f"{as_of:%Y%m%dT%H%M%S}-{kind}"
+        done = self.committed(table, version)
+        if done:
+            return self.version_path(table, done)
+        days = sorted(set(days))
+        last = self.last_run(table)
+        base = [] if last is None else [(p["folder"], list(p["except_days"] or [])) for p in last["parts"]]
+        folder = f"{version}-{uuid.uuid4().hex[:8]}"
+        write_partitioned(rows, self.version_path(table, folder))
+        parts = [(f, sorted(set(excluded) | set(days))) for f, excluded in base] + [(folder, [])]
+        self._log(table, folder, version, as_of, kind, parts)
+        return self.version_path(table, folder)
+
+    def needs_compaction(self, table: str) -> bool:
+        last = self.last_run(table)
+        return last is not None and len(last["parts"]) >= self.max_parts
 
-    def current(self, table: str, schema: T.StructType) -> DataFrame | None:
+    def current(self, table: str, schema: T.StructType, keep_day: bool = False) -> DataFrame | None:
         """The table as of its newest finished run, or None before the first run."""
         last = self.last_run(table)
         if last is None:
             return None
-        return read_partitioned(self.spark, self.version_path(table, last["folder"]), schema)
+        scans = []
+        for part in last["parts"]:
+            df = read_partitioned(self.spark, self.version_path(table, part["folder"]), schema, keep_day=True)
+            excluded = part["except_days"] or []
+            if excluded:
+                df = df.where(F.col(PARTITION_COLUMN).isNull() | ~F.col(PARTITION_COLUMN).isin(*excluded))
+            scans.append(df if keep_day else df.drop(PARTITION_COLUMN))
+        out = scans[0]
+        for s in scans[1:]:
+            out = out.unionByName(s)
+        return out
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -5,10 +5,11 @@ schema.  Each micro-batch is extracted like a full load, reduced to its latest
 message per key, and upserted so that, per key, the latest message across the
 table and the batch wins.  That makes a replayed or reordered micro-batch a
 no-op, never lets an older message overwrite a newer one, and keeps late
-messages (no watermark drops them).  After every micro-batch the table is
-committed as a new version named by the batch id, so a replay after a crash
-finds its version already logged and skips it; progress lives in the
-streaming checkpoint, so a restarted query continues where it stopped.
+messages (no watermark drops them).  After every micro-batch the day
+partitions it changes are committed as a new version named by the batch id,
+so a replay after a crash finds its version already logged and skips it;
+progress lives in the streaming checkpoint, so a restarted query continues
+where it stopped.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomline.entities import ENVELOPE_SCHEMA, Entity, entity
-from loomline.operators.changelog import extract, latest_per_key, upsert_latest
+from loomline.operators.changelog import extract, latest_per_key
+from loomline.plans.loads import merge_into_store
 from loomline.session import new_work_dir, use_utc
 from loomline.sources.landing import landing_path
 from loomline.sources.tables import TableStore
@@ -62,11 +64,9 @@ class CurrentStateWriter:
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         version = f"batch-{batch_id:010d}"
         if self.store.committed(self.ent.name, version) is None:
-            current = self.store.current(self.ent.name, self.ent.schema)
-            batch = batch_state(messages, self.ent)
-            merged = batch if current is None else upsert_latest(current, batch)
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            self.store.commit(merged, self.ent.name, now, "stream", version=version)
+            batch = batch_state(messages, self.ent)
+            merge_into_store(self.store, self.ent, batch, now, "stream", version=version, latest_wins=True)
         if self.after_commit is not None:
             self.after_commit(self.store.current(self.ent.name, self.ent.schema), batch_id)
 

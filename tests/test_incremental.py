@@ -117,3 +117,29 @@ def test_moved_key_leaves_old_partition(spark, sequence):
     current = store.current("users", USERS.schema)
     by_day = {(r.pk, r.partitiontime.date()) for r in current.where(F.col("pk") == 1).collect()}
     assert by_day == {(1, dt.date(2024, 3, 4))}
+
+
+def test_backfill_rewrites_only_changed_days(spark, sf001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="backfill-"))
+    first = dt.datetime(2026, 12, 15, 22)
+    loads.run_nightly(spark, sf001, store, "work_log", first_run=first, last_run=dt.datetime(2026, 12, 19, 22))
+    before = store.last_run("work_log")
+    stored = loads.run_backfill(spark, sf001, store, "work_log", "2026-12-20", "2026-12-24")
+    expected = loads.late_message_backfill(spark, sf001, first_run=first)
+    assert normalised(stored.collect()) == normalised(expected.collect())
+    after = store.last_run("work_log")
+    rewritten = {r[0] for r in spark.read.parquet(store.version_path("work_log", after["folder"])).select("partition_date").distinct().collect()}
+    all_days = {r[0] for r in stored.select(F.to_date("partitiontime")).distinct().collect()}
+    assert rewritten and len(rewritten) < len(all_days) / 2
+    assert len(after["parts"]) == len(before["parts"]) + 1
+
+
+def test_compaction_rewrites_whole_table(spark, sf0001):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="compact-"), max_parts=3)
+    first, last = dt.datetime(2026, 12, 20, 22), dt.datetime(2026, 12, 27, 22)
+    stepped = loads.run_nightly(spark, sf0001, store, "work_log", first_run=first, last_run=last)
+    assert len(store.last_run("work_log")["parts"]) <= 3
+    replayed = loads.replay_nightly(
+        loads.landing_scan(spark, sf0001, loads.entity("work_log")), loads.entity("work_log"), first, last
+    )
+    assert normalised(stepped.collect()) == normalised(replayed.collect())
