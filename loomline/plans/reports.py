@@ -289,23 +289,27 @@ def eligible_work_logs(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def worker_roster(spark: SparkSession, landing_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+    """The roster of badged workers, published as the ``worker_roster`` view."""
     (users,) = _state(spark, landing_dir, "users")
-    return worker_roster_report(users, label)
+    return publish_view(worker_roster_report(users, label), "worker_roster")
 
 
 def time_by_reason(spark: SparkSession, landing_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+    """Actual minutes by badge, reason and day, published as the ``time_by_reason`` view."""
     work_log, users = _state(spark, landing_dir, "work_log", "users")
-    return time_by_reason_report(work_log, users, label)
+    return publish_view(time_by_reason_report(work_log, users, label), "time_by_reason")
 
 
 def production_detail(spark: SparkSession, landing_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+    """One line per completed operation, published as the ``production_detail`` view."""
     work_log, rows, users = _state(spark, landing_dir, "work_log", "work_log_row", "users")
-    return production_detail_report(work_log, rows, users, label)
+    return publish_view(production_detail_report(work_log, rows, users, label), "production_detail")
 
 
 def daily_timesheet(spark: SparkSession, landing_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+    """The daily timesheet as the published view computes it, published as ``daily_timesheet``."""
     work_log, interruptions, users = _state(spark, landing_dir, "work_log", "interruptions", "users")
-    return daily_timesheet_report(work_log, interruptions, users, label)
+    return publish_view(daily_timesheet_report(work_log, interruptions, users, label), "daily_timesheet")
 
 
 def daily_timesheet_one_row(spark: SparkSession, landing_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
@@ -331,7 +335,7 @@ def publish_reports(spark: SparkSession, landing_dir: str, label: str = DEFAULT_
     """Publish the four reports as public views; one row per view with its width and row count."""
     counts = []
     for name, job in PUBLIC_VIEWS.items():
-        view = publish_view(job(spark, landing_dir, label), name)
+        view = job(spark, landing_dir, label)
         counts.append(
             view.agg(F.count(F.lit(1)).alias("n_rows")).select(
                 F.lit(name).alias("view_name"),
