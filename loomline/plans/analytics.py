@@ -9,6 +9,7 @@ from loomline.functions.columns import safe_ratio, week_start_sunday, whole_minu
 from loomline.operators.intervals import covered_seconds, merge_intervals
 from loomline.plans.loads import load_entity
 from loomline.plans.reports import COMPLETED, eligible_logs, production_detail
+from loomline.sources.landing import as_timestamp
 
 # Gap that still joins two intervals into one presence block.
 SHIFT_GAP_SECONDS = 10 * 60
@@ -366,3 +367,42 @@ def sample_logs_for_audit(
         "codicereparto_code", "sample_rank", "pk", "userpk_code", "startdate_tstamp", "actualtime_qty",
         "codiceoperazione_code",
     )
+
+
+STALE_AS_OF = "2027-01-09T00:00:00"
+STALE_AFTER_HOURS = 12
+
+
+def stale_running_operations(
+    spark: SparkSession, landing_dir: str, as_of=STALE_AS_OF, after_hours: float = STALE_AFTER_HOURS
+) -> DataFrame:
+    """Operations still RUNNING at ``as_of`` that started more than ``after_hours`` earlier (forgotten stops).
+
+    Reads the current state as it stood at ``as_of`` (messages inserted by
+    then), so a later completion does not hide a stop that was open at the
+    check.  ``hours_open`` is whole hours from start to ``as_of``.
+    """
+    at = as_timestamp(as_of)
+    logs = load_entity(spark, landing_dir, "work_log", as_of=at).where(
+        (F.col("status_type") == F.lit("RUNNING"))
+        & F.col("startdate_tstamp").isNotNull()
+        & (F.col("startdate_tstamp") < F.lit(at) - F.make_dt_interval(secs=F.lit(int(after_hours * 3600))))
+    )
+    return logs.select(
+        "pk",
+        "userpk_code",
+        "postazione_code",
+        "codicereparto_code",
+        "startdate_tstamp",
+        F.timestamp_diff("HOUR", F.col("startdate_tstamp"), F.lit(at)).alias("hours_open"),
+    )
+
+
+def monthly_time_by_reason(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Actual minutes of completed work per badge, reason code and calendar month, for payroll periods."""
+    logs = _eligible(spark, landing_dir)
+    return logs.groupBy(
+        F.col("user_id").alias("addetto"),
+        F.col("codicemotivoeconomia_code").alias("codice_economia"),
+        F.trunc(F.to_date("startdate_tstamp"), "month").alias("month_start"),
+    ).agg((F.sum("actualtime_qty") / 60).alias("tempo"), F.count(F.lit(1)).alias("n_logs"))

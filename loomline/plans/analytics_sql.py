@@ -5,6 +5,7 @@ group, pairwise self-joins), unlike the bucketed Spark plans, so that the two
 formulations check each other.
 """
 
+from loomline.plans.loads_sql import WORK_LOG_CURRENT_TEMPLATE, WORK_LOG_MESSAGES_SQL
 from loomline.plans.reports_sql import CURRENT_STATE_CTES, ELIGIBLE_CTE, PRODUCTION_DETAIL_SQL
 
 WORKER_EFFICIENCY_DAILY_SQL = f"""
@@ -230,3 +231,22 @@ FROM blocks AS b
 LEFT JOIN pieces AS p ON p.userpk_code = b.userpk_code AND p.s >= b.block_start AND p.s < b.block_end
 GROUP BY b.userpk_code, b.block_start, b.block_end, b.n_intervals
 """
+
+STALE_RUNNING_OPERATIONS_SQL = f"""
+WITH work_log AS ({WORK_LOG_CURRENT_TEMPLATE.format(
+    messages=WORK_LOG_MESSAGES_SQL, until="AND inserttime_tstamp <= TIMESTAMP '2027-01-09 00:00:00'"
+)})
+SELECT pk, userpk_code, postazione_code, codicereparto_code, startdate_tstamp,
+       CAST(date_sub('hour', startdate_tstamp, TIMESTAMP '2027-01-09 00:00:00') AS BIGINT) AS hours_open
+FROM work_log
+WHERE status_type = 'RUNNING' AND startdate_tstamp IS NOT NULL
+  AND startdate_tstamp < TIMESTAMP '2027-01-09 00:00:00' - INTERVAL 12 HOUR
+"""
+
+MONTHLY_TIME_BY_REASON_SQL = f"""
+WITH {CURRENT_STATE_CTES}, {ELIGIBLE_CTE}
+SELECT user_id AS addetto, codicemotivoeconomia_code AS codice_economia,
+       CAST(date_trunc('month', startdate_tstamp) AS DATE) AS month_start,
+       SUM(actualtime_qty) / 60 AS tempo, COUNT(*) AS n_logs
+FROM eligible GROUP BY 1, 2, 3
+"""

@@ -19,6 +19,8 @@ CASES = [
     (analytics.break_minutes_by_type, analytics_sql.BREAK_MINUTES_BY_TYPE_SQL),
     (analytics.workstation_utilization, analytics_sql.WORKSTATION_UTILIZATION_SQL),
     (analytics.shift_reconstruction, analytics_sql.SHIFT_RECONSTRUCTION_SQL),
+    (analytics.stale_running_operations, analytics_sql.STALE_RUNNING_OPERATIONS_SQL),
+    (analytics.monthly_time_by_reason, analytics_sql.MONTHLY_TIME_BY_REASON_SQL),
 ]
 
 
