@@ -21,9 +21,9 @@ from loomline.operators.changelog import extract, latest_per_key, merge_upsert,
 from loomline.session import new_work_dir, use_utc
 from loomline.sources.landing import (
     as_timestamp,
-    day_range_window,
+    day_range,
     full_load_window,
-    incremental_window,
+    incremental_days,
     inserted_by,
     landing_scan,
 )
@@ -93,8 +93,8 @@ def work_log_as_of(spark: SparkSession, landing_dir: str, as_of="2026-11-15T00:0
 
 def incremental_batch(landing: DataFrame, ent: Entity, as_of, lookback_days: int = 1) -> DataFrame:
     """Latest per pk of the messages inside one nightly run's window."""
-    window = F.col("_partitiontime").isNotNull() & incremental_window(as_of, lookback_days)
-    return latest_per_key(extract(landing.where(window & inserted_by(as_of)), ent))
+    window = incremental_days(landing, as_of, lookback_days)
+    return latest_per_key(extract(window.where(inserted_by(as_of)), ent))
 
 
 def incremental_refresh(target: DataFrame, landing: DataFrame, ent: Entity, as_of, lookback_days: int = 1) -> DataFrame:
@@ -200,7 +200,7 @@ def run_backfill(
     end = dt.date.fromisoformat(str(to_day))
     until = dt.datetime(end.year, end.month, end.day, RUN_HOUR)
     landing = landing_scan(spark, landing_dir, ent)
-    batch = latest_per_key(extract(landing.where(day_range_window(start, end) & inserted_by(until)), ent))
+    batch = latest_per_key(extract(day_range(landing, start, end).where(inserted_by(until)), ent))
     merge_into_store(store, ent, batch, until, f"backfill-{start:%Y%m%d}")
     return store.current(name, ent.schema)
 
@@ -347,7 +347,7 @@ def late_message_backfill(
     prior_run = dt.datetime(start.year, start.month, start.day, RUN_HOUR) - dt.timedelta(days=1)
     until = dt.datetime(end.year, end.month, end.day, RUN_HOUR)
     prior = replay_nightly(landing, ent, first_run=first_run, last_run=prior_run)
-    batch_msgs = landing.where(day_range_window(start, end) & inserted_by(until))
+    batch_msgs = day_range(landing, start, end).where(inserted_by(until))
     return merge_upsert(prior, latest_per_key(extract(batch_msgs, ent)))
 
 

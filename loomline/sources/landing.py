@@ -68,19 +68,40 @@ def full_load_window() -> Column:
     return F.col("_partitiontime").isNotNull() & (F.col("_partitiontime") > F.lit(FULL_LOAD_FLOOR))
 
 
-def incremental_window(as_of: dt.datetime | str, lookback_days: int = 1) -> Column:
+LANDING_DAY = "partition_date"
+
+
+def landing_days(landing: DataFrame, first_day: dt.date | None, last_day: dt.date | None = None) -> DataFrame:
+    """Messages whose UTC landing day lies in ``[first_day, last_day]`` (either end open).
+
+    The bound is put on the raw ``_partitiontime`` (pushed to Parquet row-group
+    statistics) and, when the landing area is stored in ``partition_date=``
+    day folders, on that column too, so folders outside the window are never
+    listed or opened.  Messages without a landing day never pass.
+    """
+    cond = F.col("_partitiontime").isNotNull()
+    if first_day is not None:
+        cond = cond & (F.col("_partitiontime") >= F.lit(as_timestamp(first_day)))
+    if last_day is not None:
+        cond = cond & (F.col("_partitiontime") < F.lit(as_timestamp(last_day + dt.timedelta(days=1))))
+    if LANDING_DAY in landing.columns:
+        if first_day is not None:
+            cond = cond & (F.col(LANDING_DAY) >= F.lit(first_day))
+        if last_day is not None:
+            cond = cond & (F.col(LANDING_DAY) <= F.lit(last_day))
+    return landing.where(cond)
+
+
+def incremental_days(landing: DataFrame, as_of: dt.datetime | str, lookback_days: int = 1) -> DataFrame:
     """Partitions whose UTC landing day is later than ``date(as_of) - lookback_days``.
 
     With ``lookback_days=1`` only the run's own UTC day passes: the nightly run
-    sees today's partition and nothing earlier.  The bound is expressed on the
-    raw partition timestamp so that it prunes files and row groups.
+    sees today's partition and nothing earlier.
     """
-    start_day = as_timestamp(as_of).date() - dt.timedelta(days=lookback_days - 1)
-    return F.col("_partitiontime") >= F.lit(as_timestamp(start_day))
+    first = as_timestamp(as_of).date() - dt.timedelta(days=lookback_days - 1)
+    return landing_days(landing, first)
 
 
-def day_range_window(from_day: dt.date | str, to_day: dt.date | str) -> Column:
+def day_range(landing: DataFrame, from_day: dt.date | str, to_day: dt.date | str) -> DataFrame:
     """Partitions whose UTC landing day lies in ``[from_day, to_day]``."""
-    lo = as_timestamp(dt.date.fromisoformat(str(from_day)))
-    hi = as_timestamp(dt.date.fromisoformat(str(to_day)) + dt.timedelta(days=1))
-    return (F.col("_partitiontime") >= F.lit(lo)) & (F.col("_partitiontime") < F.lit(hi))
+    return landing_days(landing, dt.date.fromisoformat(str(from_day)), dt.date.fromisoformat(str(to_day)))

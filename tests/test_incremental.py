@@ -143,3 +143,21 @@ def test_compaction_rewrites_whole_table(spark, sf0001):
         loads.landing_scan(spark, sf0001, loads.entity("work_log")), loads.entity("work_log"), first, last
     )
     assert normalised(stepped.collect()) == normalised(replayed.collect())
+
+
+def test_day_partitioned_landing_prunes_folders(spark, sf001):
+    """A landing area stored in day folders gives the same run and reads only the window's folders."""
+    from loomline.entities import ENVELOPE_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="landing-days-")
+    src = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{sf001}/landing_work_log.parquet")
+    src.withColumn("partition_date", F.to_date("_partitiontime")).write.partitionBy("partition_date").parquet(
+        f"{folder}/landing_work_log.parquet"
+    )
+    got = loads.incremental_load_work_log(spark, folder)
+    want = loads.incremental_load_work_log(spark, sf001)
+    assert normalised(got.collect()) == normalised(want.collect())
+    ent = loads.entity("work_log")
+    batch = loads.incremental_batch(loads.landing_scan(spark, folder, ent), ent, loads.THIS_RUN)
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(partition_date" in plan and "partition_date#" in plan
