@@ -29,18 +29,29 @@ def payload_keys(payload: Column) -> Column:
     return F.json_object_keys(payload)
 
 
-def is_valid_json(payload: Column) -> Column:
-    """True when the text is one JSON value (objects with a repeated key included)."""
-    return F.try_parse_json(payload).isNotNull() | payload_keys(payload).isNotNull()
+def as_object(payload: Column) -> Column:
+    """The payload as a map of top-level keys to value text; NULL unless it is a JSON object."""
+    return F.from_json(payload, T.MapType(T.StringType(), T.StringType()))
+
+
+def last_value(entries: Column, key: str) -> Column:
+    """Value of the last ``key`` entry of a map's entries (a repeated key keeps its last value)."""
+    return F.try_element_at(F.filter(entries, lambda e: e["key"] == F.lit(key)), F.lit(-1))["value"]
 
 
 def quarantine_reason(payload: Column, partitiontime: Column) -> Column:
-    """Why a message cannot yield a keyed record, or NULL when it can; the first reason wins."""
-    pk = parse_payload(payload, ["pk"]).getField("pk")
+    """Why a message cannot yield a keyed record, or NULL when it can; the first reason wins.
+
+    One parse serves the usual message: the payload read as a map answers
+    "is it an object" and "does it carry a pk".  Only a payload that is not an
+    object is parsed again, to tell invalid JSON from another JSON value.
+    """
+    obj = as_object(payload)
+    pk = last_value(F.map_entries(obj), "pk")
+    not_object = F.when(F.try_parse_json(payload).isNull(), F.lit("unparsable")).otherwise(F.lit("not_object"))
     return (
         F.when(payload.isNull(), F.lit("null_payload"))
-        .when(~is_valid_json(payload), F.lit("unparsable"))
-        .when(payload_keys(payload).isNull(), F.lit("not_object"))
+        .when(obj.isNull(), not_object)
         .when(pk.isNull(), F.lit("no_pk"))
         .when(partitiontime.isNull(), F.lit("no_partition"))
     )
@@ -90,11 +101,10 @@ def payload_shred(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def key_drift(landing: DataFrame, ent: Entity) -> DataFrame:
-    objects = landing.where(F.col("_partitiontime").isNotNull() & payload_keys(F.col("payload")).isNotNull())
-    keys = objects.select(
-        F.to_date("_partitiontime").alias("landing_date"),
-        F.explode(F.array_distinct(payload_keys(F.col("payload")))).alias("json_key"),
+    dated = landing.where(F.col("_partitiontime").isNotNull()).select(
+        F.to_date("_partitiontime").alias("landing_date"), payload_keys(F.col("payload")).alias("_keys")
     )
+    keys = dated.select("landing_date", F.explode(F.array_distinct("_keys")).alias("json_key"))
     declared = F.col("json_key").isin(*ent.declared_keys)
     return keys.groupBy("landing_date", "json_key").agg(F.count(F.lit(1)).alias("n_messages")).select(
         F.lit(ent.name).alias("entity"), "landing_date", "json_key", "n_messages", declared.alias("declared")
