@@ -161,6 +161,10 @@ class TableStore:
         days = sorted(set(days))
         last = self.last_run(table)
         base = [] if last is None else [(p["folder"], list(p["except_days"] or [])) for p in last["parts"]]
+        if not days and last is not None:
+            # Nothing changed: log the run (so a restart sees it) over the same folders.
+            self._log(table, last["folder"], version, as_of, kind, base)
+            return self.version_path(table, last["folder"])
         folder = f"{version}-{uuid.uuid4().hex[:8]}"
         write_partitioned(rows, self.version_path(table, folder))
         parts = [(f, sorted(set(excluded) | set(days))) for f, excluded in base] + [(folder, [])]
