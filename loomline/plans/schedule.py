@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +24,27 @@ def clock_minute(text: Column) -> Column:
     return F.when((parts != "") & (hour.cast("int") < 24) & (minute.cast("int") < 60), value)
 
 
-def scheduled_slots(calendar: DataFrame, days: DataFrame) -> DataFrame:
-    """Calendar slots valid on each of ``days``: ``(day, slot_pk, slot_start, slot_end)`` in minutes of day.
+def scheduled_slots(calendar: DataFrame, first_day, last_day) -> DataFrame:
+    """Calendar slots valid on each day of ``[first_day, last_day]``: ``(day, slot_pk, slot_start, slot_end)``.
 
     An entry is valid from the day of ``startvalidity_tstamp`` up to, not
-    including, the day of ``endvalidity_tstamp`` (open when NULL).
+    including, the day of ``endvalidity_tstamp`` (open when NULL).  Each entry
+    is spread over the days it is valid inside the range, so later joins on
+    the day are equi-joins; the row count is bounded by the calendar size times
+    the days in the range, whatever the number of breaks.
     """
     slots = calendar.where(F.col("pk").isNotNull() & F.col("startvalidity_tstamp").isNotNull()).select(
         F.col("pk").alias("slot_pk"),
         clock_minute(F.col("startdate_value")).alias("slot_start"),
         clock_minute(F.col("enddate_value")).alias("slot_end"),
-        F.to_date("startvalidity_tstamp").alias("_from"),
-        F.to_date("endvalidity_tstamp").alias("_to"),
-    ).where(F.col("slot_start").isNotNull() & F.col("slot_end").isNotNull())
-    valid = (F.col("day") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("day") < F.col("_to")))
-    return days.join(slots, valid).select("day", "slot_pk", "slot_start", "slot_end")
+        F.greatest(F.to_date("startvalidity_tstamp"), F.lit(first_day)).alias("_from"),
+        F.least(
+            F.coalesce(F.date_sub(F.to_date("endvalidity_tstamp"), 1), F.lit(last_day)), F.lit(last_day)
+        ).alias("_to"),
+    ).where(F.col("slot_start").isNotNull() & F.col("slot_end").isNotNull() & (F.col("_from") <= F.col("_to")))
+    return slots.select(
+        F.explode(F.sequence("_from", "_to")).alias("day"), "slot_pk", "slot_start", "slot_end"
+    )
 
 
 def break_schedule_adherence(
@@ -52,9 +60,10 @@ def break_schedule_adherence(
     Breaks are matched to slots by an equi-join on (day, minute of day): each
     slot is spread over the minutes of its tolerance window (deduplicated), so
     a break meets at most one window row and is never compared with every slot
-    of its day.  Valid slots per day come from a join of the calendar with the
-    distinct break days; both sides are bounded by the calendar and the time
-    span, not by the number of workers or plants.
+    of its day.  Valid slots per day come from spreading each calendar entry
+    over the days of the breaks' date range; that is bounded by the calendar and the time
+    span, not by the number of workers or plants; only the first and last break
+    day (one aggregate row) reach the driver.
     """
     breaks = load_entity(spark, landing_dir, "interruptions").where(
         F.col("type_name").isin(*ORDINARY_BREAK_TYPES)
@@ -67,8 +76,11 @@ def break_schedule_adherence(
         (F.hour("startdate_tstamp") * 60 + F.minute("startdate_tstamp")).alias("minute_of_day"),
         whole_minutes(F.col("startdate_tstamp"), F.col("enddate_tstamp")).alias("minutes"),
     )
-    days = breaks.select("day").distinct()
-    slots = scheduled_slots(load_entity(spark, landing_dir, "pause_calendar"), days)
+    first_day, last_day = breaks.agg(F.min("day"), F.max("day")).first()
+    calendar = load_entity(spark, landing_dir, "pause_calendar")
+    if first_day is None:
+        first_day = last_day = dt.date(1970, 1, 1)
+    slots = scheduled_slots(calendar, first_day, last_day)
     windows = slots.select(
         "day",
         F.explode(
