@@ -167,3 +167,13 @@ def test_negative_duplicate_break(spark):
     )
     (row,) = reports.daily_timesheet_one_row_report(work_log, interruptions, users).collect()
     assert row.minuti_pausa_qty == -12.0
+
+
+def test_published_schemas(spark, sf0001):
+    assert reports.worker_roster(spark, sf0001).columns == reports.ROSTER_COLUMNS
+    assert reports.time_by_reason(spark, sf0001).columns == reports.TIME_BY_REASON_COLUMNS
+    assert reports.production_detail(spark, sf0001).columns == reports.PRODUCTION_DETAIL_COLUMNS
+    assert reports.daily_timesheet(spark, sf0001).columns == reports.DAILY_TIMESHEET_COLUMNS
+    types = dict(reports.daily_timesheet(spark, sf0001).dtypes)
+    assert types["minuti_lavorati_qty"] == "bigint" and types["minuti_pausa_qty"] == "double"
+    assert spark.table("production_detail").columns == reports.PRODUCTION_DETAIL_COLUMNS
