@@ -152,7 +152,7 @@ def merge_into_store(
     kind: str,
     version: str | None = None,
     latest_wins: bool = False,
-) -> str:
+) -> DataFrame:
     """Merge a batch (one row per key) into the stored table, rewriting only the days that change.
 
     With ``latest_wins=False`` the batch row replaces the table row and NULL
@@ -160,14 +160,17 @@ def merge_into_store(
     of the two rows per key stays, NULL key included (the streaming upsert).
     The days rewritten are those of the batch rows and of the table rows they
     replace; finding the latter reads only the key column of the table.
+
+    Returns the changed rows: the batch rows and the previous rows of their
+    keys (read from the previous, immutable folders), for consumers that
+    update what depends on them.
     """
     name = ent.name
+    batch = batch.select(*ent.columns)
     current = store.current(name, ent.schema, keep_day=True)
-    if current is None or store.needs_compaction(name):
-        base = None if current is None else current.drop(PARTITION_COLUMN)
-        merged = batch if base is None else (upsert_latest if latest_wins else merge_upsert)(base, batch)
-        return store.commit(merged, name, as_of, kind, version)
-    batch = with_partition_day(batch.select(*ent.columns))
+    if current is None:
+        store.commit(batch, name, as_of, kind, version)
+        return batch
     if latest_wins:
         keys = batch.select(F.col("pk").alias("_key")).distinct()
         same_key = F.col("pk").eqNullSafe(F.col("_key"))
@@ -175,6 +178,12 @@ def merge_into_store(
         keys = batch.where(F.col("pk").isNotNull()).select(F.col("pk").alias("_key")).distinct()
         same_key = F.col("pk") == F.col("_key")
     matched = current.join(keys, same_key, "left_semi")
+    changed = batch.unionByName(matched.drop(PARTITION_COLUMN))
+    if store.needs_compaction(name):
+        base = current.drop(PARTITION_COLUMN)
+        store.commit((upsert_latest if latest_wins else merge_upsert)(base, batch), name, as_of, kind, version)
+        return changed
+    batch = with_partition_day(batch)
     if latest_wins:
         winners = with_partition_day(latest_per_key(matched.drop(PARTITION_COLUMN).unionByName(batch.drop(PARTITION_COLUMN))))
     else:
@@ -183,7 +192,8 @@ def merge_into_store(
     days = [r[0] for r in touched.collect()]
     kept = current.where(F.col(PARTITION_COLUMN).isin(*days)).join(keys, same_key, "left_anti")
     rows = kept.drop(PARTITION_COLUMN).unionByName(winners.drop(PARTITION_COLUMN))
-    return store.commit_days(rows, days, name, as_of, kind, version)
+    store.commit_days(rows, days, name, as_of, kind, version)
+    return changed
 
 
 def run_backfill(

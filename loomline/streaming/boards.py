@@ -45,6 +45,31 @@ def pieces_by_hour_board(work_log_row: DataFrame) -> DataFrame:
     )
 
 
+def pieces_by_hour_update(work_log_row: DataFrame, changed: DataFrame) -> DataFrame:
+    """The complete new content of every hour that ``changed`` rows touch.
+
+    A micro-batch moves garments only between the hours of its own rows and of
+    the rows they replaced, so only those hours are recounted, from the new
+    state; a consumer replaces those hour slices of its copy of the board.  An
+    hour left without rows comes as one row with ``n_rows = 0`` (and NULL
+    product), so the consumer knows to clear it.
+    """
+    hours = (
+        changed.where(F.col("creationdate_tstamp").isNotNull())
+        .select(F.date_trunc("hour", "creationdate_tstamp").alias("hour_start"))
+        .distinct()
+    )
+    current = work_log_row.withColumn("hour_start", F.date_trunc("hour", "creationdate_tstamp"))
+    counted = pieces_by_hour_board(current.join(hours, "hour_start", "left_semi").drop("hour_start"))
+    emptied = hours.join(counted.select("hour_start"), "hour_start", "left_anti").select(
+        "hour_start",
+        F.lit(None).cast("string").alias("productcode_code"),
+        F.lit(0).cast("long").alias("n_rows"),
+        F.lit(0).cast("long").alias("n_pieces"),
+    )
+    return counted.unionByName(emptied)
+
+
 def workstation_sessions_board(user_log: DataFrame, idle_seconds: int = SESSION_IDLE_SECONDS) -> DataFrame:
     """Each worker's actions grouped into sessions split by more than ``idle_seconds`` of silence.
 
@@ -86,18 +111,23 @@ def workstation_sessions_board(user_log: DataFrame, idle_seconds: int = SESSION_
 # ------------------------------------------------------------ streaming jobs
 
 
-def _board_writer(root: str, board):
-    def write(current: DataFrame, batch_id: int) -> None:
-        board(current).write.mode("overwrite").parquet(f"{root}/board/batch-{batch_id:010d}")
+def _board_writer(root: str, board, update=None):
+    """Write, per micro-batch, the board's changed part (``update``) or else the whole board."""
+
+    def write(current: DataFrame, batch_id: int, changed: DataFrame) -> None:
+        out = board(current) if update is None else update(current, changed)
+        out.write.mode("overwrite").parquet(f"{root}/board/batch-{batch_id:010d}")
 
     return write
 
 
-def _stream_board(spark: SparkSession, landing_dir: str, name: str, board, purpose: str) -> DataFrame:
+def _stream_board(
+    spark: SparkSession, landing_dir: str, name: str, board, purpose: str, update=None
+) -> DataFrame:
     root = new_work_dir(spark, purpose)
     store = TableStore(spark, f"{root}/tables")
     run_stream_upsert(
-        spark, landing_dir, name, store, f"{root}/checkpoint", after_commit=_board_writer(root, board)
+        spark, landing_dir, name, store, f"{root}/checkpoint", after_commit=_board_writer(root, board, update)
     ).awaitTermination()
     current = store.current(name, entity(name).schema)
     if current is None:
@@ -112,7 +142,9 @@ def stream_open_operations(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def stream_pieces_by_hour(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Hourly completed garments per product, from the streamed garment-row state (late rows included)."""
-    return _stream_board(spark, landing_dir, "work_log_row", pieces_by_hour_board, "pieces-by-hour")
+    return _stream_board(
+        spark, landing_dir, "work_log_row", pieces_by_hour_board, "pieces-by-hour", update=pieces_by_hour_update
+    )
 
 
 def stream_workstation_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -126,7 +158,7 @@ def stream_time_by_reason(spark: SparkSession, landing_dir: str, label: str = "M
     store = TableStore(spark, f"{root}/tables")
 
     def refresher(stream: str):
-        def refresh(_current: DataFrame, batch_id: int) -> None:
+        def refresh(_current: DataFrame, batch_id: int, _changed: DataFrame) -> None:
             work_log = store.current("work_log", entity("work_log").schema)
             users = store.current("users", entity("users").schema)
             if work_log is not None and users is not None:

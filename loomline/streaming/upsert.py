@@ -47,15 +47,17 @@ def batch_state(messages: DataFrame, ent: Entity) -> DataFrame:
 class CurrentStateWriter:
     """``foreachBatch`` sink that upserts each micro-batch into a versioned table.
 
-    ``after_commit`` (optional) receives the new current table and the batch id,
-    for boards derived from it.
+    ``after_commit`` (optional) receives the new current table, the batch id
+    and the changed rows (the batch's rows and the rows they replaced), for
+    boards derived from the table.  On a replay of an already committed batch
+    the changed rows are the batch's own.
     """
 
     def __init__(
         self,
         store: TableStore,
         ent: Entity,
-        after_commit: Callable[[DataFrame, int], None] | None = None,
+        after_commit: Callable[[DataFrame, int, DataFrame], None] | None = None,
     ):
         self.store = store
         self.ent = ent
@@ -63,12 +65,13 @@ class CurrentStateWriter:
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         version = f"batch-{batch_id:010d}"
+        batch = batch_state(messages, self.ent)
+        changed = batch
         if self.store.committed(self.ent.name, version) is None:
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            batch = batch_state(messages, self.ent)
-            merge_into_store(self.store, self.ent, batch, now, "stream", version=version, latest_wins=True)
+            changed = merge_into_store(self.store, self.ent, batch, now, "stream", version=version, latest_wins=True)
         if self.after_commit is not None:
-            self.after_commit(self.store.current(self.ent.name, self.ent.schema), batch_id)
+            self.after_commit(self.store.current(self.ent.name, self.ent.schema), batch_id, changed)
 
 
 def run_stream_upsert(
@@ -79,7 +82,7 @@ def run_stream_upsert(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    after_commit: Callable[[DataFrame, int], None] | None = None,
+    after_commit: Callable[[DataFrame, int, DataFrame], None] | None = None,
 ):
     """Start the upsert stream for one entity; with ``available_now`` it stops once caught up."""
     ent = entity(name)

@@ -1,10 +1,11 @@
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from loomline.entities import ENVELOPE_SCHEMA, entity
+from loomline.entities import ENVELOPE_SCHEMA, WORK_LOG_ROW, entity
 from loomline.plans import loads, reports
 from loomline.sources.tables import TableStore
 from loomline.streaming import boards, boards_sql, upsert
@@ -85,3 +86,41 @@ def test_board_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", BOARDS, ids=[j.__name__ for j, _ in BOARDS])
 def test_board_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_hourly_updates_rebuild_the_board(spark, sf001):
+    """Applying each micro-batch's hour slices in order gives the board of the final state."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for src, dst in split_landing(spark, sf001, "work_log_row", 4, folder):
+        os.link(src, dst)
+    root = tempfile.mkdtemp(prefix="hours-")
+    store = TableStore(spark, f"{root}/tables")
+    updates = []
+
+    def collect(current, batch_id, changed):
+        updates.append(boards.pieces_by_hour_update(current, changed).collect())
+
+    upsert.run_stream_upsert(
+        spark, folder, "work_log_row", store, f"{root}/cp", max_files_per_trigger=1, after_commit=collect
+    ).awaitTermination()
+    assert len(updates) == 4
+    board = {}
+    for rows in updates:
+        hours = {r.hour_start for r in rows}
+        board = {k: v for k, v in board.items() if k[0] not in hours}
+        board.update({(r.hour_start, r.productcode_code): (r.n_rows, r.n_pieces) for r in rows if r.n_rows > 0})
+    final = boards.pieces_by_hour_board(loads.load_work_log_row(spark, sf001)).collect()
+    expected = {(r.hour_start, r.productcode_code): (r.n_rows, r.n_pieces) for r in final}
+    assert board == expected
+
+
+def test_hourly_update_clears_an_emptied_hour(spark):
+    # Made-up rows: garment 1 moves from 08:00 to 09:00 in the new state.
+    old = spark.createDataFrame([(dt.datetime(2026, 10, 1, 8, 5), 1, "COMPLETED", "P1")], "creationdate_tstamp timestamp, pk long, status_type string, productcode_code string")
+    cols = WORK_LOG_ROW.columns
+    def full(df):
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(t.dataType).alias(c) for c, t in zip(cols, WORK_LOG_ROW.schema.fields)])
+    new_state = full(old.withColumn("creationdate_tstamp", F.lit(dt.datetime(2026, 10, 1, 9, 5))))
+    changed = full(old).unionByName(new_state)
+    rows = {(r.hour_start.hour, r.productcode_code, r.n_rows) for r in boards.pieces_by_hour_update(new_state, changed).collect()}
+    assert rows == {(8, None, 0), (9, "P1", 1)}
