@@ -25,6 +25,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,7 +100,9 @@ class TableStore:
         """Every finished run of ``table``, as logged."""
         try:
             return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path(table))
-        except Exception:  # no run yet: the folder does not exist
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
 
     def last_run(self, table: str):

@@ -34,6 +34,20 @@ def open_operations_board(work_log: DataFrame) -> DataFrame:
     )
 
 
+def open_operations_update(work_log: DataFrame, changed: DataFrame) -> DataFrame:
+    """The new board rows of every worker that ``changed`` logs touch.
+
+    A worker left with no running operation comes as ``n_running = 0`` so the
+    consumer can clear that worker's line.
+    """
+    workers = changed.where(F.col("userpk_code").isNotNull()).select("userpk_code").distinct()
+    counted = open_operations_board(work_log.join(workers, "userpk_code", "left_semi"))
+    cleared = workers.join(counted.select("userpk_code"), "userpk_code", "left_anti").select(
+        "userpk_code", F.lit(0).cast("long").alias("n_running"), F.lit(None).cast("timestamp").alias("oldest_start")
+    )
+    return counted.unionByName(cleared)
+
+
 def pieces_by_hour_board(work_log_row: DataFrame) -> DataFrame:
     """Completed garment rows and distinct garments per UTC hour of creation and product."""
     rows = work_log_row.where(
@@ -137,7 +151,9 @@ def _stream_board(
 
 def stream_open_operations(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Live count of running operations per worker, from the streamed work-log state."""
-    return _stream_board(spark, landing_dir, "work_log", open_operations_board, "open-operations")
+    return _stream_board(
+        spark, landing_dir, "work_log", open_operations_board, "open-operations", update=open_operations_update
+    )
 
 
 def stream_pieces_by_hour(spark: SparkSession, landing_dir: str) -> DataFrame:

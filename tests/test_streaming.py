@@ -124,3 +124,16 @@ def test_hourly_update_clears_an_emptied_hour(spark):
     changed = full(old).unionByName(new_state)
     rows = {(r.hour_start.hour, r.productcode_code, r.n_rows) for r in boards.pieces_by_hour_update(new_state, changed).collect()}
     assert rows == {(8, None, 0), (9, "P1", 1)}
+
+
+def test_open_operations_update_clears_finished_workers(spark):
+    # Made-up logs: worker 7 had one running log, which the new state completes.
+    cols = entity("work_log").schema
+    def full(rows):
+        df = spark.createDataFrame(rows, "pk long, userpk_code long, status_type string, startdate_tstamp timestamp")
+        return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in cols.fields])
+    t = dt.datetime(2026, 10, 1, 8)
+    new_state = full([(1, 7, "COMPLETED", t), (2, 8, "RUNNING", t)])
+    changed = full([(1, 7, "RUNNING", t), (1, 7, "COMPLETED", t), (2, 8, "RUNNING", t)])
+    got = {(r.userpk_code, r.n_running) for r in boards.open_operations_update(new_state, changed).collect()}
+    assert got == {(7, 0), (8, 1)}
