@@ -122,6 +122,24 @@ def workstation_sessions_board(user_log: DataFrame, idle_seconds: int = SESSION_
     )
 
 
+def workstation_sessions_update(user_log: DataFrame, changed: DataFrame) -> DataFrame:
+    """The complete new sessions of every worker that ``changed`` actions touch.
+
+    A consumer replaces those workers' sessions; a worker left without actions
+    comes as one row with ``n_actions = 0`` so its sessions can be cleared.
+    """
+    workers = changed.where(F.col("user_pk").isNotNull()).select("user_pk").distinct()
+    found = workstation_sessions_board(user_log.join(workers, "user_pk", "left_semi"))
+    cleared = workers.join(found.select("user_pk"), "user_pk", "left_anti").select(
+        "user_pk",
+        F.lit(None).cast("timestamp").alias("session_start"),
+        F.lit(None).cast("timestamp").alias("session_end"),
+        F.lit(0).cast("long").alias("n_actions"),
+        F.lit(0).cast("long").alias("n_stations"),
+    )
+    return found.unionByName(cleared)
+
+
 # ------------------------------------------------------------ streaming jobs
 
 
@@ -165,7 +183,10 @@ def stream_pieces_by_hour(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def stream_workstation_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Workstation sessions per worker, from the streamed action state."""
-    return _stream_board(spark, landing_dir, "user_log", workstation_sessions_board, "workstation-sessions")
+    return _stream_board(
+        spark, landing_dir, "user_log", workstation_sessions_board, "workstation-sessions",
+        update=workstation_sessions_update,
+    )
 
 
 def stream_time_by_reason(spark: SparkSession, landing_dir: str, label: str = "MES") -> DataFrame:

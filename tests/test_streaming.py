@@ -137,3 +137,26 @@ def test_open_operations_update_clears_finished_workers(spark):
     changed = full([(1, 7, "RUNNING", t), (1, 7, "COMPLETED", t), (2, 8, "RUNNING", t)])
     got = {(r.userpk_code, r.n_running) for r in boards.open_operations_update(new_state, changed).collect()}
     assert got == {(7, 0), (8, 1)}
+
+
+def test_session_updates_rebuild_the_board(spark, sf001):
+    """Replacing each touched worker's sessions, batch after batch, gives the sessions of the final state."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for src, dst in split_landing(spark, sf001, "user_log", 3, folder):
+        os.link(src, dst)
+    root = tempfile.mkdtemp(prefix="sessions-")
+    store = TableStore(spark, f"{root}/tables")
+    board = {}
+
+    def apply(current, batch_id, changed):
+        rows = boards.workstation_sessions_update(current, changed).collect()
+        touched = {r.user_pk for r in rows}
+        for key in [k for k in board if k[0] in touched]:
+            del board[key]
+        board.update({(r.user_pk, r.session_start): (r.session_end, r.n_actions, r.n_stations) for r in rows if r.n_actions > 0})
+
+    upsert.run_stream_upsert(
+        spark, folder, "user_log", store, f"{root}/cp", max_files_per_trigger=1, after_commit=apply
+    ).awaitTermination()
+    final = boards.workstation_sessions_board(loads.load_user_log(spark, sf001)).collect()
+    assert board == {(r.user_pk, r.session_start): (r.session_end, r.n_actions, r.n_stations) for r in final}
