@@ -160,3 +160,18 @@ def test_session_updates_rebuild_the_board(spark, sf001):
     ).awaitTermination()
     final = boards.workstation_sessions_board(loads.load_user_log(spark, sf001)).collect()
     assert board == {(r.user_pk, r.session_start): (r.session_end, r.n_actions, r.n_stations) for r in final}
+
+
+STREAM_QUERIES = [
+    (upsert.stream_upsert_users, loads.load_users),
+    (upsert.stream_upsert_user_log, loads.load_user_log),
+    (upsert.stream_upsert_work_log, loads.load_work_log),
+    (upsert.stream_upsert_work_log_row, loads.load_work_log_row),
+    (upsert.stream_upsert_interruptions, loads.load_interruptions),
+    (upsert.stream_upsert_pause_calendar, loads.load_pause_calendar),
+]
+
+
+@pytest.mark.parametrize("stream,batch", STREAM_QUERIES, ids=[s.__name__ for s, _ in STREAM_QUERIES])
+def test_stream_upsert_equals_full_load_on_odd_rows(spark, odd, stream, batch):
+    assert normalised(stream(spark, odd).collect()) == normalised(batch(spark, odd).collect())
