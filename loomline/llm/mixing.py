@@ -14,10 +14,10 @@ Everything runs as DataFrame expressions and Spark's own learning library.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +25,12 @@ from loomline.session import new_work_dir
 
 #: Labelled documents the classifier is fitted on at most.
 TRAINING_DOCUMENTS = 4000
-WORD_BUCKETS = 1 << 13
+VOCABULARY = 1 << 14
 STEPS = 25
 
-#: White space, commas and full stops; and the place where signs follow a letter.
-WORD_BREAKS = r"[\s,.]+|(?<=\p{L})(?=[!#$%&*<>|])"
+#: Signs that count, and the word that stands for a text with more than one to ten characters.
+SIGNS = "!#$%&*<>|"
+MANY_SIGNS = "(many_signs)"
 
 
 @dataclass(frozen=True)
@@ -55,20 +56,41 @@ def domain_label() -> Column:
     return F.when(F.col("quality") == 0, 2).when(F.col("toxic") == 1, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 0)
 
 
-def word_features(docs: DataFrame, vector: str = "features") -> DataFrame:
-    """Add the text's hashed lower-case word counts, scaled to unit length, and ``n_tokens``, its words."""
-    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), WORD_BREAKS), lambda w: w != "")
-    counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_BUCKETS).transform(docs.withColumn("_words", words))
-    scaled = Normalizer(inputCol="_counts", outputCol=vector).transform(counted)
-    return scaled.withColumn("n_tokens", F.size("_words").cast("long")).drop("_words", "_counts")
+def words_of(text: Column) -> Column:
+    """The lower-case words of a text, in order, and a last one that tells whether it is full of signs."""
+    plain = F.coalesce(text, F.lit(""))
+    many = 10 * (F.length(plain) - F.length(F.translate(plain, SIGNS, ""))) > F.length(plain)
+    words = F.split(F.concat(F.lower(plain), F.lit(" "), F.when(many, MANY_SIGNS).otherwise("")), r"[\s,.]+")
+    return F.array_remove(words, "")
 
 
-def memberships(docs: DataFrame, labelled: DataFrame, n_domains: int) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``shares``, the probability of each domain, for every row of ``docs``.
-
-    ``labelled`` has ``doc_id`` and ``domain`` (0 to ``n_domains - 1``; rows with nulls are
-    passed over).  With labels of fewer than two domains every document belongs to the one
-    that was seen, or to the first.
+@dataclass(frozen=True)
+class DomainModel:
+    """A domain's score is its offset plus the weights of the chosen words that a text holds."""
+
+    offsets: list[float]
+    weights: dict[str, list[float]]
+
+    def odds(self, words: Column) -> Column:
+        """What each domain's probability is in proportion to, from the words of a text."""
+        scores = F.array(*map(F.lit, self.offsets))
+        if self.weights:
+            chosen = F.array(*map(F.lit, self.weights))
+            weights = F.map_from_arrays(chosen, F.array(*[F.array(*map(F.lit, w)) for w in self.weights.values()]))
+            scores = F.aggregate(
+                F.array_intersect(words, chosen),
+                scores,
+                lambda total, word: F.zip_with(total, weights[word], lambda a, b: a + b),
+            )
+        return F.transform(scores, lambda x: F.exp(F.greatest(F.lit(-50.0), F.least(F.lit(50.0), x))))
+
+
+def fit_domains(docs: DataFrame, labelled: DataFrame, n_domains: int) -> DomainModel:
+    """Learn the domains from at most ``TRAINING_DOCUMENTS`` labelled documents.
+
+    ``labelled`` has ``doc_id`` and ``domain`` (0 to ``n_domains - 1``); rows with nulls are
+    passed over.  The penalty leaves most words without weight.  With labels of fewer than
+    two domains every document belongs to the one that was seen, or to the first.
     """
     chosen = (
         labelled.where("doc_id is not null and domain is not null")
@@ -77,20 +99,36 @@ def memberships(docs: DataFrame, labelled: DataFrame, n_domains: int) -> DataFra
         .limit(TRAINING_DOCUMENTS)
     )
     folder = new_work_dir(docs.sparkSession, "training-words")
-    word_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("features", "domain").write.parquet(folder)
+    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        F.array_distinct(words_of(F.col("text"))).alias("words"), "domain"
+    ).coalesce(8).write.parquet(folder)
     training = docs.sparkSession.read.parquet(folder)
     seen = [int(row.domain) for row in training.select("domain").distinct().collect()]
-    columns = ["doc_id", "n_tokens", "shares"]
-    if len(seen) < 2:
-        only = seen[0] if seen else 0
-        words = word_features(docs.select("doc_id", "text"))
-        return words.withColumn("shares", F.array(*[F.lit(float(i == only)) for i in range(n_domains)])).select(*columns)
-    model = LogisticRegression(
-        labelCol="domain", family="multinomial", regParam=1e-3, elasticNetParam=0.9, maxIter=60, probabilityCol="p", predictionCol="", rawPredictionCol=""
-    ).fit(training)
-    found = vector_to_array("p")
-    shares = F.array(*[F.coalesce(F.get(found, F.lit(i)), F.lit(0.0)) for i in range(n_domains)])
-    return model.transform(word_features(docs.select("doc_id", "text"))).withColumn("shares", shares).select(*columns)
+    lone = DomainModel([40.0 * (i == (seen[0] if seen else 0)) for i in range(n_domains)], {})
+    if len(seen) < 2 or training.select(F.explode("words")).isEmpty():
+        return lone
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, minDF=2, binary=True).fit(training)
+    model = LogisticRegression(labelCol="domain", family="multinomial", regParam=3e-3, elasticNetParam=1.0, maxIter=40).fit(
+        counter.transform(training)
+    )
+    table = model.coefficientMatrix.toArray()
+    absent = [-50.0] * (n_domains - len(table))
+    return DomainModel(
+        [*map(float, model.interceptVector), *absent],
+        {w: [*map(float, table[:, i]), *(0.0 for _ in absent)] for i, w in enumerate(counter.vocabulary) if table[:, i].any()},
+    )
+
+
+def memberships(docs: DataFrame, labelled: DataFrame, n_domains: int) -> DataFrame:
+    """``doc_id``, ``n_tokens`` (words) and ``shares``, the probability of each domain, for every row of ``docs``."""
+    model = fit_domains(docs, labelled, n_domains)
+    total = reduce(lambda a, b: a + b, [F.get("odds", F.lit(i)) for i in range(n_domains)])
+    return (
+        docs.select("doc_id", words_of(F.col("text")).alias("words"))
+        .select("doc_id", F.size("words").cast("long").alias("n_tokens"), model.odds(F.col("words")).alias("odds"))
+        .withColumn("total", total)
+        .select("doc_id", "n_tokens", F.transform("odds", lambda x: x / F.col("total")).alias("shares"))
+    )
 
 
 def rate(steps: list[list[float]], start: float, max_rate: float) -> Column:
