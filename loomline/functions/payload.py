@@ -31,8 +31,18 @@ def payload_schema(keys: Iterable[str]) -> T.StructType:
 
 
 def parse_payload(payload: Column, keys: Iterable[str]) -> Column:
-    """Parse the JSON text once into a struct of string fields."""
-    return F.from_json(payload, payload_schema(keys))
+    """Parse the JSON text once into a struct of string fields, NULL unless it is one valid JSON value.
+
+    The parser stops after the first value and lets single quotes pass, so the text
+    is read as the only element of an array: trailing text or a second value then
+    makes the array invalid or longer.
+    """
+    listed = F.from_json(
+        F.concat(F.lit("["), payload, F.lit("]")),
+        T.ArrayType(payload_schema(keys)),
+        {"allowSingleQuotes": "false"},
+    )
+    return F.get(F.transform(F.array(listed), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
 
 
 def _container_at(payload: Column, key: str) -> Column:

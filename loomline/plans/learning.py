@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,18 +47,26 @@ def _prepared(df: DataFrame) -> DataFrame:
 
 
 def duration_pipeline(seed: int = 11) -> Pipeline:
-    """Index the categorical columns, assemble features, fit gradient-boosted trees."""
+    """Replace categories by their mean duration, assemble features, fit gradient-boosted trees.
+
+    Means are numbers, so the trees take any number of distinct categories.
+    """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
     ]
+    means = TargetEncoder(
+        inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
+        outputCols=[f"{c}_mean" for c in CATEGORICAL_FEATURES],
+        labelCol=LABEL, targetType="continuous", smoothing=5.0, handleInvalid="keep",
+    )
     assembler = VectorAssembler(
-        inputCols=NUMERIC_FEATURES + [f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCol="features"
+        inputCols=NUMERIC_FEATURES + [f"{c}_mean" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
     model = GBTRegressor(
         featuresCol="features", labelCol=LABEL, predictionCol="prediction", maxIter=25, maxDepth=5,
-        maxBins=512, seed=seed,
+        seed=seed,
     )
-    return Pipeline(stages=[*indexers, assembler, model])
+    return Pipeline(stages=[*indexers, means, assembler, model])
 
 
 def train_duration_model(examples: DataFrame, split: dt.datetime = MODEL_SPLIT) -> PipelineModel:
@@ -107,17 +115,20 @@ def operation_duration_model(spark: SparkSession, landing_dir: str) -> DataFrame
 
 FORECAST_FROM = dt.date(2026, 12, 18)
 FORECAST_TO = dt.date(2026, 12, 31)
-PROFILE_WEEKS = 4
 
 
 def daily_pieces_series(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Pieces per department and day, days without production filled with 0, NULL department dropped."""
+    """Pieces per department and day, days without production filled with 0, NULL department dropped.
+
+    Every department's days run on to the eve of the forecast at least, so one that
+    stopped producing counts as idle since.
+    """
     daily = (
         department_daily_summary(spark, landing_dir)
         .where(F.col("reparto_code").isNotNull() & F.col("data_rilevazione_date").isNotNull())
         .select("reparto_code", F.col("data_rilevazione_date").alias("day"), "pieces")
     )
-    span = daily.groupBy("reparto_code").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    span = daily.groupBy("reparto_code").agg(F.min("day").alias("_first"), F.greatest(F.max("day"), F.lit(FORECAST_FROM - dt.timedelta(days=1))).alias("_last"))
     calendar = span.select("reparto_code", F.explode(F.sequence("_first", "_last")).alias("day"))
     return calendar.join(daily, ["reparto_code", "day"], "left").select(
         "reparto_code", "day", F.coalesce(F.col("pieces"), F.lit(0)).cast("double").alias("pieces")
@@ -125,12 +136,10 @@ def daily_pieces_series(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def weekday_profile_forecast(
-    series: DataFrame, start: dt.date = FORECAST_FROM, end: dt.date = FORECAST_TO, weeks: int = PROFILE_WEEKS
+    series: DataFrame, start: dt.date = FORECAST_FROM, end: dt.date = FORECAST_TO
 ) -> DataFrame:
-    """Forecast each department's day as the mean of the same weekday over the last ``weeks`` weeks before ``start``."""
-    history = series.where(
-        (F.col("day") < F.lit(start)) & (F.col("day") >= F.lit(start - dt.timedelta(weeks=weeks)))
-    )
+    """Forecast each department's day as the mean of the same weekday over all days before ``start``."""
+    history = series.where(F.col("day") < F.lit(start))
     profile = history.groupBy("reparto_code", F.dayofweek("day").alias("_weekday")).agg(
         F.avg("pieces").alias("_mean")
     )

@@ -12,12 +12,13 @@ and return the lazy current-state DataFrame; ``run_full_loads`` and
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomline.entities import ENTITIES, Entity, entity
-from loomline.operators.changelog import extract, latest_per_key, merge_upsert, upsert_latest
+from loomline.operators.changelog import extract, latest_per_key, merge_upsert
 from loomline.session import new_work_dir, use_utc
 from loomline.sources.landing import (
     as_timestamp,
@@ -27,7 +28,7 @@ from loomline.sources.landing import (
     inserted_by,
     landing_scan,
 )
-from loomline.sources.tables import PARTITION_COLUMN, TableStore, with_partition_day
+from loomline.sources.tables import PARTITION_COLUMN, SCHEDULED, TableStore, with_partition_day
 
 # Default schedule of the nightly refresh: first run, last run and the run hour (UTC).
 FIRST_RUN = dt.datetime(2026, 10, 1, 22, 0)
@@ -167,7 +168,7 @@ def merge_into_store(
     """
     name = ent.name
     batch = batch.select(*ent.columns)
-    current = store.current(name, ent.schema, keep_day=True)
+    current = store.current(name, ent.schema)
     if current is None:
         store.commit(batch, name, as_of, kind, version)
         return batch
@@ -178,20 +179,13 @@ def merge_into_store(
         keys = batch.where(F.col("pk").isNotNull()).select(F.col("pk").alias("_key")).distinct()
         same_key = F.col("pk") == F.col("_key")
     matched = current.join(keys, same_key, "left_semi")
-    changed = batch.unionByName(matched.drop(PARTITION_COLUMN))
-    if store.needs_compaction(name):
-        base = current.drop(PARTITION_COLUMN)
-        store.commit((upsert_latest if latest_wins else merge_upsert)(base, batch), name, as_of, kind, version)
-        return changed
-    batch = with_partition_day(batch)
-    if latest_wins:
-        winners = with_partition_day(latest_per_key(matched.drop(PARTITION_COLUMN).unionByName(batch.drop(PARTITION_COLUMN))))
-    else:
-        winners = batch
-    touched = matched.select(PARTITION_COLUMN).unionByName(winners.select(PARTITION_COLUMN)).distinct()
+    changed = batch.unionByName(matched)
+    winners = latest_per_key(matched.unionByName(batch)) if latest_wins else batch
+    moved = matched.select("partitiontime").unionByName(winners.select("partitiontime"))
+    touched = with_partition_day(moved).select(PARTITION_COLUMN).distinct()
     days = [r[0] for r in touched.collect()]
-    kept = current.where(F.col(PARTITION_COLUMN).isin(*days)).join(keys, same_key, "left_anti")
-    rows = kept.drop(PARTITION_COLUMN).unionByName(winners.drop(PARTITION_COLUMN))
+    kept = store.current(name, ent.schema, days).join(keys, same_key, "left_anti")
+    rows = kept.unionByName(winners)
     store.commit_days(rows, days, name, as_of, kind, version)
     return changed
 
@@ -211,7 +205,8 @@ def run_backfill(
     until = dt.datetime(end.year, end.month, end.day, RUN_HOUR)
     landing = landing_scan(spark, landing_dir, ent)
     batch = latest_per_key(extract(day_range(landing, start, end).where(inserted_by(until)), ent))
-    merge_into_store(store, ent, batch, until, f"backfill-{start:%Y%m%d}")
+    version = f"backfill-{start:%Y%m%d}-{end:%Y%m%d}-{uuid.uuid4().hex[:8]}"  # every backfill is a run of its own
+    merge_into_store(store, ent, batch, until, "backfill", version)
     return store.current(name, ent.schema)
 
 
@@ -296,12 +291,12 @@ def run_nightly(
     Each run merges its batch into the version the previous run committed,
     rewriting only the day partitions that change, and logs a run-log entry
     holding its ``as_of``.  After a stop it resumes at the night after the last
-    logged run.
+    scheduled run; backfills and streams in between do not shift the schedule.
     """
     ent = entity(name)
     landing = landing_scan(spark, landing_dir, ent)
     first_run, last_run = as_timestamp(first_run), as_timestamp(last_run)
-    last = store.last_run(name)
+    last = store.last_run(name, SCHEDULED)
     if last is None:
         store.commit(current_state(landing, ent, first_run), name, first_run, "full")
         done = first_run

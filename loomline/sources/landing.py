@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from loomline.entities import ENVELOPE_SCHEMA, Entity
 from loomline.session import use_utc
 
-# Lower bound of a full load: every landing partition after this instant.
-FULL_LOAD_FLOOR = dt.datetime(1900, 1, 1)
-
 
 def landing_path(landing_dir: str, ent: Entity) -> str:
     return f"{landing_dir.rstrip('/')}/{ent.landing_table}.parquet"
@@ -65,7 +62,7 @@ def inserted_by(as_of: dt.datetime | str | None) -> Column:
 
 def full_load_window() -> Column:
     """A full load reads every partition with a landing day; NULL partitions are ignored."""
-    return F.col("_partitiontime").isNotNull() & (F.col("_partitiontime") > F.lit(FULL_LOAD_FLOOR))
+    return F.col("_partitiontime").isNotNull()
 
 
 LANDING_DAY = "partition_date"

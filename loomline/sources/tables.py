@@ -5,18 +5,18 @@ A current-state table is a set of immutable day-partitioned folders::
     <root>/<table>/v=<version>-<suffix>/partition_date=YYYY-MM-DD/part-*.parquet
     <root>/_runs/<table>/                          (run log, one entry per run)
 
-Each run-log entry names a version and the folders it is made of, each with
-the days it no longer supplies (``parts``).  A full run writes one folder with
-every day.  A merge that only touches some days writes just those days to a new
-folder and lists the previous folders with those days excluded, so a nightly
-run rewrites today's partition and the few days whose rows moved, not the whole
-table.  When a version would span more than ``max_parts`` folders the run
-rewrites the table whole instead, which keeps reads to a handful of scans.
-
-Readers take the newest run-log entry.  A folder becomes visible only when its
-entry is appended, after the write finished, so a run that fails part-way
-leaves the previous version readable, and a restarted schedule can see which
-runs finished.
+Each run-log entry maps every day of the table to the one folder that holds it
+(``days``).  A merge writes just the days whose rows change to a new folder and
+leaves the others where they are, so a nightly run rewrites today's partition
+and the few days whose rows moved.  A read is one scan over a list of day
+folders.
+
+Entries are numbered in the order of their commits, and readers take the last
+one, whatever instant its run stands for: a backfill of past days after later
+runs takes effect at once.  A folder becomes visible only when its entry is
+appended, after the write finished, so a run that fails part-way leaves the
+previous version readable, and a restarted schedule can see which runs finished.
+One job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -32,28 +32,25 @@ from pyspark.sql import types as T
 
 PARTITION_COLUMN = "partition_date"
 
-PARTS_SCHEMA = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("folder", T.StringType()),
-            T.StructField("except_days", T.ArrayType(T.DateType())),
-        ]
-    )
+DAYS_SCHEMA = T.ArrayType(
+    T.StructType([T.StructField("day", T.DateType()), T.StructField("folder", T.StringType())])
 )
 
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
+        T.StructField("sequence", T.LongType()),
         T.StructField("folder", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("as_of", T.TimestampType()),
         T.StructField("kind", T.StringType()),
         T.StructField("finished_at", T.TimestampType()),
-        T.StructField("parts", PARTS_SCHEMA),
+        T.StructField("days", DAYS_SCHEMA),
     ]
 )
 
-MAX_PARTS = 32
+SCHEDULED = ("full", "incremental")
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_partition_day(df: DataFrame) -> DataFrame:
@@ -75,20 +72,12 @@ def write_partitioned(df: DataFrame, path: str) -> None:
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, keep_day: bool = False) -> DataFrame:
-    """Read a table written by ``write_partitioned`` back in its declared column order."""
-    full = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.DateType())])
-    columns = schema.fieldNames() + ([PARTITION_COLUMN] if keep_day else [])
-    return spark.read.schema(full).parquet(path).select(*columns)
-
-
 class TableStore:
     """Versioned current-state tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, max_parts: int = MAX_PARTS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.max_parts = max_parts
 
     def run_log_path(self, table: str) -> str:
         return f"{self.root}/_runs/{table}"
@@ -105,28 +94,40 @@ class TableStore:
                 raise
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
 
-    def last_run(self, table: str):
-        """The newest logged run of ``table`` as a Row, or None."""
-        rows = (
-            self.runs(table)
-            .orderBy(F.col("as_of").desc(), F.col("finished_at").desc())
-            .limit(1)
-            .collect()
-        )
+    def last_run(self, table: str, kinds: Iterable[str] | None = None, before: int | None = None):
+        """The last committed run of ``table`` as a Row, or None.
+
+        ``kinds`` keeps runs of these kinds only, ``before`` those committed before
+        an entry's ``sequence``.
+        """
+        runs = self.runs(table)
+        if kinds is not None:
+            runs = runs.where(F.col("kind").isin(*kinds))
+        if before is not None:
+            runs = runs.where(F.col("sequence") < before)
+        rows = runs.orderBy(F.col("sequence").desc(), F.col("finished_at").desc()).limit(1).collect()
         return rows[0] if rows else None
 
-    def committed(self, table: str, version: str) -> str | None:
-        """The folder of ``version`` of ``table`` if a run already logged it."""
+    def committed(self, table: str, version: str):
+        """The logged run of ``version`` of ``table`` as a Row, or None."""
         rows = self.runs(table).where(F.col("version") == version).limit(1).collect()
-        return rows[0]["folder"] if rows else None
+        return rows[0] if rows else None
 
-    def _log(self, table: str, folder: str, version: str, as_of: dt.datetime, kind: str, parts: list) -> None:
+    def _log(self, table: str, last, folder: str, version: str, as_of: dt.datetime, kind: str, days: dict) -> None:
         finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = [(table, folder, version, as_of, kind, finished, parts)]
+        sequence = 0 if last is None else last["sequence"] + 1
+        entry = [(table, sequence, folder, version, as_of, kind, finished, list(days.items()))]
         self.spark.createDataFrame(entry, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.run_log_path(table)
         )
 
+    def _write(self, rows: DataFrame, table: str, folder: str) -> dict:
+        """Write ``rows`` to a new folder; returns the days it holds, each with that folder."""
+        path = self.version_path(table, folder)
+        write_partitioned(rows, path)
+        day = T.StructType([T.StructField(PARTITION_COLUMN, T.DateType())])
+        return {row[0]: folder for row in self.spark.read.schema(day).parquet(path).distinct().collect()}
+
     def commit(self, df: DataFrame, table: str, as_of: dt.datetime, kind: str, version: str | None = None) -> str:
         """Write ``df`` as the whole new version of ``table`` and log it; returns the folder path.
 
@@ -134,25 +135,18 @@ class TableStore:
         no-op.  A folder left by a run that died before logging is never
         reused: the retry writes beside it under a fresh suffix.
         """
-        version = version or f"{as_of:%Y%m%dT%H%M%S}-{kind}"
-        done = self.committed(table, version)
-        if done:
-            return self.version_path(table, done)
-        folder = f"{version}-{uuid.uuid4().hex[:8]}"
-        write_partitioned(df, self.version_path(table, folder))
-        self._log(table, folder, version, as_of, kind, [(folder, [])])
-        return self.version_path(table, folder)
+        return self.commit_days(df, None, table, as_of, kind, version)
 
     def commit_days(
         self,
         rows: DataFrame,
-        days: Iterable[dt.date],
+        days: Iterable[dt.date | None] | None,
         table: str,
         as_of: dt.datetime,
         kind: str,
         version: str | None = None,
     ) -> str:
-        """Replace the listed day partitions of the current version with ``rows``.
+        """Replace the listed day partitions of the current version, or all of them, with ``rows``.
 
         ``rows`` must hold every row of those days in the new version (and no
         other day).  Other days keep pointing at the folders they already live in.
@@ -160,40 +154,36 @@ class TableStore:
         version = version or f"{as_of:%Y%m%dT%H%M%S}-{kind}"
         done = self.committed(table, version)
         if done:
-            return self.version_path(table, done)
-        days = sorted(set(days))
+            return self.version_path(table, done["folder"])
         last = self.last_run(table)
-        base = [] if last is None else [(p["folder"], list(p["except_days"] or [])) for p in last["parts"]]
-        if not days and last is not None:
+        held = {} if last is None or days is None else {d["day"]: d["folder"] for d in last["days"]}
+        replaced = None if days is None else set(days)
+        if last is not None and replaced is not None and not replaced:
             # Nothing changed: log the run (so a restart sees it) over the same folders.
-            self._log(table, last["folder"], version, as_of, kind, base)
+            self._log(table, last, last["folder"], version, as_of, kind, held)
             return self.version_path(table, last["folder"])
         folder = f"{version}-{uuid.uuid4().hex[:8]}"
-        write_partitioned(rows, self.version_path(table, folder))
-        parts = [(f, sorted(set(excluded) | set(days))) for f, excluded in base] + [(folder, [])]
-        self._log(table, folder, version, as_of, kind, parts)
+        written = self._write(rows, table, folder)
+        kept = {day: f for day, f in held.items() if day not in replaced}
+        self._log(table, last, folder, version, as_of, kind, kept | written)
         return self.version_path(table, folder)
 
-    def needs_compaction(self, table: str) -> bool:
-        last = self.last_run(table)
-        return last is not None and len(last["parts"]) >= self.max_parts
+    def read_run(self, run, schema: T.StructType, days: Iterable[dt.date | None] | None = None) -> DataFrame:
+        """The table as a logged run left it, or only some of its days."""
+        wanted = None if days is None else set(days)
+        paths = [
+            f"{self.version_path(run['table_name'], d['folder'])}/{PARTITION_COLUMN}={d['day'] or NO_DAY}"
+            for d in run["days"]
+            if wanted is None or d["day"] in wanted
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def current(self, table: str, schema: T.StructType, keep_day: bool = False) -> DataFrame | None:
-        """The table as of its newest finished run, or None before the first run."""
+    def current(self, table: str, schema: T.StructType, days: Iterable[dt.date | None] | None = None) -> DataFrame | None:
+        """The table (or some days of it) as its last committed run left it, or None before the first run."""
         last = self.last_run(table)
-        if last is None:
-            return None
-        scans = []
-        for part in last["parts"]:
-            df = read_partitioned(self.spark, self.version_path(table, part["folder"]), schema, keep_day=True)
-            excluded = part["except_days"] or []
-            if excluded:
-                df = df.where(F.col(PARTITION_COLUMN).isNull() | ~F.col(PARTITION_COLUMN).isin(*excluded))
-            scans.append(df if keep_day else df.drop(PARTITION_COLUMN))
-        out = scans[0]
-        for s in scans[1:]:
-            out = out.unionByName(s)
-        return out
+        return None if last is None else self.read_run(last, schema, days)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -6,8 +6,9 @@ message per key, and upserted so that, per key, the latest message across the
 table and the batch wins.  That makes a replayed or reordered micro-batch a
 no-op, never lets an older message overwrite a newer one, and keeps late
 messages (no watermark drops them).  After every micro-batch the day
-partitions it changes are committed as a new version named by the batch id,
-so a replay after a crash finds its version already logged and skips it;
+partitions it changes are committed as a new version named by the stream's own
+id and the batch id, so a replay after a crash finds its version already logged
+and skips it, while a stream with a new checkpoint starts its own versions;
 progress lives in the streaming checkpoint, so a restarted query continues
 where it stopped.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +52,9 @@ class CurrentStateWriter:
     ``after_commit`` (optional) receives the new current table, the batch id
     and the changed rows (the batch's rows and the rows they replaced), for
     boards derived from the table.  On a replay of an already committed batch
-    the changed rows are the batch's own.
+    the replaced rows come from the version before it, so a board that a crash
+    left behind is corrected.  ``checkpoint`` is the stream's checkpoint folder,
+    whose id names the versions.
     """
 
     def __init__(
@@ -58,16 +62,35 @@ class CurrentStateWriter:
         store: TableStore,
         ent: Entity,
         after_commit: Callable[[DataFrame, int, DataFrame], None] | None = None,
+        checkpoint: str | None = None,
     ):
         self.store = store
         self.ent = ent
         self.after_commit = after_commit
+        self.checkpoint = checkpoint
+
+    @cached_property
+    def stream_id(self) -> str:
+        """The id that Spark gave the stream when its checkpoint was new."""
+        if self.checkpoint is None:
+            return "stream"
+        return self.store.spark.read.json(f"{self.checkpoint}/metadata").first()["id"]
+
+    def replaced(self, run, batch: DataFrame) -> DataFrame:
+        """The rows of the batch's keys as they stood before ``run``."""
+        before = self.store.last_run(self.ent.name, before=run["sequence"])
+        if before is None:
+            return batch.limit(0)
+        keys = batch.select(F.col("pk").alias("_key")).distinct()
+        return self.store.read_run(before, self.ent.schema).join(keys, F.col("pk").eqNullSafe(F.col("_key")), "left_semi")
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        version = f"batch-{batch_id:010d}"
-        batch = batch_state(messages, self.ent)
-        changed = batch
-        if self.store.committed(self.ent.name, version) is None:
+        version = f"{self.stream_id}-batch-{batch_id:010d}"
+        batch = batch_state(messages, self.ent).select(*self.ent.columns)
+        done = self.store.committed(self.ent.name, version)
+        if done is not None:
+            changed = batch.unionByName(self.replaced(done, batch))
+        else:
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             changed = merge_into_store(self.store, self.ent, batch, now, "stream", version=version, latest_wins=True)
         if self.after_commit is not None:
@@ -86,7 +109,7 @@ def run_stream_upsert(
 ):
     """Start the upsert stream for one entity; with ``available_now`` it stops once caught up."""
     ent = entity(name)
-    writer = CurrentStateWriter(store, ent, after_commit)
+    writer = CurrentStateWriter(store, ent, after_commit, checkpoint)
     query = (
         landing_stream(spark, landing_dir, ent, max_files_per_trigger)
         .writeStream.foreachBatch(writer)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomline.entities import USERS
+from loomline.entities import entity
 from loomline.plans import loads, loads_sql
 from loomline.sources.tables import TableStore
 from tests.oracle import assert_same, normalised
@@ -131,18 +132,20 @@ def test_backfill_rewrites_only_changed_days(spark, sf001):
     rewritten = {r[0] for r in spark.read.parquet(store.version_path("work_log", after["folder"])).select("partition_date").distinct().collect()}
     all_days = {r[0] for r in stored.select(F.to_date("partitiontime")).distinct().collect()}
     assert rewritten and len(rewritten) < len(all_days) / 2
-    assert len(after["parts"]) == len(before["parts"]) + 1
+    moved = {d["day"] for d in after["days"]} - {d["day"] for d in after["days"] if d in before["days"]}
+    assert moved == rewritten
 
 
-def test_compaction_rewrites_whole_table(spark, sf0001):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="compact-"), max_parts=3)
-    first, last = dt.datetime(2026, 12, 20, 22), dt.datetime(2026, 12, 27, 22)
-    stepped = loads.run_nightly(spark, sf0001, store, "work_log", first_run=first, last_run=last)
-    assert len(store.last_run("work_log")["parts"]) <= 3
-    replayed = loads.replay_nightly(
-        loads.landing_scan(spark, sf0001, loads.entity("work_log")), loads.entity("work_log"), first, last
-    )
-    assert normalised(stepped.collect()) == normalised(replayed.collect())
+def test_backfill_after_later_runs_takes_effect(spark, sf0001):
+    """A backfill of past days changes the table even though later runs are logged, and keeps the schedule."""
+    name, ent = "work_log", entity("work_log")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="backfill-"))
+    late = dt.datetime(2026, 12, 30, 22)
+    store.commit(spark.createDataFrame([], ent.schema), name, late, "full")
+    stored = loads.run_backfill(spark, sf0001, store, name, "2026-12-20", "2026-12-24")
+    assert stored.count() > 0
+    assert store.last_run(name, ("full", "incremental"))["as_of"] == late
+    assert normalised(store.current(name, ent.schema).collect()) == normalised(stored.collect())
 
 
 def test_day_partitioned_landing_prunes_folders(spark, sf001):

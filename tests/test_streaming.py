@@ -55,6 +55,31 @@ def test_replayed_and_reordered_batches_change_nothing(spark, sf001):
     assert store.runs("work_log").count() == 2
 
 
+def test_new_checkpoint_starts_its_own_versions(spark, sf0001):
+    """A second stream into the same table merges its batches though their numbers were used before."""
+    store = TableStore(spark, tempfile.mkdtemp(prefix="streams-"))
+    for _ in range(2):
+        checkpoint = tempfile.mkdtemp(prefix="checkpoint-")
+        upsert.run_stream_upsert(spark, sf0001, "users", store, checkpoint).awaitTermination()
+    assert store.runs("users").count() == 2
+    assert store.runs("users").select("version").distinct().count() == 2
+
+
+def test_replay_reports_the_rows_it_replaced(spark, sf0001):
+    """After a crash between commit and board update the replay names the old rows again."""
+    ent = entity("work_log")
+    landing = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{sf0001}/landing_work_log.parquet")
+    early, late = landing.where("kafka_inserttime < '2026-11-15'"), landing.where("kafka_inserttime >= '2026-11-15'")
+    seen = []
+    writer = upsert.CurrentStateWriter(
+        TableStore(spark, tempfile.mkdtemp(prefix="replay-")), ent, lambda current, number, changed: seen.append(normalised(changed.collect()))
+    )
+    writer(early, 0)
+    writer(late, 1)
+    writer(late, 1)
+    assert seen[1] == seen[2] and len(seen[1]) > 0
+
+
 def test_stream_upsert_query(spark, sf0001):
     got = upsert.stream_upsert_pause_calendar(spark, sf0001)
     assert normalised(got.collect()) == normalised(loads.load_pause_calendar(spark, sf0001).collect())
