@@ -8,12 +8,13 @@ long ones are then only probed for the sets found there (the DivideSkip algorith
 
 Over a cluster this runs in two parts:
 
-* every set posts its shingles with the shortest lists, just enough of them that two similar
-  sets must meet on one.  List lengths come from a sketch of fixed size over all documents.
-  Documents with equal sets post once.
+* every set posts its shingles with the shortest lists, enough of them that two similar sets
+  must meet on a number of lists that grows with their size.  A set that shares fewer lists
+  with any others has no similar one and is done.  List lengths come from a sketch of fixed
+  size over all documents.  Documents with equal sets post once.
 * sets that meet form families around the set they meet most often.  Families are cut into
-  blocks of bounded size, blocks of families that share a list are searched against each
-  other, and every search returns just enough links to connect what is similar.
+  blocks of bounded size, blocks of families that share enough lists are searched against
+  each other, and every search returns just enough links to connect what is similar.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ COUNTERS = 1 << 20
 PIECES = 64
 #: Shingles in a block of sets, on average.
 BLOCK_SHINGLES = 1 << 16
+#: Two similar sets meet on one posted list, and on one more for so many shingles of the smaller set.
+MEETING_SHARE = 20
+#: Slots of the filter that passes over texts without a similar one; it is never larger than this.
+FILTER_SLOTS = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -111,9 +116,13 @@ def list_lengths(docs: DataFrame) -> np.ndarray:
 
 
 def short_lists(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The shingles with the shortest lists, as many as any similar set must meet one of."""
+    """The shingles with the shortest lists, as many as it takes to meet every similar set often enough.
+
+    Of ``n`` shingles a similar set lacks at most a fifth.  So among the first ``n / 5 + m`` in
+    an order that all sets keep, the two have ``m`` in common, if both post that many.
+    """
     n = len(shingles)
-    needed = n - (SIMILAR_PERCENT * n + 99) // 100 + 1 if n else 0
+    needed = n - (SIMILAR_PERCENT * n + 99) // 100 + 1 + n // MEETING_SHARE if n else 0
     level = levels[_counter(shingles)]
     rare = shingles[level == 0]
     return rare[:needed] if len(rare) >= needed else shingles[np.lexsort((shingles, level))[:needed]]
@@ -203,20 +212,25 @@ def link_sets(docs: DataFrame) -> DataFrame:
     posted = spark.read.parquet(f"{folder}/posted")
     first = posted.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("id"))
 
+    least_similar = F.floor((SIMILAR_PERCENT * F.col("n_shingles") + 99) / 100)
     on_list = Window.partitionBy("list")
-    (
+    met = (
         posted.where("n_shingles > 0")
         .join(first.select(F.col("id").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi")
-        .select(F.explode("lists").alias("list"), F.col("doc_id").alias("id"))
-        .withColumns({"leader": F.min("id").over(on_list), "last": F.max("id").over(on_list)})
-        .where(F.col("leader") < F.col("last"))
-        .select("list", "id", "leader")
-        .write.parquet(f"{folder}/shared")
+        .select(F.explode("lists").alias("list"), F.col("doc_id").alias("id"), (1 + F.floor(least_similar / MEETING_SHARE)).alias("meetings"))
+    )
+    for number in range(3):
+        met.withColumns({"leader": F.min("id").over(on_list), "last": F.max("id").over(on_list)}).where(
+            F.col("leader") < F.col("last")
+        ).drop("last").write.parquet(f"{folder}/shared-{number}")
+        shared = spark.read.parquet(f"{folder}/shared-{number}")
+        often = shared.groupBy("id", "meetings").count().where(F.col("count") >= F.col("meetings"))
+        met = shared.drop("leader").join(often.select("id"), "id", "left_semi")
+    shared.groupBy("id", "leader", "meetings").count().groupBy("id", "meetings").agg(
+        F.max(F.struct("count", (-F.col("leader")).alias("nearest"))).alias("most"), F.sum("count").alias("lists")
+    ).where(F.col("lists") >= F.col("meetings")).select("id", "meetings", (-F.col("most.nearest")).alias("family")).write.parquet(
+        f"{folder}/families"
     )
-    shared = spark.read.parquet(f"{folder}/shared")
-    shared.groupBy("id", "leader").count().groupBy("id").agg(
-        F.max(F.struct("count", -F.col("leader"))).alias("most")
-    ).select("id", (-F.col("most.col2")).alias("family")).write.parquet(f"{folder}/families")
     families = spark.read.parquet(f"{folder}/families")
 
     links = search_families(docs, shared, families, folder)
@@ -245,7 +259,10 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fol
                     ["id", "family", "size", "shingles"],
                 )
 
-    docs.withColumnRenamed("doc_id", "id").join(families, "id").select("id", "family", "text").mapInArrow(
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
+    slots = families.select(slot).distinct()
+    likely = docs.withColumnRenamed("doc_id", "id").withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
+    likely.join(families, "id").select("id", "family", "text").mapInArrow(
         pack, "id long, family long, size long, shingles binary"
     ).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
@@ -255,12 +272,15 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fol
         .groupBy("family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
     )
-    on_lists = shared.join(families, "id").select("list", "family").distinct()
+    on_lists = shared.select("list", "id").join(families, "id").groupBy("list", "family").agg(F.min("meetings").alias("fewest"))
+    others = on_lists.select("list", F.col("family").alias("other"), F.col("fewest").alias("other_fewest"))
     meeting = (
-        on_lists.join(on_lists.withColumnRenamed("family", "other"), "list")
+        on_lists.join(others, "list")
         .where(F.col("family") <= F.col("other"))
+        .groupBy("family", "other")
+        .agg(F.count("list").alias("lists"), F.min(F.least("fewest", "other_fewest")).alias("fewest"))
+        .where(F.col("lists") >= F.col("fewest"))
         .select("family", "other")
-        .distinct()
     )
     left = blocks.select("family", "block", F.col("sets").alias("ours"))
     right = blocks.select(F.col("family").alias("other"), F.col("block").alias("other_block"), F.col("sets").alias("theirs"))
