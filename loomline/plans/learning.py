@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,14 +59,18 @@ def duration_pipeline(seed: int = 11) -> Pipeline:
         outputCols=[f"{c}_mean" for c in CATEGORICAL_FEATURES],
         labelCol=LABEL, targetType="continuous", smoothing=5.0, handleInvalid="keep",
     )
+    # the encoder leaves the categories' description on its output; a sum has none, so trees see plain numbers
+    plain = SQLTransformer(
+        statement="SELECT *, " + ", ".join(f"{c}_mean + 0D AS {c}_minutes" for c in CATEGORICAL_FEATURES) + " FROM __THIS__"
+    )
     assembler = VectorAssembler(
-        inputCols=NUMERIC_FEATURES + [f"{c}_mean" for c in CATEGORICAL_FEATURES], outputCol="features"
+        inputCols=NUMERIC_FEATURES + [f"{c}_minutes" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
     model = GBTRegressor(
         featuresCol="features", labelCol=LABEL, predictionCol="prediction", maxIter=25, maxDepth=5,
         seed=seed,
     )
-    return Pipeline(stages=[*indexers, means, assembler, model])
+    return Pipeline(stages=[*indexers, means, plain, assembler, model])
 
 
 def train_duration_model(examples: DataFrame, split: dt.datetime = MODEL_SPLIT) -> PipelineModel:
