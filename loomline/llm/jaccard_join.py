@@ -210,7 +210,13 @@ def link_sets(docs: DataFrame) -> DataFrame:
 
     docs.mapInArrow(post, "doc_id long, n_shingles long, set_id long, lists array<long>").write.parquet(f"{folder}/posted")
     posted = spark.read.parquet(f"{folder}/posted")
-    first = posted.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("id"))
+    # Copies of one text may be a large part of all rows, so they are dealt over shares of their set.
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    members = posted.where("n_shingles > 0").select(
+        "doc_id", "n_shingles", "set_id", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share")
+    )
+    in_share = members.groupBy("set_id", "n_shingles", "share").agg(F.min("doc_id").alias("least"))
+    first = in_share.groupBy("set_id", "n_shingles").agg(F.min("least").alias("id"))
 
     least_similar = F.floor((SIMILAR_PERCENT * F.col("n_shingles") + 99) / 100)
     on_list = Window.partitionBy("list")
@@ -234,7 +240,7 @@ def link_sets(docs: DataFrame) -> DataFrame:
     families = spark.read.parquet(f"{folder}/families")
 
     links = search_families(docs, shared, families, folder)
-    groups = posted.where("n_shingles > 0").select("doc_id", "n_shingles", "set_id").join(first, ["set_id", "n_shingles"])
+    groups = members.join(in_share.join(first, ["set_id", "n_shingles"]).drop("least"), ["set_id", "n_shingles", "share"])
     linked = components(
         links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("group"))
     ).select(F.col("node").alias("id"), "component")
