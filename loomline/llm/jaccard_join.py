@@ -290,10 +290,15 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fol
     )
     left = blocks.select("family", "block", F.col("sets").alias("ours"))
     right = blocks.select(F.col("family").alias("other"), F.col("block").alias("other_block"), F.col("sets").alias("theirs"))
+    # Blocks meet by family and number, so a large family spreads over as many tasks as it has blocks.
+    numbers = cuts.select("family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    other_numbers = numbers.select(F.col("family").alias("other"), F.col("block").alias("other_block"))
     pairs = (
-        meeting.join(left, "family")
-        .join(right, "other")
+        meeting.join(numbers, "family")
+        .join(other_numbers, "other")
         .where((F.col("family") < F.col("other")) | (F.col("block") <= F.col("other_block")))
+        .join(left, ["family", "block"])
+        .join(right, ["other", "other_block"])
         .select("ours", "theirs")
     )
 
