@@ -4,9 +4,9 @@ A load reads one entity's landing table, keeps the messages inside its window,
 extracts and casts the payload fields, keeps the latest version per ``pk`` and
 (for incremental runs) merges that batch into the existing table.
 
-Functions named after an entity (``load_users`` ...) take ``(spark, landing_dir)``
-and return the lazy current-state DataFrame; ``run_full_loads`` and
-``run_nightly`` write versioned tables through a ``TableStore``.
+Jobs (``load_users``, ``incremental_load_users`` ...) write their table through a
+``TableStore`` and return it as stored.  Reports that only need the rows take the
+lazy ``load_entity``, which writes nothing.
 """
 
 from __future__ import annotations
@@ -54,34 +54,46 @@ def load_entity(spark: SparkSession, landing_dir: str, name: str, as_of=None) ->
     return current_state(landing_scan(spark, landing_dir, ent), ent, as_of)
 
 
-def load_users(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stored_load(spark: SparkSession, landing_dir: str, name: str, dest: str | None = None, as_of=None) -> DataFrame:
+    """Full-load one entity into its day-partitioned table below ``dest`` and return the stored table.
+
+    Without ``dest`` the table goes to a fresh folder below the shared work folder.
+    """
+    store = TableStore(spark, dest or new_work_dir(spark, "current-state"))
+    stamp = as_timestamp(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    version = f"full-{uuid.uuid4().hex[:8]}"  # every load is a run of its own
+    store.commit(load_entity(spark, landing_dir, name, as_of), name, stamp, "full", version)
+    return store.current(name, entity(name).schema)
+
+
+def load_users(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
     """Workers: identity, plant and badge number, latest version per worker."""
-    return load_entity(spark, landing_dir, "users")
+    return stored_load(spark, landing_dir, "users", dest)
 
 
-def load_user_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+def load_user_log(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
     """Workstation actions (login, scans, ...), latest version per action."""
-    return load_entity(spark, landing_dir, "user_log")
+    return stored_load(spark, landing_dir, "user_log", dest)
 
 
-def load_work_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+def load_work_log(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
     """Operation logs: times, status, order, department and reason code."""
-    return load_entity(spark, landing_dir, "work_log")
+    return stored_load(spark, landing_dir, "work_log", dest)
 
 
-def load_work_log_row(spark: SparkSession, landing_dir: str) -> DataFrame:
+def load_work_log_row(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
     """Garment rows of each operation log."""
-    return load_entity(spark, landing_dir, "work_log_row")
+    return stored_load(spark, landing_dir, "work_log_row", dest)
 
 
-def load_interruptions(spark: SparkSession, landing_dir: str) -> DataFrame:
+def load_interruptions(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
     """Breaks and stoppages with type, worker and log."""
-    return load_entity(spark, landing_dir, "interruptions")
+    return stored_load(spark, landing_dir, "interruptions", dest)
 
 
-def load_pause_calendar(spark: SparkSession, landing_dir: str) -> DataFrame:
+def load_pause_calendar(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
     """Scheduled breaks; clock strings stay text, validity bounds are timestamps."""
-    return load_entity(spark, landing_dir, "pause_calendar")
+    return stored_load(spark, landing_dir, "pause_calendar", dest)
 
 
 def work_log_as_of(spark: SparkSession, landing_dir: str, as_of="2026-11-15T00:00:00") -> DataFrame:
@@ -110,12 +122,20 @@ def incremental_load(
     prior=PRIOR_RUN,
     as_of=THIS_RUN,
     lookback_days: int = 1,
+    dest: str | None = None,
 ) -> DataFrame:
-    """One nightly run on top of the table the previous run (a full load at ``prior``) left."""
-    ent = entity(name)
+    """One nightly run: merge its window into the stored table and return the table.
+
+    A ``dest`` without the table first gets what the previous run (a full load
+    at ``prior``) left.  Until the merge is complete, readers see the old table.
+    """
+    ent, store = entity(name), TableStore(spark, dest or new_work_dir(spark, "current-state"))
     landing = landing_scan(spark, landing_dir, ent)
-    target = current_state(landing, ent, prior)
-    return incremental_refresh(target, landing, ent, as_of, lookback_days)
+    if store.last_run(name) is None:
+        store.commit(current_state(landing, ent, prior), name, as_timestamp(prior), "full")
+    batch = incremental_batch(landing, ent, as_of, lookback_days)
+    merge_into_store(store, ent, batch, as_timestamp(as_of), "incremental")
+    return store.current(name, ent.schema)
 
 
 def incremental_load_users(spark, landing_dir, prior=PRIOR_RUN, as_of=THIS_RUN, lookback_days=1):
@@ -145,6 +165,13 @@ def incremental_load_pause_calendar(spark, landing_dir, prior=PRIOR_RUN, as_of=T
 # --------------------------------------------------- merging into stored tables
 
 
+def on_days(days: list[dt.date | None]) -> Column:
+    """Rows whose partition day is one of ``days``, None standing for rows without one."""
+    day = F.to_date("partitiontime")
+    dated = day.isin([d for d in days if d is not None])
+    return F.coalesce(dated, F.lit(None in days))
+
+
 def merge_into_store(
     store: TableStore,
     ent: Entity,
@@ -159,8 +186,8 @@ def merge_into_store(
     With ``latest_wins=False`` the batch row replaces the table row and NULL
     keys are appended (the nightly merge); with ``latest_wins=True`` the later
     of the two rows per key stays, NULL key included (the streaming upsert).
-    The days rewritten are those of the batch rows and of the table rows they
-    replace; finding the latter reads only the key column of the table.
+    The days rewritten are those that gain or lose a row; a message delivered
+    again unchanged rewrites nothing.
 
     Returns the changed rows: the batch rows and the previous rows of their
     keys (read from the previous, immutable folders), for consumers that
@@ -181,11 +208,17 @@ def merge_into_store(
     matched = current.join(keys, same_key, "left_semi")
     changed = batch.unionByName(matched)
     winners = latest_per_key(matched.unionByName(batch)) if latest_wins else batch
-    moved = matched.select("partitiontime").unionByName(winners.select("partitiontime"))
-    touched = with_partition_day(moved).select(PARTITION_COLUMN).distinct()
-    days = [r[0] for r in touched.collect()]
+    copies = F.sum("_copies").alias("_copies")
+    moved = (
+        matched.withColumn("_copies", F.lit(-1))
+        .unionByName(winners.withColumn("_copies", F.lit(1)))
+        .groupBy(*ent.columns)
+        .agg(copies)
+        .where(F.col("_copies") != 0)
+    )
+    days = [r[0] for r in with_partition_day(moved).select(PARTITION_COLUMN).distinct().collect()]
     kept = store.current(name, ent.schema, days).join(keys, same_key, "left_anti")
-    rows = kept.unionByName(winners)
+    rows = kept.unionByName(winners.where(on_days(days)))
     store.commit_days(rows, days, name, as_of, kind, version)
     return changed
 
@@ -197,16 +230,22 @@ def run_backfill(
     name: str,
     from_day="2026-12-20",
     to_day="2026-12-24",
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Re-merge the landing days ``[from_day, to_day]`` into the stored table, rewriting only changed days."""
+    """Re-merge the landing days ``[from_day, to_day]`` into the stored table, rewriting only changed days.
+
+    Name a ``run_id`` to start a backfill again after a death: under the same
+    name it is merged once, however often and wherever it was stopped.
+    """
     ent = entity(name)
     start = dt.date.fromisoformat(str(from_day))
     end = dt.date.fromisoformat(str(to_day))
     until = dt.datetime(end.year, end.month, end.day, RUN_HOUR)
     landing = landing_scan(spark, landing_dir, ent)
     batch = latest_per_key(extract(day_range(landing, start, end).where(inserted_by(until)), ent))
-    version = f"backfill-{start:%Y%m%d}-{end:%Y%m%d}-{uuid.uuid4().hex[:8]}"  # every backfill is a run of its own
-    merge_into_store(store, ent, batch, until, "backfill", version)
+    version = f"backfill-{start:%Y%m%d}-{end:%Y%m%d}-{run_id or uuid.uuid4().hex[:8]}"
+    if store.committed(name, version) is None:
+        merge_into_store(store, ent, batch, until, "backfill", version)
     return store.current(name, ent.schema)
 
 
@@ -254,13 +293,11 @@ def replay_nightly(
     )
     columns = ent.columns
 
-    keyed = msgs.where(F.col("pk").isNotNull())
-    last_seen = keyed.where("_seen").groupBy("pk").agg(F.max("_hi").alias("_last"))
-    chosen = keyed.join(last_seen, on="pk", how="left").where(
-        (F.col("_last").isNotNull() & (F.col("_lo") <= F.col("_last")) & (F.col("_last") <= F.col("_hi")))
-        | (F.col("_last").isNull() & F.col("_in_first"))
-    )
-    keyed_rows = latest_per_key(chosen.select(*columns))
+    # The last night that saw any message of a key decides; keys that no night saw keep the first run's row.
+    night = F.when(F.col("_seen"), F.col("_hi")).alias("_night")
+    rest = [c for c in columns if c not in ("pk", "inserttime_tstamp")]
+    keyed = msgs.where(F.col("pk").isNotNull() & (F.col("_seen") | F.col("_in_first")))
+    keyed_rows = latest_per_key(keyed.select("pk", night, "inserttime_tstamp", *rest), order="_night").select(*columns)
 
     nulls = msgs.where(F.col("pk").isNull())
     per_night = nulls.where("_seen").select(
@@ -271,10 +308,29 @@ def replay_nightly(
     return keyed_rows.unionByName(null_rows)
 
 
-def nightly_load_sequence_work_log(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The work-log table the nightly 22:00 schedule holds after its last run."""
-    ent = entity("work_log")
-    return replay_nightly(landing_scan(spark, landing_dir, ent), ent)
+def catch_up(
+    spark: SparkSession,
+    landing_dir: str,
+    store: TableStore,
+    name: str,
+    first_run=FIRST_RUN,
+    last_run=LAST_RUN,
+) -> DataFrame:
+    """Bring a stored table to where the nightly schedule stands after ``last_run``.
+
+    A new table is built in one pass over the log, whatever the number of nights.
+    A table that the schedule has already written goes on from its last run.
+    """
+    ent = entity(name)
+    if store.last_run(name, SCHEDULED) is None:
+        table = replay_nightly(landing_scan(spark, landing_dir, ent), ent, first_run, last_run)
+        store.commit(table, name, as_timestamp(last_run), "incremental")
+    return run_nightly(spark, landing_dir, store, name, first_run, last_run)
+
+
+def nightly_load_sequence_work_log(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
+    """The work-log table the nightly 22:00 schedule holds after its last run, as stored."""
+    return catch_up(spark, landing_dir, TableStore(spark, dest or new_work_dir(spark, "nightly")), "work_log")
 
 
 def run_nightly(
@@ -332,12 +388,26 @@ def incremental_gap_work_log(spark: SparkSession, landing_dir: str, as_of=LAST_R
     )
 
 
+def backfilled_store(
+    spark: SparkSession, landing_dir: str, from_day, to_day, first_run=FIRST_RUN, dest: str | None = None
+) -> TableStore:
+    """A store whose work-log table was nightly kept until ``from_day`` and then backfilled to ``to_day``."""
+    store = TableStore(spark, dest or new_work_dir(spark, "backfill"))
+    start = dt.date.fromisoformat(str(from_day))
+    prior_run = dt.datetime(start.year, start.month, start.day, RUN_HOUR) - dt.timedelta(days=1)
+    if store.last_run("work_log") is None:
+        catch_up(spark, landing_dir, store, "work_log", first_run, prior_run)
+    run_backfill(spark, landing_dir, store, "work_log", from_day, to_day, run_id="outage")
+    return store
+
+
 def late_message_backfill(
     spark: SparkSession,
     landing_dir: str,
     from_day="2026-12-20",
     to_day="2026-12-24",
     first_run=FIRST_RUN,
+    dest: str | None = None,
 ) -> DataFrame:
     """Re-merge the landing days ``[from_day, to_day]`` after an outage, without a full rebuild.
 
@@ -345,15 +415,48 @@ def late_message_backfill(
     batch is every message landed on those days and inserted by ``to_day``'s
     run, reduced per key and merged as a nightly run would.
     """
-    ent = entity("work_log")
-    landing = landing_scan(spark, landing_dir, ent)
-    start = dt.date.fromisoformat(str(from_day))
-    end = dt.date.fromisoformat(str(to_day))
-    prior_run = dt.datetime(start.year, start.month, start.day, RUN_HOUR) - dt.timedelta(days=1)
-    until = dt.datetime(end.year, end.month, end.day, RUN_HOUR)
-    prior = replay_nightly(landing, ent, first_run=first_run, last_run=prior_run)
-    batch_msgs = day_range(landing, start, end).where(inserted_by(until))
-    return merge_upsert(prior, latest_per_key(extract(batch_msgs, ent)))
+    store = backfilled_store(spark, landing_dir, from_day, to_day, first_run, dest)
+    return store.current("work_log", entity("work_log").schema)
+
+
+def partition_rewrite_backfill(
+    spark: SparkSession,
+    landing_dir: str,
+    from_day="2026-12-20",
+    to_day="2026-12-24",
+    first_run=FIRST_RUN,
+    dest: str | None = None,
+) -> DataFrame:
+    """What a backfill does to each day partition: rows before, after, removed and added.
+
+    A stopped job is started again with the same ``dest``: the table stays whole
+    at every moment and ends the same, without a row lost or doubled.
+    """
+    store, schema = backfilled_store(spark, landing_dir, from_day, to_day, first_run, dest), entity("work_log").schema
+    after = store.last_run("work_log", ["backfill"])
+    before = store.last_run("work_log", before=after["sequence"])
+    return partition_changes(store.read_run(before, schema), store.read_run(after, schema))
+
+
+def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per partition day of two versions of a table, the rows that only one of them holds, copies counted."""
+    rows = (
+        before.withColumns({"_before": F.lit(1), "_after": F.lit(0)})
+        .unionByName(after.withColumns({"_before": F.lit(0), "_after": F.lit(1)}))
+        .groupBy(*before.columns)
+        .agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    )
+    none, more = F.lit(0).cast("long"), F.col("_after") - F.col("_before")
+    return (
+        rows.groupBy(F.to_date("partitiontime").alias("partition_day"))
+        .agg(
+            F.sum("_before").alias("rows_before"),
+            F.sum("_after").alias("rows_after"),
+            F.sum(F.greatest(-more, none)).alias("rows_removed"),
+            F.sum(F.greatest(more, none)).alias("rows_added"),
+        )
+        .withColumn("rewritten", (F.col("rows_removed") > 0) | (F.col("rows_added") > 0))
+    )
 
 
 # ----------------------------------------------------------- writing loads

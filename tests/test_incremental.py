@@ -164,3 +164,23 @@ def test_day_partitioned_landing_prunes_folders(spark, sf001):
     batch = loads.incremental_batch(loads.landing_scan(spark, folder, ent), ent, loads.THIS_RUN)
     plan = batch._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(partition_date" in plan and "partition_date#" in plan
+
+
+def test_stopped_backfill_started_again_ends_the_same(spark, odd, tmp_path, monkeypatch):
+    whole = loads.partition_rewrite_backfill(spark, odd).collect()
+    days = {r.partition_day for r in whole if r.rewritten}
+    assert days and len(days) < len(whole)
+
+    dest, log = str(tmp_path / "table"), TableStore._log
+
+    def die(self, table, last, folder, version, *rest):
+        if version.startswith("backfill"):
+            raise RuntimeError("died before the commit")
+        log(self, table, last, folder, version, *rest)
+
+    monkeypatch.setattr(TableStore, "_log", die)
+    with pytest.raises(RuntimeError):
+        loads.partition_rewrite_backfill(spark, odd, dest=dest)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert sorted(map(str, loads.partition_rewrite_backfill(spark, odd, dest=dest).collect())) == sorted(map(str, whole))

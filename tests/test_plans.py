@@ -6,10 +6,17 @@ import pytest
 
 from loomline.plans import analytics, checks, history, loads, monitoring, reports, schedule
 
-LOADS = [loads.load_users, loads.load_work_log, loads.load_work_log_row, loads.load_interruptions]
-JOBS = LOADS + [
-    loads.incremental_load_work_log,
-    loads.nightly_load_sequence_work_log,
+ENTITIES = ["users", "work_log", "work_log_row", "interruptions"]
+
+
+def nightly_work_log(spark, landing_dir):
+    ent = loads.entity("work_log")
+    return loads.replay_nightly(loads.landing_scan(spark, landing_dir, ent), ent)
+
+
+JOBS = [
+    loads.work_log_as_of,
+    nightly_work_log,
     reports.time_by_reason,
     reports.production_detail,
     reports.daily_timesheet,
@@ -34,9 +41,9 @@ def optimized_plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", LOADS, ids=[j.__name__ for j in LOADS])
-def test_load_pushes_the_window_to_the_scan_and_parses_once(spark, sf0001, job):
-    df = job(spark, sf0001)
+@pytest.mark.parametrize("name", ENTITIES)
+def test_load_pushes_the_window_to_the_scan_and_parses_once(spark, sf0001, name):
+    df = loads.load_entity(spark, sf0001, name)
     plan = physical_plan(df)
     assert re.search(r"PushedFilters: \[IsNotNull\(_partitiontime\), GreaterThan\(_partitiontime", plan)
     assert optimized_plan(df).count("from_json(") == 1
