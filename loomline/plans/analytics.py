@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from loomline.functions.columns import safe_ratio, week_start_sunday, whole_minutes, whole_seconds
 from loomline.operators.intervals import covered_seconds, merge_intervals
 from loomline.plans.loads import load_entity
-from loomline.plans.reports import COMPLETED, eligible_logs, production_detail
+from loomline.plans.reports import COMPLETED, eligible_logs, production_lines
+from loomline.session import new_work_dir
 from loomline.sources.landing import as_timestamp
 
 # Gap that still joins two intervals into one presence block.
@@ -28,7 +29,7 @@ def _eligible(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def worker_efficiency_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Standard minutes earned over actual minutes per badge and day."""
-    detail = production_detail(spark, landing_dir)
+    detail = production_lines(spark, landing_dir)
     return (
         detail.groupBy("addetto_code", "data_rilevazione_date")
         .agg(
@@ -49,7 +50,7 @@ def worker_efficiency_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def department_daily_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Daily department scorecard: workers, operations, pieces, standard and actual minutes."""
-    return production_detail(spark, landing_dir).groupBy("reparto_code", "data_rilevazione_date").agg(
+    return production_lines(spark, landing_dir).groupBy("reparto_code", "data_rilevazione_date").agg(
         F.count_distinct("addetto_code").alias("n_workers"),
         F.count(F.lit(1)).alias("n_logs"),
         F.sum("capi_prodotti_qty").alias("pieces"),
@@ -62,10 +63,18 @@ def anomalous_operations(
     spark: SparkSession, landing_dir: str, threshold: float = 5.0, min_group: int = 10
 ) -> DataFrame:
     """Production lines whose minutes per piece sit far from their operation's median (robust z-score)."""
-    detail = production_detail(spark, landing_dir).where(
+    detail = production_lines(spark, landing_dir).where(
         (F.col("capi_prodotti_qty") > 0) & F.col("durata_effettiva_qty").isNotNull()
     )
-    x = detail.withColumn("_x", F.col("durata_effettiva_qty") / F.col("capi_prodotti_qty"))
+    folder = new_work_dir(spark, "operation-times")  # read three times below, so built once
+    detail.select(
+        "addetto_code",
+        "data_rilevazione_date",
+        "operazione_code",
+        "orario_time",
+        (F.col("durata_effettiva_qty") / F.col("capi_prodotti_qty")).alias("_x"),
+    ).write.parquet(folder)
+    x = spark.read.parquet(folder)
     medians = x.groupBy("operazione_code").agg(
         F.median("_x").alias("_m"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") >= min_group)
@@ -214,7 +223,7 @@ def approx_top_products(
     """
     rows = load_entity(spark, landing_dir, "work_log_row").where(F.col("productcode_code").isNotNull())
     per_product = rows.groupBy("productcode_code").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = F.sum("approx_rows").over(Window.partitionBy())
+    total = per_product.agg(F.sum("approx_rows")).scalar()
     return (
         per_product.withColumn("_share", F.col("approx_rows") / total)
         .where(F.col("_share") >= min_share)

@@ -182,15 +182,13 @@ def worker_days(work_log: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def break_groups(interruptions: DataFrame, users: DataFrame) -> DataFrame:
-    """Ordinary breaks of badged workers grouped by (worker, day, start, end, type).
+def break_groups(interruptions: DataFrame) -> DataFrame:
+    """Ordinary breaks grouped by (worker, day, start, end, type).
 
     ``n`` copies of a ``d``-minute break give ``n*d - |d - n*d|``: ``d`` for a
     non-negative duration, ``(2n-1)*d`` for a negative one, NULL while open.
     """
-    workers = badged_workers(users)
-    breaks = interruptions.where(F.col("type_name").isin(*ORDINARY_BREAK_TYPES))
-    breaks = breaks.join(workers, breaks["userpk_code"] == workers["_worker_pk"], "inner")
+    breaks = interruptions.where(F.col("type_name").isin(*ORDINARY_BREAK_TYPES) & F.col("userpk_code").isNotNull())
     grouped = breaks.groupBy(
         "userpk_code",
         F.to_date("startdate_tstamp").alias("data_"),
@@ -203,9 +201,9 @@ def break_groups(interruptions: DataFrame, users: DataFrame) -> DataFrame:
     return grouped.select("userpk_code", "data_", (total - F.abs(d - total)).alias("_break_minutes"))
 
 
-def daily_break_totals(interruptions: DataFrame, users: DataFrame) -> DataFrame:
+def daily_break_totals(interruptions: DataFrame) -> DataFrame:
     """Per worker-day: number of break groups and the sum of their minutes (NULLs skipped)."""
-    return break_groups(interruptions, users).groupBy("userpk_code", "data_").agg(
+    return break_groups(interruptions).groupBy("userpk_code", "data_").agg(
         F.count(F.lit(1)).alias("_groups"),
         F.sum("_break_minutes").alias("_break_sum"),
     )
@@ -213,7 +211,7 @@ def daily_break_totals(interruptions: DataFrame, users: DataFrame) -> DataFrame:
 
 def _timesheet_base(work_log: DataFrame, interruptions: DataFrame, users: DataFrame) -> DataFrame:
     days = worker_days(work_log, users)
-    breaks = daily_break_totals(interruptions, users)
+    breaks = daily_break_totals(interruptions)
     return days.join(breaks, ["userpk_code", "data_"], "left").withColumns(
         {
             "minuti_pausa_qty": F.coalesce(F.col("_break_sum").cast("double"), F.lit(0.0)),
@@ -300,10 +298,15 @@ def time_by_reason(spark: SparkSession, landing_dir: str, label: str = DEFAULT_L
     return publish_view(time_by_reason_report(work_log, users, label), "time_by_reason")
 
 
+def production_lines(spark: SparkSession, landing_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+    """One line per completed operation, for analyses; publishes nothing."""
+    work_log, rows, users = _state(spark, landing_dir, "work_log", "work_log_row", "users")
+    return production_detail_report(work_log, rows, users, label)
+
+
 def production_detail(spark: SparkSession, landing_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
     """One line per completed operation, published as the ``production_detail`` view."""
-    work_log, rows, users = _state(spark, landing_dir, "work_log", "work_log_row", "users")
-    return publish_view(production_detail_report(work_log, rows, users, label), "production_detail")
+    return publish_view(production_lines(spark, landing_dir, label), "production_detail")
 
 
 def daily_timesheet(spark: SparkSession, landing_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
@@ -319,7 +322,7 @@ def daily_timesheet_one_row(spark: SparkSession, landing_dir: str, label: str =
 
 def surrogate_key_production_detail(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Production lines with a stable hashed key for downstream references."""
-    return surrogate_keyed(production_detail(spark, landing_dir))
+    return surrogate_keyed(production_lines(spark, landing_dir))
 
 
 # Public view names of the four reports.

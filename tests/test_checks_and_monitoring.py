@@ -1,5 +1,6 @@
 import pytest
 
+from loomline.entities import ENTITIES
 from loomline.plans import checks, checks_sql, history, history_sql, monitoring, monitoring_sql
 from tests.oracle import assert_same
 
@@ -33,3 +34,28 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_table_tests_report_every_fault(spark):
+    schemas = {name: ent.schema for name, ent in ENTITIES.items()}
+    tables = {name: spark.createDataFrame([], schema) for name, schema in schemas.items()}
+    logs = [{"pk": 1, "userpk_code": 5, "status_type": "completed"}, {"pk": 1, "status_type": "PAUSED"}, {"status_type": None}]
+    tables["work_log"] = spark.createDataFrame(logs, schemas["work_log"])
+    results = {(r.test, r.entity, r.column_name): r.n_failed for r in checks.table_tests(tables).collect()}
+    assert len(results) == 36
+    assert {key: n for key, n in results.items() if n} == {
+        ("unique", "work_log", "pk"): 1,
+        ("key_counts", "work_log", "pk"): 1,
+        ("not_null", "work_log", "pk"): 1,
+        ("not_null", "work_log", "userpk_code"): 2,
+        ("not_null", "work_log", "status_type"): 1,
+        ("not_null", "work_log", "startdate_tstamp"): 3,
+        ("relationships", "work_log", "userpk_code"): 1,
+        ("expected_values", "work_log", "status_type"): 1,
+    }
+
+
+def test_stored_tables_pass_their_key_tests(spark, odd):
+    results = checks.stored_table_tests(spark, odd).collect()
+    assert len(results) == 36
+    assert all(r.status == "pass" for r in results if r.test in ("unique", "key_counts"))
