@@ -88,12 +88,8 @@ def median_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def duration_model_report(spark: SparkSession, landing_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Train, save the model, and report the test mean absolute error next to the median baseline."""
-    examples = duration_examples(spark, landing_dir)
-    model = train_duration_model(examples)
-    path = model_dir or new_work_dir(spark, "duration-model")
-    model.write().overwrite().save(path)
+def duration_model_errors(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """The model's mean absolute error on the test logs next to that of the median baseline."""
     train = examples.where(F.col("startdate_tstamp") < F.lit(MODEL_SPLIT))
     test = examples.where(F.col("startdate_tstamp") >= F.lit(MODEL_SPLIT))
     scored = model.transform(_prepared(median_baseline(train, test)))
@@ -101,14 +97,28 @@ def duration_model_report(spark: SparkSession, landing_dir: str, model_dir: str
         F.avg(F.abs(F.col("prediction") - F.col(LABEL))).alias("model_mae"),
         F.avg(F.abs(F.col("baseline") - F.col(LABEL))).alias("baseline_mae"),
         F.count(F.lit(1)).alias("n_test"),
-    ).withColumn("model_path", F.lit(path))
+    )
+
+
+def duration_model_report(spark: SparkSession, landing_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train, save the model, and report its test error next to the baseline's."""
+    examples = duration_examples(spark, landing_dir)
+    model = train_duration_model(examples)
+    path = model_dir or new_work_dir(spark, "duration-model")
+    model.write().overwrite().save(path)
+    return duration_model_errors(model, examples).withColumn("model_path", F.lit(path))
 
 
 def operation_duration_model(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Predicted actual minutes of every log started on or after the split, from a model trained before it."""
+    """Predicted actual minutes of every log started on or after the split, from a model trained before it.
+
+    The model and its test error beside the baseline's are stored together below the work folder.
+    """
     examples = duration_examples(spark, landing_dir)
     model = train_duration_model(examples)
-    model.write().overwrite().save(new_work_dir(spark, "duration-model"))
+    folder = new_work_dir(spark, "duration-model")
+    model.write().save(f"{folder}/model")
+    duration_model_errors(model, examples).write.json(f"{folder}/errors")
     test = examples.where(F.col("startdate_tstamp") >= F.lit(MODEL_SPLIT))
     return model.transform(_prepared(test)).select(
         "pk", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_minutes")

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from loomline.entities import ENTITIES, Entity, entity
 from loomline.functions.payload import parse_payload, scalar_text, strict_cast
+from loomline.session import new_work_dir
 from loomline.sources.landing import landing_scan
 
 LATE_AFTER_HOURS = 24
@@ -70,18 +71,22 @@ def quarantined(landing: DataFrame, name: str) -> DataFrame:
     )
 
 
-def landing_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+def quarantined_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every landing message (redeliveries included) that cannot yield a keyed record, with the reason."""
     return _union([quarantined(landing_scan(spark, landing_dir, ent), name) for name, ent in ENTITIES.items()])
 
 
-def write_quarantine(spark: SparkSession, landing_dir: str, dest: str) -> None:
-    """Append the quarantined messages to their own table, partitioned by entity.
+def landing_quarantine(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
+    """Write the quarantined messages to a table of their own, partitioned by entity, and return it.
 
-    The loads keep reading every message: a quarantined message yields a NULL
-    key or is outside every window, so it never blocks good messages.
+    Each run writes the whole quarantine to a new folder ``dest``.  The loads keep
+    reading every message: a quarantined one yields a NULL key or is outside
+    every window, so it never blocks good messages.
     """
-    landing_quarantine(spark, landing_dir).write.mode("append").partitionBy("entity").parquet(dest)
+    messages = quarantined_messages(spark, landing_dir)
+    folder = dest or new_work_dir(spark, "quarantine")
+    messages.write.partitionBy("entity").parquet(folder)
+    return spark.read.schema(messages.schema).parquet(folder).select(*messages.columns)
 
 
 def _last_value_per_key(payload: Column) -> Column:

@@ -23,7 +23,7 @@ JOBS = [
     reports.daily_timesheet_one_row,
     checks.check_overlapping_operations,
     checks.check_relationships,
-    monitoring.landing_quarantine,
+    monitoring.quarantined_messages,
     history.change_audit_work_log,
     analytics.pieces_by_product_day,
     analytics.workstation_utilization,
