@@ -272,9 +272,13 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fol
         pack, "id long, family long, size long, shingles binary"
     ).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    cuts = sets.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    # A family may be a large part of all sets, so its sets learn the number of blocks in shares.
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sets.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)))
+    sizes = dealt.groupBy("family", "share").agg(F.sum("size").alias("size"))
+    cuts = sizes.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     blocks = (
-        sets.join(cuts, "family")
+        dealt.join(sizes.drop("size").join(cuts, "family"), ["family", "share"])
         .groupBy("family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
     )
