@@ -98,7 +98,8 @@ class WordEncoder:
 
     Words that were seen before are looked up.  New words of Latin text are cut as the
     tokenizer cuts them and go to its vocabulary model directly; texts with any other
-    character, or with what may be a special token, go through the whole tokenizer.
+    character, with a capital whose small letter is not Latin text here, or with what may
+    be a special token, go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -107,7 +108,8 @@ class WordEncoder:
         letters = "".join(c for c in latin if unicodedata.category(c)[0] == "L")
         digits = "".join(c for c in latin if unicodedata.category(c)[0] == "N")
         self.pieces = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^\\s{letters}{digits}]+")
-        self.other = re.compile("[^\t-\r -~¡-¬®-įı-ɏ]|<\\|")
+        plain = re.escape("".join(c for c in latin if c.lower() in latin))
+        self.other = re.compile(f"[^\t-\r {plain}]|<\\|")
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.written = str.maketrans({c: byte_level.pre_tokenize_str(c)[0][0] for c in latin})
         self.known = _Known(self._encode_word)
