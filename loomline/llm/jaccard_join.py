@@ -13,13 +13,15 @@ Over a cluster this runs in two parts:
   with any others has no similar one and is done.  List lengths come from a sketch of fixed
   size over all documents.  Documents with equal sets post once.
 * sets that meet form families around the set they meet most often.  Families are cut into
-  blocks of bounded size, blocks of families that share enough lists are searched against
-  each other, and every search returns just enough links to connect what is similar.
+  blocks of bounded size, and blocks of families that share enough lists are searched against
+  each other, every pair of sets once.  A search returns how many similar documents each set
+  found, and just enough links to connect what is similar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +77,11 @@ def shingle_sets(texts: Texts) -> list[np.ndarray]:
     return sets
 
 
+def set_print(shingles: np.ndarray) -> int:
+    """A 64-bit hash of a whole set."""
+    return mix((shingles * _STEP).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]
+
+
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
@@ -161,9 +168,33 @@ class InvertedIndex:
         return found[100 * overlap >= SIMILAR_PERCENT * union]
 
 
-def connecting_links(ids: list[int], sets: list[np.ndarray], other_ids: list[int], others: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links between similar sets, just enough to connect all that are linked."""
-    index, parent = InvertedIndex(others), {i: i for i in [*ids, *other_ids]}
+@dataclass
+class Block:
+    """Some sets of a family, each with the id it goes by, its hash and the number of documents that have it."""
+
+    ids: list[int]
+    prints: list[int]
+    copies: np.ndarray
+    sets: list[np.ndarray]
+
+    @classmethod
+    def of(cls, rows: pa.StructScalar) -> Block:
+        ids, prints, copies, shingles = (rows.values.field(k) for k in ("id", "set_id", "copies", "shingles"))
+        block = cls(ids.to_pylist(), prints.to_pylist(), np.array(copies), [np.frombuffer(s.as_py(), np.uint64) for s in shingles])
+        seen: set[tuple[int, int]] = set()
+        for i, key in enumerate(zip(block.ids, block.prints)):
+            if key in seen:  # a repeated row, whose copies are counted already
+                block.copies[i] = 0
+            seen.add(key)
+        return block
+
+
+def search_blocks(ours: Block, theirs: Block, same: bool) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """Links between similar sets, just enough to connect all that are linked, and the similar documents of every set.
+
+    If both are the ``same`` block, the second counts stay 0 and no set counts itself.
+    """
+    index, parent = InvertedIndex(theirs.sets), {i: i for i in [*ours.ids, *theirs.ids]}
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -172,19 +203,26 @@ def connecting_links(ids: list[int], sets: list[np.ndarray], other_ids: list[int
         return i
 
     links = []
-    for i, shingles in zip(ids, sets, strict=True):
-        for j in index.search(shingles):
-            a, b = root(i), root(other_ids[j])
+    similar, their_similar = np.zeros(len(ours.ids), np.int64), np.zeros(len(theirs.ids), np.int64)
+    for n, (i, shingles) in enumerate(zip(ours.ids, ours.sets, strict=True)):
+        found = index.search(shingles)
+        similar[n] = theirs.copies[found].sum()
+        if same:
+            similar[n] -= ours.copies[n]
+        else:
+            their_similar[found] += ours.copies[n]
+        for j in found:
+            a, b = root(i), root(theirs.ids[j])
             if a != b:
                 parent[max(a, b)] = min(a, b)
-                links.append((i, other_ids[j]))
-    return links
+                links.append((i, theirs.ids[j]))
+    return links, similar, their_similar
 
 
 def link_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
-    ``component_id`` is the least ``doc_id`` reachable over pairs of similar documents.  A
+    ``n_links`` is the number of other rows whose text is similar.  ``component_id`` is the least ``doc_id`` reachable over pairs of similar documents.  A
     document without words, or with a null text, is linked with nothing.  Rows that share a
     ``doc_id`` count as linked; rows without one are left out.  Other columns are ignored.
     """
@@ -197,7 +235,7 @@ def link_sets(docs: DataFrame) -> DataFrame:
             for texts in texts_of(batch["text"]):
                 sets = shingle_sets(texts)
                 lists = [short_lists(s, levels).view(np.int64) for s in sets]
-                prints = [mix((s * _STEP).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0] for s in sets]
+                prints = [set_print(s) for s in sets]
                 ends = np.cumsum([0, *map(len, lists)])
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -215,44 +253,58 @@ def link_sets(docs: DataFrame) -> DataFrame:
     members = posted.where("n_shingles > 0").select(
         "doc_id", "n_shingles", "set_id", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share")
     )
-    in_share = members.groupBy("set_id", "n_shingles", "share").agg(F.min("doc_id").alias("least"))
-    first = in_share.groupBy("set_id", "n_shingles").agg(F.min("least").alias("id"))
+    in_share = members.groupBy("set_id", "n_shingles", "share").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    first = in_share.groupBy("set_id", "n_shingles").agg(F.min("least").alias("id"), F.sum("rows").alias("copies"))
 
     least_similar = F.floor((SIMILAR_PERCENT * F.col("n_shingles") + 99) / 100)
     on_list = Window.partitionBy("list")
     met = (
         posted.where("n_shingles > 0")
         .join(first.select(F.col("id").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi")
-        .select(F.explode("lists").alias("list"), F.col("doc_id").alias("id"), (1 + F.floor(least_similar / MEETING_SHARE)).alias("meetings"))
+        .select(F.explode("lists").alias("list"), F.col("doc_id").alias("id"), "set_id", (1 + F.floor(least_similar / MEETING_SHARE)).alias("meetings"))
     )
     for number in range(3):
-        met.withColumns({"leader": F.min("id").over(on_list), "last": F.max("id").over(on_list)}).where(
-            F.col("leader") < F.col("last")
-        ).drop("last").write.parquet(f"{folder}/shared-{number}")
+        met.withColumns(
+            {"leader": F.min("id").over(on_list), "least": F.min("set_id").over(on_list), "last": F.max("set_id").over(on_list)}
+        ).where(F.col("least") < F.col("last")).drop("least", "last").write.parquet(f"{folder}/shared-{number}")
         shared = spark.read.parquet(f"{folder}/shared-{number}")
         often = shared.groupBy("id", "meetings").count().where(F.col("count") >= F.col("meetings"))
         met = shared.drop("leader").join(often.select("id"), "id", "left_semi")
-    shared.groupBy("id", "leader", "meetings").count().groupBy("id", "meetings").agg(
-        F.max(F.struct("count", (-F.col("leader")).alias("nearest"))).alias("most"), F.sum("count").alias("lists")
+    shared.groupBy("id", "leader", "meetings").count().groupBy("id").agg(
+        F.max(F.struct("count", (-F.col("leader")).alias("nearest"))).alias("most"),
+        F.sum("count").alias("lists"),
+        F.min("meetings").alias("meetings"),
     ).where(F.col("lists") >= F.col("meetings")).select("id", "meetings", (-F.col("most.nearest")).alias("family")).write.parquet(
         f"{folder}/families"
     )
     families = spark.read.parquet(f"{folder}/families")
 
-    links = search_families(docs, shared, families, folder)
-    groups = members.join(in_share.join(first, ["set_id", "n_shingles"]).drop("least"), ["set_id", "n_shingles", "share"])
+    found = search_families(docs, shared, families, first, folder)
+    similar = found.where("similar > 0").groupBy(F.col("a").alias("id"), "set_id").agg(F.sum("similar").alias("similar"))
+    counted = first.join(similar, ["id", "set_id"], "left").select(
+        "set_id", "n_shingles", "id", (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("n_links")
+    )
+    groups = members.join(in_share.join(counted, ["set_id", "n_shingles"]).drop("least", "rows"), ["set_id", "n_shingles", "share"])
     linked = components(
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("group"))
+        found.where("b is not null").select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("group"))
     ).select(F.col("node").alias("id"), "component")
     return (
         groups.join(linked, "id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
-        .unionByName(posted.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"), "n_links")
+        .unionByName(
+            posted.where("n_shingles = 0").select(
+                "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links")
+            )
+        )
     )
 
 
-def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, folder: str) -> DataFrame:
-    """Links ``a``, ``b`` between similar sets of families that share a list."""
+def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, first: DataFrame, folder: str) -> DataFrame:
+    """What searches between families that share a list find.
+
+    Rows with ``b`` are links ``a``, ``b`` between similar sets.  Rows without it have the
+    number of ``similar`` documents that one search found for the set ``a``, ``set_id``.
+    """
     spark = docs.sparkSession
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,16 +313,25 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fol
                 sets = shingle_sets(texts)
                 part = batch.slice(texts.first, len(sets))
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"], part["family"], pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["id", "family", "size", "shingles"],
+                    [
+                        part["id"],
+                        part["family"],
+                        pa.array([set_print(s) for s in sets], pa.int64()),
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                    ],
+                    ["id", "family", "set_id", "size", "shingles"],
                 )
 
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
     slots = families.select(slot).distinct()
     likely = docs.withColumnRenamed("doc_id", "id").withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    likely.join(families, "id").select("id", "family", "text").mapInArrow(
-        pack, "id long, family long, size long, shingles binary"
-    ).write.parquet(f"{folder}/sets")
+    packed = likely.join(families, "id").select("id", "family", "text").mapInArrow(
+        pack, "id long, family long, set_id long, size long, shingles binary"
+    )
+    # Only the row that stands for all copies of a set counts for them.
+    copies = first.select("id", "set_id", F.col("n_shingles").alias("size"), "copies")
+    packed.join(copies, ["id", "set_id", "size"], "left").fillna(0, "copies").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     # A family may be a large part of all sets, so its sets learn the number of blocks in shares.
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -280,7 +341,7 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fol
     blocks = (
         dealt.join(sizes.drop("size").join(cuts, "family"), ["family", "share"])
         .groupBy("family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
+        .agg(F.collect_list(F.struct("id", "set_id", "copies", "shingles")).alias("sets"))
     )
     on_lists = shared.select("list", "id").join(families, "id").groupBy("list", "family").agg(F.min("meetings").alias("fewest"))
     others = on_lists.select("list", F.col("family").alias("other"), F.col("fewest").alias("other_fewest"))
@@ -303,26 +364,28 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fol
         .where((F.col("family") < F.col("other")) | (F.col("block") <= F.col("other_block")))
         .join(left, ["family", "block"])
         .join(right, ["other", "other_block"])
-        .select("ours", "theirs")
+        .select("ours", "theirs", ((F.col("family") == F.col("other")) & (F.col("block") == F.col("other_block"))).alias("same"))
     )
 
-    def unpack(rows: pa.StructScalar) -> tuple[list[int], list[np.ndarray]]:
-        return rows.values.field("id").to_pylist(), [np.frombuffer(s.as_py(), np.uint64) for s in rows.values.field("shingles")]
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ours, theirs in zip(batch["ours"], batch["theirs"]):
-                found = connecting_links(*unpack(ours), *unpack(theirs))
-                if found:
-                    a, b = zip(*found)
-                    yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            for *blocks, same in zip(batch["ours"], batch["theirs"], batch["same"].to_pylist()):
+                ours, theirs = map(Block.of, blocks)
+                links, *counts = search_blocks(ours, theirs, same)
+                rows = [(a, b, None, None) for a, b in links]
+                for block, similar in zip((ours, theirs), counts):
+                    rows += [
+                        (block.ids[i], None, block.prints[i], int(similar[i])) for i in np.flatnonzero((similar > 0) & (block.copies > 0))
+                    ]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["a", "b", "set_id", "similar"])
 
-    pairs.mapInArrow(search, "a long, b long").write.parquet(f"{folder}/links")
-    return spark.read.parquet(f"{folder}/links")
+    pairs.mapInArrow(search, "a long, b long, set_id long, similar long").write.parquet(f"{folder}/found")
+    return spark.read.parquet(f"{folder}/found")
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The component of near duplicates that each document belongs to."""
+    """The component of near duplicates that each document belongs to, and how many documents it is similar to."""
     return link_sets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
