@@ -17,12 +17,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from loomline.session import new_work_dir
+
 MARK = "▁"
 KNOWN_WORDS = 400_000
 UNIGRAM, PAIRS = 1, 2
@@ -87,12 +91,12 @@ class Codec:
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
         self.prefix = " " if proto.normalizer_spec.add_dummy_prefix else ""
         self.whole = bool(proto.normalizer_spec.precompiled_charsmap) or proto.normalizer_spec.remove_extra_whitespaces
-        self.bytes = [
+        self.bytes = pa.array(
             bytes([int(p.piece[3:-1], 16)])
             if p.type == BYTE
             else b"" if p.type == CONTROL else p.piece.replace(MARK, " ").encode()
             for p in proto.pieces
-        ]
+        )
         self.known: dict[str, bytes] = {}
         self.differing: set[str] = set()
 
@@ -129,10 +133,11 @@ class Codec:
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         return ids, [not self.differing or self.differing.isdisjoint(words) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of some ids; bytes that form no character become the replacement character."""
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(self.prefix)
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids; bytes that form no character become the replacement character."""
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
+        pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.bytes.take(ids.flatten()))
+        return [t.decode("utf-8", "replace").removeprefix(self.prefix) for t in pc.binary_join(pieces, b"").to_pylist()]
 
 
 @lru_cache(maxsize=1)
@@ -146,10 +151,10 @@ def _runs(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, rows)
 
 
-def encode_documents(docs: DataFrame, model: str, threads: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str, threads: int = 2, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``ids``, ``n_tokens`` and ``same_as_original`` of every row of ``docs``.
 
-    Null and empty texts have no ids.  Other columns are ignored, repeated rows all stay.
+    Null and empty texts have no ids.  Of the other columns those in ``keep`` follow, repeated rows all stay.
     ``threads`` bounds the encoding threads of a worker process.
     """
 
@@ -163,26 +168,33 @@ def encode_documents(docs: DataFrame, model: str, threads: int = 2) -> DataFrame
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
                 flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), pa.array(np.diff(ends)), pa.array(same)],
-                    ["doc_id", "ids", "n_tokens", "same_as_original"],
+                    [
+                        part["doc_id"],
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat),
+                        pa.array(np.diff(ends)),
+                        pa.array(same),
+                        *(part[name] for name in keep),
+                    ],
+                    ["doc_id", "ids", "n_tokens", "same_as_original", *keep],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        encode, "doc_id long, ids array<int>, n_tokens long, same_as_original boolean"
+    schema = StructType.fromDDL("doc_id long, ids array<int>, n_tokens long, same_as_original boolean")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *keep).mapInArrow(
+        encode, StructType([*schema, *(docs.schema[name] for name in keep)])
     )
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
-    """``doc_id`` and ``text`` from ``doc_id`` and ``ids``; null ids give an empty text."""
+    """The rows of ``encoded`` with the ``text`` of their ``ids``; null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(model)
         for batch in batches:
             for part in _runs(batch):
-                texts = [own.decode(ids or []) for ids in part["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+                texts = pa.array(own.decode(part["ids"]), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))
 
 
 def model_path(tokenizer_dir: str | None = None) -> str:
@@ -190,5 +202,18 @@ def model_path(tokenizer_dir: str | None = None) -> str:
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), model_path())
+    """Piece ids of every document, and what the stored ids decode to.
+
+    ``text_sha256`` is the digest of the decoded text, ``same_text`` tells whether that is
+    the document's own text; a null text counts as empty.
+    """
+    stored, model = f"{new_work_dir(spark, 'piece-ids')}/ids", model_path()
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    source = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    encode_documents(docs.withColumn("source_sha256", source), model, keep=("source_sha256",)).write.parquet(stored)
+    return (
+        decode_documents(spark.read.parquet(stored), model)
+        .withColumn("text_sha256", F.sha2("text", 256))
+        .withColumn("same_text", F.col("text_sha256") == F.col("source_sha256"))
+        .drop("text", "source_sha256")
+    )
