@@ -34,6 +34,8 @@ LAYOUTS = 5
 SKIPPED = frozenset(
     "head script style noscript template svg math iframe object canvas audio video select option textarea button".split()
 )
+#: What can stand in a page's head; anything else ends a head that is still open.
+IN_HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter q "
     "ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
@@ -114,7 +116,15 @@ class BlockReader(HTMLParser):
             self.skipped -= tag in SKIPPED
         del self.open[depth:]
 
+    def end_head(self) -> None:
+        """Close an open head; pages may leave out its end tag."""
+        depth = next((i for i, (tag, _) in enumerate(self.open) if tag == "head"), None)
+        if depth is not None:
+            self.close_to(depth)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.skipped and (tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD)):
+            self.end_head()
         closes = CLOSES.get(tag, frozenset())
         for depth in range(len(self.open) - 1, -1, -1):
             name = self.open[depth][0]
@@ -142,6 +152,8 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.skipped and self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.skipped:
             self.text.append(data)
             if self.links:
