@@ -48,8 +48,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: What follows a private key's first line: everything up to its last line or, where that is missing, the
+#: header lines, long runs and whole lines of base64 that come next.  Line ends may be written as escapes.
+_LINE_END = r"(?:[\r\n]|\\+[rn])"
+_MARGIN = r"""(?:[\s>|"'+,]|\\+[rnt])"""
+_KEY_BODY = (
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_LINE_END}++[ \t>]*+(?:Proc-Type|DEK-Info): [^\r\n\\]*+)*+"
+    rf"(?:{_MARGIN}*+[A-Za-z0-9+/]{{24,}}+=*+|{_LINE_END}{_MARGIN}*+[A-Za-z0-9+/]++=*+(?=[ \t\"',]*+(?:{_LINE_END}|\Z)))*+)"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----{_KEY_BODY}"),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
