@@ -209,7 +209,9 @@ def resample(docs: DataFrame, target: DataFrame, percent: int, seed: int = SEED,
     ``text`` alone.
     """
     gains = bucket_gains(bucket_counts(docs), bucket_counts(target))
-    scored = importance(docs, gains).withColumns(
+    path = new_work_dir(docs.sparkSession, "importance")
+    importance(docs, gains).write.parquet(path)  # sorting looks at its rows twice
+    scored = docs.sparkSession.read.parquet(path).withColumns(
         {"score": F.col("weight") + seeded_noise(F.col("doc_id"), seed), "_fit": F.col("n_words") >= min_words}
     )
     ranked = numbered(scored, F.desc("_fit"), F.desc("score"), F.asc("doc_id"), F.asc("n_features"))
