@@ -36,7 +36,7 @@ GRAM = 24
 
 #: Bytes of text in a block, bytes of text whose anchors share a task, bytes sorted at once.
 BLOCK_BYTES = 4 << 20
-ANCHOR_BYTES = 32 << 20
+ANCHOR_BYTES = 16 << 20
 SORT_BYTES = 4 << 20
 _SLICE = 1 << 20
 _NO_ID = (1 << 63) - 1
@@ -319,8 +319,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         )
         blocks = np.repeat(rows["block"].to_numpy(), [len(v) for v in rows["keys"]])
         texts = Texts(np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8), np.r_[0, np.cumsum(lengths)], orders)
-        at = np.flatnonzero(repeated_windows(texts, windows_of(texts)))
-        piece, first, stop = _covered(texts, at, at + LENGTH)
+        # A piece that an earlier document has in whole is done; where pieces differ, their suffixes are sorted.
+        same = pa.Array.from_buffers(
+            pa.large_binary(), len(orders), [None, pa.py_buffer(texts.bounds), pa.py_buffer(texts.data)]
+        ).dictionary_encode().indices.to_numpy()
+        earliest = np.full(len(orders), _NO_ID)
+        np.minimum.at(earliest, same, orders)
+        whole = orders > earliest[same]
+        windows = windows_of(texts)
+        at = np.flatnonzero(repeated_windows(texts, windows.take(~whole[windows.owner])))
+        piece, first, stop = _covered(texts, np.r_[at, texts.bounds[:-1][whole]], np.r_[at + LENGTH, texts.bounds[1:][whole]])
         shift = starts[piece] - texts.bounds[piece]
         return pa.table({"block": blocks[piece], "key": keys[piece], "start": first + shift, "stop": stop + shift})
 
