@@ -26,6 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ GRAM = 24
 #: Bytes of text in a block, bytes of text whose anchors share a task, bytes sorted at once.
 BLOCK_BYTES = 4 << 20
 ANCHOR_BYTES = 16 << 20
-SORT_BYTES = 4 << 20
+SORT_BYTES = 2 << 20
 _SLICE = 1 << 20
 _NO_ID = (1 << 63) - 1
 
@@ -217,7 +218,7 @@ def _mark_repeated(texts: Texts, windows: Windows, found: np.ndarray) -> None:
     steps = np.zeros(len(texts.data) + 1, np.int32)
     np.add.at(steps, windows.first, 1)
     np.add.at(steps, windows.stop + LENGTH - 1, -1)
-    source = np.flatnonzero(np.cumsum(steps) > 0)
+    source = np.flatnonzero(np.cumsum(steps, dtype=np.int32) > 0)
     text = texts.data[source]
     order = suffix_order(text)
     order = order[starts[source[order]]]
@@ -250,7 +251,7 @@ def _covered(texts: Texts, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndar
     steps = np.zeros(shifted[-1] + 1, np.int32)
     np.add.at(steps, first + owner, 1)
     np.add.at(steps, stop + owner, -1)
-    inside = np.r_[False, np.cumsum(steps) > 0]
+    inside = np.r_[False, np.cumsum(steps, dtype=np.int32) > 0]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     owner = np.searchsorted(shifted, edges[::2], side="right") - 1
     return owner, edges[::2] - owner, edges[1::2] - owner
@@ -272,25 +273,32 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         "doc_id", "text", F.coalesce("doc_id", F.lit(_NO_ID)).alias("order"), key.alias("key"), F.pmod(key, F.lit(n_blocks)).alias("block")
     ).repartition("block")
 
+    def short(anchors: np.ndarray) -> np.ndarray:
+        """The anchors' tasks, then 32 of the bits that tell the anchors of one task apart, in one number."""
+        task, rest = anchors % np.uint64(n_tasks), anchors // np.uint64(n_tasks)
+        return task << np.uint64(32) | rest & np.uint64(0xFFFFFFFF)
+
     def post(group: tuple, rows: pa.Table) -> pa.Table:
-        anchors = np.unique(windows_of(_block(rows)).anchor)
-        parts = [(task, anchors[part].tobytes()) for task, part in _split_by_task(anchors % np.uint64(n_tasks))]
+        anchors = np.unique(short(windows_of(_block(rows)).anchor))
+        parts = [(task, anchors[part].astype(np.uint32).tobytes()) for task, part in _split_by_task(anchors >> np.uint64(32))]
         columns = [[task for task, _ in parts], [group[0].as_py()] * len(parts), [held for _, held in parts]]
         return pa.table([pa.array(c, t) for c, t in zip(columns, posted_types)], ["task", "block", "anchors"])
 
     def compare(rows: pa.Table) -> pa.Table:
-        posted = [np.frombuffer(a, np.uint64) for a in rows["anchors"].to_pylist()]
+        posted = [np.frombuffer(a, np.uint32) for a in rows["anchors"].to_pylist()]
         anchors, counts = np.unique(np.concatenate(posted), return_counts=True)
         shared = anchors[counts > 1]
         held = [p[np.isin(p, shared, assume_unique=True)].tobytes() for p in posted]
-        return pa.table({"block": rows["block"], "anchors": pa.array(held, pa.binary())})
+        return pa.table({"block": rows["block"], "task": rows["task"], "anchors": pa.array(held, pa.binary())})
 
     def send(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        shared = np.sort(np.frombuffer(b"".join(answers["anchors"].to_pylist()), np.uint64))
+        held = [np.frombuffer(a, np.uint32) for a in answers["anchors"].to_pylist()]
+        tasks = np.repeat(answers["task"].to_numpy(), [len(h) for h in held]).astype(np.uint64)
+        shared = tasks << np.uint64(32) | np.concatenate([np.zeros(0, np.uint32), *held])
         texts, out = _block(rows), []
         windows = windows_of(texts)
         new = ~repeated_windows(texts, windows)
-        windows = windows.take(np.isin(windows.anchor, shared))
+        windows = windows.take(np.isin(short(windows.anchor), shared))
         # Of each run of windows, the stretches that no earlier document of the block has.
         at = _positions(windows.first, windows.stop)
         run = np.repeat(np.arange(len(windows.first)), windows.stop - windows.first)
@@ -308,7 +316,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     "orders": texts.doc_ids[owner[part]],
                     "starts": first[part] - texts.bounds[owner[part]],
                     "lengths": lengths,
-                    "text": texts.data[_positions(first[part], stop[part])].tobytes(),
+                    "text": zstandard.compress(texts.data[_positions(first[part], stop[part])].tobytes(), 1),
                 }
             )
         return pa.Table.from_pylist(out, sent)
@@ -318,19 +326,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             np.concatenate([v.values.to_numpy() for v in rows[name]]) for name in ("keys", "orders", "starts", "lengths")
         )
         blocks = np.repeat(rows["block"].to_numpy(), [len(v) for v in rows["keys"]])
-        texts = Texts(np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8), np.r_[0, np.cumsum(lengths)], orders)
+        data = np.frombuffer(b"".join(map(zstandard.decompress, rows["text"].to_pylist())), np.uint8)
+        bounds = np.r_[0, np.cumsum(lengths)]
         # A piece that an earlier document has in whole is done; where pieces differ, their suffixes are sorted.
         same = pa.Array.from_buffers(
-            pa.large_binary(), len(orders), [None, pa.py_buffer(texts.bounds), pa.py_buffer(texts.data)]
+            pa.large_binary(), len(orders), [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         ).dictionary_encode().indices.to_numpy()
         earliest = np.full(len(orders), _NO_ID)
         np.minimum.at(earliest, same, orders)
         whole = orders > earliest[same]
-        windows = windows_of(texts)
-        at = np.flatnonzero(repeated_windows(texts, windows.take(~whole[windows.owner])))
-        piece, first, stop = _covered(texts, np.r_[at, texts.bounds[:-1][whole]], np.r_[at + LENGTH, texts.bounds[1:][whole]])
-        shift = starts[piece] - texts.bounds[piece]
-        return pa.table({"block": blocks[piece], "key": keys[piece], "start": first + shift, "stop": stop + shift})
+        open_ = np.flatnonzero(~whole)
+        texts = Texts(
+            data[_positions(bounds[open_], bounds[open_ + 1])], np.r_[0, np.cumsum(lengths[open_])], orders[open_]
+        )
+        at = np.flatnonzero(repeated_windows(texts, windows_of(texts)))
+        owner, first, stop = _covered(texts, at, at + LENGTH)
+        piece, shift = np.r_[open_[owner], np.flatnonzero(whole)], texts.bounds[owner]
+        first, stop = np.r_[first - shift, np.zeros(whole.sum(), np.int64)], np.r_[stop - shift, lengths[whole]]
+        return pa.table(
+            {"block": blocks[piece], "key": keys[piece], "start": first + starts[piece], "stop": stop + starts[piece]}
+        )
 
     def finish(rows: pa.Table, elsewhere: pa.Table) -> pa.Table:
         texts = _block(rows)
@@ -366,7 +381,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         [("task", pa.int64()), ("block", pa.int64()), *((n, pa.list_(pa.int64())) for n in ("keys", "orders", "starts", "lengths")), ("text", pa.binary())]
     )
     posted = blocks.groupBy("block").applyInArrow(post, "task long, block long, anchors binary")
-    shared = posted.groupBy("task").applyInArrow(compare, "block long, anchors binary")
+    shared = posted.groupBy("task").applyInArrow(compare, "block long, task long, anchors binary")
     pieces = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         send, "task long, block long, keys array<long>, orders array<long>, starts array<long>, lengths array<long>, text binary"
     )
