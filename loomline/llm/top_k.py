@@ -8,8 +8,9 @@ scores.  Vectors and queries meet in blocks:
    its true k-th score cannot miss;
 2. the cutoffs go back to all blocks.  A vector that reaches the cutoff must exceed an
    equal share of it in some slice, so only such vectors whose known local scores can still
-   add up to the cutoff are collected;
-3. the remaining pairs are scored exactly, in whole numbers, and ranked.
+   add up to the cutoff are looked at;
+3. their scores are resolved exactly, in whole numbers, where both vectors already are.  A block
+   sends out its k + 1 best per query, which are then ranked.
 
 Equal vectors are searched once: only their k + 1 smallest ids can appear in a result.
 """
@@ -73,6 +74,20 @@ def sufficient(local: np.ndarray, cutoff: np.ndarray) -> np.ndarray:
     return reached.any(axis=0) & (bound >= cutoff[:, None] - 1e-6 * np.abs(cutoff[:, None]))
 
 
+def exact_best(queries: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray, found: np.ndarray, n: int):
+    """Of the pairs marked in ``found``, the ``n`` best per query: query and vector numbers, and scores."""
+    q, v = np.nonzero(found)
+    d = min(queries.shape[1], vectors.shape[1])
+    scores = np.empty(len(q), np.int64)
+    for at in range(0, len(q), BLOCK_VECTORS):
+        part = slice(at, at + BLOCK_VECTORS)
+        scores[part] = (queries[q[part], :d].astype(np.int64) * vectors[v[part], :d].astype(np.int64)).sum(axis=1)
+    order = np.lexsort((vec_ids[v], -scores, q))
+    q, v, scores = q[order], v[order], scores[order]
+    best = np.arange(len(q)) - np.searchsorted(q, q) < n
+    return q[best], v[best], scores[best]
+
+
 def _meet(vectors: DataFrame, queries: DataFrame, n_vectors: int, n_queries: int) -> DataFrame:
     """One row per pair of a block of vectors and a block of queries."""
     n_blocks = max(1, math.ceil(n_vectors / BLOCK_VECTORS))
@@ -84,7 +99,7 @@ def _meet(vectors: DataFrame, queries: DataFrame, n_vectors: int, n_queries: int
         .agg(F.collect_list(F.struct("id", "components", "cutoff")).alias("queries"))
         .select("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"))
     )
-    return asked.join(held, "block").select("vectors", "queries")
+    return asked.join(held, "block").select("vectors", "queries", "block")
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -108,16 +123,26 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     held, asked = spark.read.parquet(f"{folder}/vectors"), spark.read.parquet(f"{folder}/queries")
     n_vectors, n_queries = held.count(), asked.count()
 
+    # The lists of a query are merged in shares, then over the shares.
+    shares = math.isqrt(n_vectors // BLOCK_VECTORS) + 1
+
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for vs, qs in zip(batch["vectors"], batch["queries"]):
+            for vs, qs, block in zip(batch["vectors"], batch["queries"], batch["block"].to_pylist()):
                 ids, components = _matrix(qs.values)
                 totals = best_totals(_local_scores(components, _matrix(vs.values)[1]), k + 1)
-                yield pa.RecordBatch.from_pydict({"id": ids, "totals": pa.array(totals.tolist(), pa.list_(pa.float64()))})
+                yield pa.RecordBatch.from_pydict(
+                    {"id": ids, "share": np.full(len(ids), block % shares), "totals": pa.array(totals.tolist(), pa.list_(pa.float64()))}
+                )
 
-    first = _meet(held, asked.withColumn("cutoff", F.lit(0.0)), n_vectors, n_queries).mapInArrow(lists, "id long, totals array<double>")
-    ranked = F.sort_array(F.flatten(F.collect_list("totals")), asc=False)
-    cutoffs = first.groupBy("id").agg(F.coalesce(F.get(ranked, F.lit(k)), F.lit(float("-inf"))).alias("cutoff"))
+    first = _meet(held, asked.withColumn("cutoff", F.lit(0.0)), n_vectors, n_queries).mapInArrow(
+        lists, "id long, share long, totals array<double>"
+    )
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("totals")), asc=False), 1, k + 1).alias("totals")
+    cutoffs = (
+        first.groupBy("id", "share").agg(merged).groupBy("id").agg(merged)
+        .select("id", F.coalesce(F.get("totals", F.lit(k)), F.lit(float("-inf"))).alias("cutoff"))
+    )
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,21 +150,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 (ids, components), (vec_ids, others) = _matrix(qs.values), _matrix(vs.values)
                 cutoff = qs.values.field("cutoff").to_numpy()
                 open_ended = np.isneginf(cutoff)
-                found = sufficient(_local_scores(components, others), np.where(open_ended, 0, cutoff))
+                local = _local_scores(components, others)
+                found = sufficient(local, np.where(open_ended, 0, cutoff))
+                found &= local.sum(axis=0) >= (cutoff - 1e-6 * np.abs(np.where(open_ended, 0, cutoff)))[:, None]
                 found[open_ended] = True
-                q, v = np.nonzero(found)
-                yield pa.RecordBatch.from_pydict({"query_id": ids[q], "id": vec_ids[v]})
+                q, v, scores = exact_best(components, others, vec_ids, found, k + 1)
+                yield pa.RecordBatch.from_pydict({"query_id": ids[q], "id": vec_ids[v], "score": scores})
 
-    left = _meet(held, asked.join(cutoffs, "id"), n_vectors, n_queries).mapInArrow(entries, "query_id long, id long")
-    products = F.zip_with("asked", "components", lambda a, b: F.coalesce(a * b, F.lit(0).cast("long")))
+    left = _meet(held, asked.join(cutoffs, "id"), n_vectors, n_queries).mapInArrow(entries, "query_id long, id long, score long")
     scored = (
-        left.join(held, "id")
-        .join(asked.select(F.col("id").alias("query_id"), F.col("components").alias("asked")), "query_id")
-        .select(
-            "query_id",
-            F.explode("ids").alias("vec_id"),
-            F.aggregate(products, F.lit(0).cast("long"), lambda total, x: total + x).alias("score"),
-        )
+        left.join(held.select("id", "ids"), "id")
+        .select("query_id", F.explode("ids").alias("vec_id"), "score")
         .where(F.col("vec_id") != F.col("query_id"))
     )
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
