@@ -222,20 +222,25 @@ def search_blocks(ours: Block, theirs: Block, same: bool) -> tuple[list[tuple[in
 def link_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
-    ``n_links`` is the number of other rows whose text is similar.  ``component_id`` is the least ``doc_id`` reachable over pairs of similar documents.  A
-    document without words, or with a null text, is linked with nothing.  Rows that share a
-    ``doc_id`` count as linked; rows without one are left out.  Other columns are ignored.
+    ``n_links`` is the number of other rows whose text is similar.  ``component_id`` is the least
+    ``doc_id`` reachable over pairs of similar documents.  A document without words, or with a null
+    text, is linked with nothing.  Rows that share a ``doc_id`` are judged one by one; rows without
+    one are left out.  Other columns are ignored.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "shingle-sets")
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     levels = list_lengths(docs)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # sets this task has posted; their further copies post nothing
         for batch in batches:
             for texts in texts_of(batch["text"]):
                 sets = shingle_sets(texts)
-                lists = [short_lists(s, levels).view(np.int64) for s in sets]
-                prints = [set_print(s) for s in sets]
+                prints = [int(set_print(s)) for s in sets]
+                lists = []
+                for number, shingles in zip(prints, sets):
+                    lists.append(short_lists(shingles[:0] if number in seen else shingles, levels).view(np.int64))
+                    seen.add(number)
                 ends = np.cumsum([0, *map(len, lists)])
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -258,23 +263,15 @@ def link_sets(docs: DataFrame) -> DataFrame:
 
     least_similar = F.floor((SIMILAR_PERCENT * F.col("n_shingles") + 99) / 100)
     on_list = Window.partitionBy("list")
-    met = (
-        posted.where("n_shingles > 0")
-        .join(first.select(F.col("id").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi")
-        .select(F.explode("lists").alias("list"), F.col("doc_id").alias("id"), "set_id", (1 + F.floor(least_similar / MEETING_SHARE)).alias("meetings"))
-    )
-    for number in range(3):
-        met.withColumns(
-            {"leader": F.min("id").over(on_list), "least": F.min("set_id").over(on_list), "last": F.max("set_id").over(on_list)}
-        ).where(F.col("least") < F.col("last")).drop("least", "last").write.parquet(f"{folder}/shared-{number}")
-        shared = spark.read.parquet(f"{folder}/shared-{number}")
-        often = shared.groupBy("id", "meetings").count().where(F.col("count") >= F.col("meetings"))
-        met = shared.drop("leader").join(often.select("id"), "id", "left_semi")
-    shared.groupBy("id", "leader", "meetings").count().groupBy("id").agg(
-        F.max(F.struct("count", (-F.col("leader")).alias("nearest"))).alias("most"),
-        F.sum("count").alias("lists"),
-        F.min("meetings").alias("meetings"),
-    ).where(F.col("lists") >= F.col("meetings")).select("id", "meetings", (-F.col("most.nearest")).alias("family")).write.parquet(
+    posted.select(
+        F.explode("lists").alias("list"), "set_id", (1 + F.floor(least_similar / MEETING_SHARE)).cast("int").alias("meetings")
+    ).withColumns({"leader": F.min("set_id").over(on_list), "last": F.max("set_id").over(on_list)}).where(
+        F.col("leader") < F.col("last")
+    ).drop("last").dropDuplicates(["list", "set_id"]).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    shared.groupBy("set_id", "leader").agg(F.count("*").alias("count"), F.min("meetings").alias("meetings")).groupBy("set_id").agg(
+        F.max(F.struct("count", "leader")).alias("most"), F.sum("count").alias("lists"), F.min("meetings").alias("meetings")
+    ).where(F.col("lists") >= F.col("meetings")).select("set_id", F.col("most.leader").alias("family")).write.parquet(
         f"{folder}/families"
     )
     families = spark.read.parquet(f"{folder}/families")
@@ -307,43 +304,41 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fir
     """
     spark = docs.sparkSession
 
+    # A family may be a large part of all sets, so its sets learn the number of blocks in shares.
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = families.join(first, "set_id").withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)))
+    sizes = dealt.groupBy("family", "share").agg(F.sum("n_shingles").alias("size"))
+    cuts = sizes.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    dealt.join(sizes.drop("size").join(cuts, "family"), ["family", "share"]).select(
+        "id", "set_id", "copies", "family", F.pmod(F.xxhash64("id"), "blocks").alias("block")
+    ).write.parquet(f"{folder}/dealt")
+    dealt = spark.read.parquet(f"{folder}/dealt")
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in texts_of(batch["text"]):
                 sets = shingle_sets(texts)
                 part = batch.slice(texts.first, len(sets))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part["id"],
-                        part["family"],
-                        pa.array([set_print(s) for s in sets], pa.int64()),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
-                    ],
-                    ["id", "family", "set_id", "size", "shingles"],
+                # Another text under the same doc_id is not the one that stands for the set.
+                meant = np.array([set_print(s) for s in sets], np.int64) == part["set_id"].to_numpy()
+                rows = pa.RecordBatch.from_arrays(
+                    [*(part[name] for name in kept), pa.array([s.tobytes() for s in sets], pa.binary())], [*kept, "shingles"]
                 )
+                yield rows.filter(pa.array(meant))
 
+    kept = ["id", "set_id", "copies", "family", "block"]
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
-    slots = families.select(slot).distinct()
+    slots = dealt.select(slot).distinct()
     likely = docs.withColumnRenamed("doc_id", "id").withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    packed = likely.join(families, "id").select("id", "family", "text").mapInArrow(
-        pack, "id long, family long, set_id long, size long, shingles binary"
-    )
-    # Only the row that stands for all copies of a set counts for them.
-    copies = first.select("id", "set_id", F.col("n_shingles").alias("size"), "copies")
-    packed.join(copies, ["id", "set_id", "size"], "left").fillna(0, "copies").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    # A family may be a large part of all sets, so its sets learn the number of blocks in shares.
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = sets.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)))
-    sizes = dealt.groupBy("family", "share").agg(F.sum("size").alias("size"))
-    cuts = sizes.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    likely.join(dealt, "id").select(*kept, "text").mapInArrow(
+        pack, "id long, set_id long, copies long, family long, block long, shingles binary"
+    ).write.parquet(f"{folder}/sets")
     blocks = (
-        dealt.join(sizes.drop("size").join(cuts, "family"), ["family", "share"])
-        .groupBy("family", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
+        spark.read.parquet(f"{folder}/sets")
+        .groupBy("family", "block")
         .agg(F.collect_list(F.struct("id", "set_id", "copies", "shingles")).alias("sets"))
     )
-    on_lists = shared.select("list", "id").join(families, "id").groupBy("list", "family").agg(F.min("meetings").alias("fewest"))
+    on_lists = shared.select("list", "set_id", "meetings").join(families, "set_id").groupBy("list", "family").agg(F.min("meetings").alias("fewest"))
     others = on_lists.select("list", F.col("family").alias("other"), F.col("fewest").alias("other_fewest"))
     meeting = (
         on_lists.join(others, "list")
@@ -362,15 +357,22 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fir
         meeting.join(numbers, "family")
         .join(other_numbers, "other")
         .where((F.col("family") < F.col("other")) | (F.col("block") <= F.col("other_block")))
+        .withColumn("same", (F.col("family") == F.col("other")) & (F.col("block") == F.col("other_block")))
         .join(left, ["family", "block"])
+    )
+    # A block that meets itself is not sent a second time.
+    pairs = (
+        pairs.where(~F.col("same"))
         .join(right, ["other", "other_block"])
-        .select("ours", "theirs", ((F.col("family") == F.col("other")) & (F.col("block") == F.col("other_block"))).alias("same"))
+        .select("ours", "theirs", "same")
+        .unionByName(pairs.where("same").select("ours", F.lit(None).cast(left.schema["ours"].dataType).alias("theirs"), "same"))
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *blocks, same in zip(batch["ours"], batch["theirs"], batch["same"].to_pylist()):
-                ours, theirs = map(Block.of, blocks)
+                ours = Block.of(blocks[0])
+                theirs = ours if same else Block.of(blocks[1])
                 links, *counts = search_blocks(ours, theirs, same)
                 rows = [(a, b, None, None) for a, b in links]
                 for block, similar in zip((ours, theirs), counts):
