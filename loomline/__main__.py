@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from loomline.entities import ENTITIES, entity
 from loomline.plans import loads, refresh
-from loomline.sources.tables import TableStore
+from loomline.sources.tables import CurrentTables
 from loomline.streaming.upsert import run_stream_upsert
 
 
@@ -56,9 +56,9 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _print_counts(store: TableStore) -> None:
+def _print_counts(store: CurrentTables) -> None:
     for name, ent in ENTITIES.items():
-        table = store.current(name, ent.schema)
+        table = store.current(name)
         if table is not None:
             print(f"table {name} {table.count()}")
 
@@ -66,7 +66,7 @@ def _print_counts(store: TableStore) -> None:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"loomline {args.command}").getOrCreate()
-    store = TableStore(spark, args.dest)
+    store = CurrentTables(spark, args.dest)
     if args.command == "nightly-refresh":
         as_of = args.as_of or _now()
         for row in refresh.nightly_refresh(spark, args.landing, dest=args.dest, as_of=as_of).collect():
@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.landing, args.entity, store, args.checkpoint, available_now=not args.continuous
         )
         query.awaitTermination()
-        table = store.current(args.entity, entity(args.entity).schema)
+        table = store.current(args.entity)
         print(f"table {args.entity} {0 if table is None else table.count()}")
     return 0
 

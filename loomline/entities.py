@@ -56,11 +56,21 @@ class Entity:
     name: str
     fields: tuple[Field, ...]
     event_key: str | None = None  # payload key holding the event time, if any
+    description: str = ""
 
     @property
     def landing_table(self) -> str:
         return f"landing_{self.name}"
 
+    @property
+    def descriptions(self) -> dict[str, str]:
+        """What each column holds."""
+        envelope = {
+            INSERTTIME: "When the bus took the message of this version",
+            PARTITIONTIME: "UTC day on which the message landed",
+        }
+        return {f.column: f"Payload field {f.key}" if f.key else envelope[f.envelope] for f in self.fields}
+
     @property
     def columns(self) -> list[str]:
         return [f.column for f in self.fields]
@@ -97,6 +107,7 @@ USERS = Entity(
         INSERT_FIELD,
         PARTITION_FIELD,
     ),
+    description="Workers: identity, plant and badge number, latest version per worker",
 )
 
 USER_LOG = Entity(
@@ -111,6 +122,7 @@ USER_LOG = Entity(
         PARTITION_FIELD,
     ),
     event_key="creationDate",
+    description="Workstation actions such as logins and scans",
 )
 
 WORK_LOG = Entity(
@@ -144,6 +156,7 @@ WORK_LOG = Entity(
         PARTITION_FIELD,
     ),
     event_key="startDate",
+    description="Operations done by workers: times, status, order, department and reason",
 )
 
 WORK_LOG_ROW = Entity(
@@ -167,6 +180,7 @@ WORK_LOG_ROW = Entity(
         PARTITION_FIELD,
     ),
     event_key="creationdate",
+    description="Garments handled in each operation",
 )
 
 INTERRUPTIONS = Entity(
@@ -182,6 +196,7 @@ INTERRUPTIONS = Entity(
         PARTITION_FIELD,
     ),
     event_key="startDate",
+    description="Breaks and stoppages with type, worker and operation",
 )
 
 PAUSE_CALENDAR = Entity(
@@ -195,6 +210,7 @@ PAUSE_CALENDAR = Entity(
         INSERT_FIELD,
         PARTITION_FIELD,
     ),
+    description="Scheduled breaks and when they are valid",
 )
 
 ENTITIES: dict[str, Entity] = {

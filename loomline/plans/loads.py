@@ -5,7 +5,7 @@ extracts and casts the payload fields, keeps the latest version per ``pk`` and
 (for incremental runs) merges that batch into the existing table.
 
 Jobs (``load_users``, ``incremental_load_users`` ...) write their table through a
-``TableStore`` and return it as stored.  Reports that only need the rows take the
+``CurrentTables`` and return it as stored.  Reports that only need the rows take the
 lazy ``load_entity``, which writes nothing.
 """
 
@@ -28,7 +28,7 @@ from loomline.sources.landing import (
     inserted_by,
     landing_scan,
 )
-from loomline.sources.tables import PARTITION_COLUMN, SCHEDULED, TableStore, with_partition_day
+from loomline.sources.tables import PARTITION_COLUMN, SCHEDULED, CurrentTables, with_partition_day
 
 # Default schedule of the nightly refresh: first run, last run and the run hour (UTC).
 FIRST_RUN = dt.datetime(2026, 10, 1, 22, 0)
@@ -59,11 +59,11 @@ def stored_load(spark: SparkSession, landing_dir: str, name: str, dest: str | No
 
     Without ``dest`` the table goes to a fresh folder below the shared work folder.
     """
-    store = TableStore(spark, dest or new_work_dir(spark, "current-state"))
+    store = CurrentTables(spark, dest or new_work_dir(spark, "current-state"))
     stamp = as_timestamp(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = f"full-{uuid.uuid4().hex[:8]}"  # every load is a run of its own
     store.commit(load_entity(spark, landing_dir, name, as_of), name, stamp, "full", version)
-    return store.current(name, entity(name).schema)
+    return store.current(name)
 
 
 def load_users(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
@@ -129,13 +129,13 @@ def incremental_load(
     A ``dest`` without the table first gets what the previous run (a full load
     at ``prior``) left.  Until the merge is complete, readers see the old table.
     """
-    ent, store = entity(name), TableStore(spark, dest or new_work_dir(spark, "current-state"))
+    ent, store = entity(name), CurrentTables(spark, dest or new_work_dir(spark, "current-state"))
     landing = landing_scan(spark, landing_dir, ent)
     if store.last_run(name) is None:
         store.commit(current_state(landing, ent, prior), name, as_timestamp(prior), "full")
     batch = incremental_batch(landing, ent, as_of, lookback_days)
     merge_into_store(store, ent, batch, as_timestamp(as_of), "incremental")
-    return store.current(name, ent.schema)
+    return store.current(name)
 
 
 def incremental_load_users(spark, landing_dir, prior=PRIOR_RUN, as_of=THIS_RUN, lookback_days=1):
@@ -173,7 +173,7 @@ def on_days(days: list[dt.date | None]) -> Column:
 
 
 def merge_into_store(
-    store: TableStore,
+    store: CurrentTables,
     ent: Entity,
     batch: DataFrame,
     as_of: dt.datetime,
@@ -195,7 +195,7 @@ def merge_into_store(
     """
     name = ent.name
     batch = batch.select(*ent.columns)
-    current = store.current(name, ent.schema)
+    current = store.current(name)
     if current is None:
         store.commit(batch, name, as_of, kind, version)
         return batch
@@ -217,7 +217,7 @@ def merge_into_store(
         .where(F.col("_copies") != 0)
     )
     days = [r[0] for r in with_partition_day(moved).select(PARTITION_COLUMN).distinct().collect()]
-    kept = store.current(name, ent.schema, days).join(keys, same_key, "left_anti")
+    kept = store.current(name, days).join(keys, same_key, "left_anti")
     rows = kept.unionByName(winners.where(on_days(days)))
     store.commit_days(rows, days, name, as_of, kind, version)
     return changed
@@ -226,7 +226,7 @@ def merge_into_store(
 def run_backfill(
     spark: SparkSession,
     landing_dir: str,
-    store: TableStore,
+    store: CurrentTables,
     name: str,
     from_day="2026-12-20",
     to_day="2026-12-24",
@@ -244,9 +244,9 @@ def run_backfill(
     landing = landing_scan(spark, landing_dir, ent)
     batch = latest_per_key(extract(day_range(landing, start, end).where(inserted_by(until)), ent))
     version = f"backfill-{start:%Y%m%d}-{end:%Y%m%d}-{run_id or uuid.uuid4().hex[:8]}"
-    if store.committed(name, version) is None:
+    if not store.committed(name, version):
         merge_into_store(store, ent, batch, until, "backfill", version)
-    return store.current(name, ent.schema)
+    return store.current(name)
 
 
 # ------------------------------------------------------ nightly history replay
@@ -311,7 +311,7 @@ def replay_nightly(
 def catch_up(
     spark: SparkSession,
     landing_dir: str,
-    store: TableStore,
+    store: CurrentTables,
     name: str,
     first_run=FIRST_RUN,
     last_run=LAST_RUN,
@@ -330,13 +330,13 @@ def catch_up(
 
 def nightly_load_sequence_work_log(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
     """The work-log table the nightly 22:00 schedule holds after its last run, as stored."""
-    return catch_up(spark, landing_dir, TableStore(spark, dest or new_work_dir(spark, "nightly")), "work_log")
+    return catch_up(spark, landing_dir, CurrentTables(spark, dest or new_work_dir(spark, "nightly")), "work_log")
 
 
 def run_nightly(
     spark: SparkSession,
     landing_dir: str,
-    store: TableStore,
+    store: CurrentTables,
     name: str,
     first_run=FIRST_RUN,
     last_run=LAST_RUN,
@@ -362,7 +362,7 @@ def run_nightly(
     while as_of <= last_run:
         merge_into_store(store, ent, incremental_batch(landing, ent, as_of, lookback_days), as_of, "incremental")
         as_of += dt.timedelta(days=1)
-    return store.current(name, ent.schema)
+    return store.current(name)
 
 
 def incremental_gap_work_log(spark: SparkSession, landing_dir: str, as_of=LAST_RUN) -> DataFrame:
@@ -390,9 +390,9 @@ def incremental_gap_work_log(spark: SparkSession, landing_dir: str, as_of=LAST_R
 
 def backfilled_store(
     spark: SparkSession, landing_dir: str, from_day, to_day, first_run=FIRST_RUN, dest: str | None = None
-) -> TableStore:
+) -> CurrentTables:
     """A store whose work-log table was nightly kept until ``from_day`` and then backfilled to ``to_day``."""
-    store = TableStore(spark, dest or new_work_dir(spark, "backfill"))
+    store = CurrentTables(spark, dest or new_work_dir(spark, "backfill"))
     start = dt.date.fromisoformat(str(from_day))
     prior_run = dt.datetime(start.year, start.month, start.day, RUN_HOUR) - dt.timedelta(days=1)
     if store.last_run("work_log") is None:
@@ -416,7 +416,7 @@ def late_message_backfill(
     run, reduced per key and merged as a nightly run would.
     """
     store = backfilled_store(spark, landing_dir, from_day, to_day, first_run, dest)
-    return store.current("work_log", entity("work_log").schema)
+    return store.current("work_log")
 
 
 def partition_rewrite_backfill(
@@ -432,10 +432,8 @@ def partition_rewrite_backfill(
     A stopped job is started again with the same ``dest``: the table stays whole
     at every moment and ends the same, without a row lost or doubled.
     """
-    store, schema = backfilled_store(spark, landing_dir, from_day, to_day, first_run, dest), entity("work_log").schema
-    after = store.last_run("work_log", ["backfill"])
-    before = store.last_run("work_log", before=after["sequence"])
-    return partition_changes(store.read_run(before, schema), store.read_run(after, schema))
+    store = backfilled_store(spark, landing_dir, from_day, to_day, first_run, dest)
+    return partition_changes(store.previous("work_log"), store.current("work_log"))
 
 
 def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -462,7 +460,7 @@ def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- writing loads
 
 
-def run_full_loads(spark: SparkSession, landing_dir: str, store: TableStore, as_of=None) -> dict[str, str]:
+def run_full_loads(spark: SparkSession, landing_dir: str, store: CurrentTables, as_of=None) -> None:
     """Full-load all six entities into ``store``; each commits independently.
 
     A failing entity does not touch the tables the others wrote (nor its own
@@ -470,25 +468,24 @@ def run_full_loads(spark: SparkSession, landing_dir: str, store: TableStore, as_
     """
     use_utc(spark)
     stamp = as_timestamp(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    written, errors = {}, []
+    errors = []
     for name in ENTITIES:
         try:
-            written[name] = store.commit(load_entity(spark, landing_dir, name, as_of), name, stamp, "full")
+            store.commit(load_entity(spark, landing_dir, name, as_of), name, stamp, "full")
         except Exception as exc:  # keep loading the other entities
             errors.append((name, exc))
     if errors:
         name, exc = errors[0]
         raise RuntimeError(f"full load of {name} failed") from exc
-    return written
 
 
 def load_all_current_state(spark: SparkSession, landing_dir: str, dest: str | None = None) -> DataFrame:
     """Run the six full loads, write them, and report per entity what was written."""
-    store = TableStore(spark, dest or new_work_dir(spark, "current-state"))
+    store = CurrentTables(spark, dest or new_work_dir(spark, "current-state"))
     run_full_loads(spark, landing_dir, store)
     reports = []
     for name, ent in ENTITIES.items():
-        rows = store.current(name, ent.schema).select(F.lit(False).alias("_msg"), "pk", "inserttime_tstamp")
+        rows = store.current(name).select(F.lit(False).alias("_msg"), "pk", "inserttime_tstamp")
         messages = landing_scan(spark, landing_dir, ent).select(
             F.lit(True).alias("_msg"),
             F.lit(None).cast("bigint").alias("pk"),

@@ -17,11 +17,11 @@ from loomline.plans.reports import (
 )
 from loomline.session import new_work_dir, use_utc
 from loomline.sources.landing import as_timestamp, landing_scan
-from loomline.sources.tables import TableStore, publish_view
+from loomline.sources.tables import CurrentTables, publish_view
 
 
 def refresh_tables(
-    spark: SparkSession, landing_dir: str, store: TableStore, as_of=LAST_RUN, lookback_days: int = 1
+    spark: SparkSession, landing_dir: str, store: CurrentTables, as_of=LAST_RUN, lookback_days: int = 1
 ) -> dict[str, DataFrame]:
     """Bring all six tables to ``as_of``: a full load the first time, an incremental merge afterwards."""
     use_utc(spark)
@@ -33,7 +33,7 @@ def refresh_tables(
             store.commit(current_state(landing, ent, at), name, at, "full")
         else:
             merge_into_store(store, ent, incremental_batch(landing, ent, at, lookback_days), at, "incremental")
-        tables[name] = store.current(name, ent.schema)
+        tables[name] = store.current(name)
     return tables
 
 
@@ -59,7 +59,7 @@ def nightly_refresh(
 
     Returns one row per table and per published view with its row count.
     """
-    store = TableStore(spark, dest or new_work_dir(spark, "nightly"))
+    store = CurrentTables(spark, dest or new_work_dir(spark, "nightly"))
     tables = refresh_tables(spark, landing_dir, store, as_of)
     assert_current_state_keys(tables)
     views = publish_from_tables(tables, label)

@@ -1,57 +1,41 @@
-"""Current-state table storage, run log and public views.
+"""Current-state tables in Spark's catalog, and public views.
 
-A current-state table is a set of immutable day-partitioned folders::
+Every table has a schema (database) of its own choosing and is read through a view::
 
-    <root>/<table>/v=<version>-<suffix>/partition_date=YYYY-MM-DD/part-*.parquet
-    <root>/_runs/<table>/                          (run log, one entry per run)
+    <schema>.work_log          what readers use
+    <schema>.work_log__7       the day-partitioned table that run 7 left
+    <schema>.finished_runs     one row per finished run
 
-Each run-log entry maps every day of the table to the one folder that holds it
-(``days``).  A merge writes just the days whose rows change to a new folder and
-leaves the others where they are, so a nightly run rewrites today's partition
-and the few days whose rows moved.  A read is one scan over a list of day
-folders.
+A run writes the days whose rows change to a new folder.  Then it creates the next table, whose
+partitions point at the new folders for those days and at the existing ones for all others, and
+replaces the view.  So readers see the whole table before or the whole table after, and a run
+that dies earlier changes nothing.  The table before the last run stays as well.
 
-Entries are numbered in the order of their commits, and readers take the last
-one, whatever instant its run stands for: a backfill of past days after later
-runs takes effect at once.  A folder becomes visible only when its entry is
-appended, after the write finished, so a run that fails part-way leaves the
-previous version readable, and a restarted schedule can see which runs finished.
-One job at a time may write a table.
+Tables outlive the Spark application if its catalog does (a metastore).  One job at a time may
+write a table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PARTITION_COLUMN = "partition_date"
-
-DAYS_SCHEMA = T.ArrayType(
-    T.StructType([T.StructField("day", T.DateType()), T.StructField("folder", T.StringType())])
-)
-
-RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("sequence", T.LongType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("as_of", T.TimestampType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("finished_at", T.TimestampType()),
-        T.StructField("days", DAYS_SCHEMA),
-    ]
-)
+from loomline.entities import ENTITIES
 
+PARTITION_COLUMN = "partition_date"
 SCHEDULED = ("full", "incremental")
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+RUNS_SCHEMA = "table_name string, run long, version string, as_of timestamp, kind string"
+
 
 def with_partition_day(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date("partitiontime"))
@@ -72,70 +56,73 @@ def write_partitioned(df: DataFrame, path: str) -> None:
     )
 
 
-class TableStore:
-    """Versioned current-state tables below one root folder."""
+def quoted(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
 
-    def run_log_path(self, table: str) -> str:
-        return f"{self.root}/_runs/{table}"
+def properties(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in values.items())
 
-    def version_path(self, table: str, folder: str) -> str:
-        return f"{self.root}/{table}/v={folder}"
 
-    def runs(self, table: str) -> DataFrame:
-        """Every finished run of ``table``, as logged."""
-        try:
-            return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path(table))
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
-
-    def last_run(self, table: str, kinds: Iterable[str] | None = None, before: int | None = None):
-        """The last committed run of ``table`` as a Row, or None.
-
-        ``kinds`` keeps runs of these kinds only, ``before`` those committed before
-        an entry's ``sequence``.
-        """
-        runs = self.runs(table)
-        if kinds is not None:
-            runs = runs.where(F.col("kind").isin(*kinds))
-        if before is not None:
-            runs = runs.where(F.col("sequence") < before)
-        rows = runs.orderBy(F.col("sequence").desc(), F.col("finished_at").desc()).limit(1).collect()
-        return rows[0] if rows else None
+def day_folders(table: DataFrame) -> dict[str, str]:
+    """The folder of every day partition that holds files."""
+    folders = {unquote(file).rsplit("/", 1)[0] for file in table.inputFiles()}
+    return {re.search(rf"{PARTITION_COLUMN}=([^/]*)$", folder)[1]: folder for folder in folders}
 
-    def committed(self, table: str, version: str):
-        """The logged run of ``version`` of ``table`` as a Row, or None."""
-        rows = self.runs(table).where(F.col("version") == version).limit(1).collect()
-        return rows[0] if rows else None
 
-    def _log(self, table: str, last, folder: str, version: str, as_of: dt.datetime, kind: str, days: dict) -> None:
-        finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        sequence = 0 if last is None else last["sequence"] + 1
-        entry = [(table, sequence, folder, version, as_of, kind, finished, list(days.items()))]
-        self.spark.createDataFrame(entry, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.run_log_path(table)
+class CurrentTables:
+    """Current-state tables whose files lie below ``root``.
+
+    ``schema`` names their schema in the catalog; by default it is derived from ``root``, so
+    the same root finds its tables again.  ``labels`` are stored with every table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None, labels: Mapping[str, str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema or f"tables_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        self.labels = dict(labels or {})
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
+
+    def name(self, table: str, run: int | None = None) -> str:
+        return f"{self.schema}.{table}" if run is None else f"{self.schema}.{table}__{run}"
+
+    def _last(self, table: str) -> Row | None:
+        """The run that the readers' view names, or None before the first."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            return None
+        held = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect()}
+        return Row(
+            table_name=table,
+            run=int(held["run"]),
+            version=held["version"],
+            as_of=dt.datetime.fromisoformat(held["as_of"]),
+            kind=held["kind"],
         )
 
-    def _write(self, rows: DataFrame, table: str, folder: str) -> dict:
-        """Write ``rows`` to a new folder; returns the days it holds, each with that folder."""
-        path = self.version_path(table, folder)
-        write_partitioned(rows, path)
-        day = T.StructType([T.StructField(PARTITION_COLUMN, T.DateType())])
-        return {row[0]: folder for row in self.spark.read.schema(day).parquet(path).distinct().collect()}
+    def runs(self, table: str) -> DataFrame:
+        """Every finished run of ``table``; one that died after replacing the view has finished too."""
+        last = self._last(table)
+        rows = self.spark.createDataFrame([last] if last else [], RUNS_SCHEMA)
+        if self.spark.catalog.tableExists(self.name("finished_runs")):
+            rows = self.spark.table(self.name("finished_runs")).where(F.col("table_name") == table).unionByName(rows)
+        return rows.distinct()
+
+    def last_run(self, table: str, kinds: Iterable[str] | None = None) -> Row | None:
+        """The last finished run of ``table``, or the last of these kinds, or None."""
+        last = self._last(table)
+        if last is None or kinds is None or last.kind in kinds:
+            return last
+        rows = self.runs(table).where(F.col("kind").isin(*kinds)).orderBy(F.desc("run")).limit(1).collect()
+        return rows[0] if rows else None
 
-    def commit(self, df: DataFrame, table: str, as_of: dt.datetime, kind: str, version: str | None = None) -> str:
-        """Write ``df`` as the whole new version of ``table`` and log it; returns the folder path.
+    def committed(self, table: str, version: str) -> bool:
+        return not self.runs(table).where(F.col("version") == version).isEmpty()
 
-        A version already logged is not written again, so replaying a run is a
-        no-op.  A folder left by a run that died before logging is never
-        reused: the retry writes beside it under a fresh suffix.
-        """
-        return self.commit_days(df, None, table, as_of, kind, version)
+    def commit(self, df: DataFrame, table: str, as_of: dt.datetime, kind: str, version: str | None = None) -> None:
+        """Make ``df`` the whole new content of ``table``.  A ``version`` that has finished is not written again."""
+        self.commit_days(df, None, table, as_of, kind, version)
 
     def commit_days(
         self,
@@ -145,51 +132,78 @@ class TableStore:
         as_of: dt.datetime,
         kind: str,
         version: str | None = None,
-    ) -> str:
-        """Replace the listed day partitions of the current version, or all of them, with ``rows``.
+    ) -> None:
+        """Replace the listed day partitions of ``table``, or all of them, with ``rows``.
 
-        ``rows`` must hold every row of those days in the new version (and no
-        other day).  Other days keep pointing at the folders they already live in.
+        ``rows`` must hold every row of those days in the new table (and no other day).  Other
+        days keep their files.
         """
         version = version or f"{as_of:%Y%m%dT%H%M%S}-{kind}"
-        done = self.committed(table, version)
-        if done:
-            return self.version_path(table, done["folder"])
-        last = self.last_run(table)
-        held = {} if last is None or days is None else {d["day"]: d["folder"] for d in last["days"]}
-        replaced = None if days is None else set(days)
-        if last is not None and replaced is not None and not replaced:
-            # Nothing changed: log the run (so a restart sees it) over the same folders.
-            self._log(table, last, last["folder"], version, as_of, kind, held)
-            return self.version_path(table, last["folder"])
-        folder = f"{version}-{uuid.uuid4().hex[:8]}"
-        written = self._write(rows, table, folder)
-        kept = {day: f for day, f in held.items() if day not in replaced}
-        self._log(table, last, folder, version, as_of, kind, kept | written)
-        return self.version_path(table, folder)
-
-    def read_run(self, run, schema: T.StructType, days: Iterable[dt.date | None] | None = None) -> DataFrame:
-        """The table as a logged run left it, or only some of its days."""
-        wanted = None if days is None else set(days)
-        paths = [
-            f"{self.version_path(run['table_name'], d['folder'])}/{PARTITION_COLUMN}={d['day'] or NO_DAY}"
-            for d in run["days"]
-            if wanted is None or d["day"] in wanted
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def current(self, table: str, schema: T.StructType, days: Iterable[dt.date | None] | None = None) -> DataFrame | None:
-        """The table (or some days of it) as its last committed run left it, or None before the first run."""
-        last = self.last_run(table)
-        return None if last is None else self.read_run(last, schema, days)
+        if self.committed(table, version):
+            return
+        last = self._last(table)
+        held = {} if last is None or days is None else day_folders(self.spark.table(self.name(table, last.run)))
+        replaced = {str(day or NO_DAY) for day in days or ()}
+        folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        if days is None or replaced:
+            write_partitioned(rows, folder)
+            written = self.spark.read.schema(with_partition_day(rows).schema).parquet(folder)
+            held = {day: at for day, at in held.items() if day not in replaced} | day_folders(written)
+        self._swap(table, rows.schema, folder, held, Row(table, 0 if last is None else last.run + 1, version, as_of, kind))
+
+    def _swap(self, table: str, schema: T.StructType, folder: str, held: dict[str, str], run: Row) -> None:
+        """Create the table of a run over its day folders, and let the view name it."""
+        described = ENTITIES.get(table)
+        about = described.descriptions if described else {}
+        comment = f"COMMENT {quoted(described.description)}" if described else ""
+        columns = [(f"`{f.name}`", f.dataType.simpleString(), f" COMMENT {quoted(about[f.name])}" if f.name in about else "") for f in schema]
+        new = self.name(table, run[1])
+        self.spark.sql(f"DROP TABLE IF EXISTS {new}")  # left by a run that died here; its files stay
+        self.spark.sql(
+            f"CREATE TABLE {new} ({', '.join(f'{n} {t}{c}' for n, t, c in columns)}, {PARTITION_COLUMN} date) USING parquet "
+            f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION {quoted(folder)} {comment}"
+            + (f" TBLPROPERTIES ({properties(self.labels)})" if self.labels else "")
+        )
+        if held:
+            parts = [
+                f"PARTITION ({PARTITION_COLUMN} = {'NULL' if day == NO_DAY else quoted(day)}) LOCATION {quoted(at)}"
+                for day, at in held.items()
+            ]
+            self.spark.sql(f"ALTER TABLE {new} ADD {' '.join(parts)}")
+        named = {"run": str(run[1]), "version": run[2], "as_of": run[3].isoformat(), "kind": run[4]}
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(table)} ({', '.join(n + c for n, _, c in columns)}) {comment} "
+            f"TBLPROPERTIES ({properties(self.labels | named)}) AS SELECT {', '.join(n for n, _, _ in columns)} FROM {new}"
+        )
+        self.spark.createDataFrame([run], RUNS_SCHEMA).coalesce(1).write.mode("append").saveAsTable(
+            self.name("finished_runs"), format="parquet", path=f"{self.root}/finished_runs"
+        )
+        if run[1] >= 2:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table, run[1] - 2)}")  # its files stay
+
+    def current(self, table: str, days: Iterable[dt.date | None] | None = None) -> DataFrame | None:
+        """The table, or some days of it, or None before the first run."""
+        last = self._last(table)
+        if last is None:
+            return None
+        rows = self.spark.table(self.name(table, last.run))
+        if days is not None:
+            days = list(days)
+            dated = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None])
+            rows = rows.where(F.coalesce(dated, F.lit(None in days)))
+        return rows.drop(PARTITION_COLUMN)
+
+    def previous(self, table: str) -> DataFrame | None:
+        """The table as it was before its last run, or None if that was the first."""
+        last = self._last(table)
+        return self.spark.table(self.name(table, last.run - 1)).drop(PARTITION_COLUMN) if last and last.run else None
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a report under a stable public name (a session view over the lazy plan).
+    """Expose a report under a stable name in this session (a view over the lazy plan).
 
-    The view is re-evaluated on every read, so it always shows current data.
+    The view reads the files that the report's tables had when it was made; see
+    ``loomline.plans.publishing`` for views that other sessions read and that follow every load.
     """
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)

@@ -17,7 +17,7 @@ from loomline.entities import entity
 from loomline.operators.intervals import DAY, time_bucket, sessions
 from loomline.plans.reports import time_by_reason_report
 from loomline.session import new_work_dir
-from loomline.sources.tables import TableStore
+from loomline.sources.tables import CurrentTables
 from loomline.streaming.upsert import run_stream_upsert
 
 SESSION_IDLE_SECONDS = 30 * 60
@@ -157,11 +157,11 @@ def _stream_board(
     spark: SparkSession, landing_dir: str, name: str, board, purpose: str, update=None
 ) -> DataFrame:
     root = new_work_dir(spark, purpose)
-    store = TableStore(spark, f"{root}/tables")
+    store = CurrentTables(spark, f"{root}/tables")
     run_stream_upsert(
         spark, landing_dir, name, store, f"{root}/checkpoint", after_commit=_board_writer(root, board, update)
     ).awaitTermination()
-    current = store.current(name, entity(name).schema)
+    current = store.current(name)
     if current is None:
         current = spark.createDataFrame([], entity(name).schema)
     return board(current)
@@ -192,12 +192,12 @@ def stream_workstation_sessions(spark: SparkSession, landing_dir: str) -> DataFr
 def stream_time_by_reason(spark: SparkSession, landing_dir: str, label: str = "MES") -> DataFrame:
     """The time-by-reason report kept current from streamed work-log and user messages."""
     root = new_work_dir(spark, "time-by-reason")
-    store = TableStore(spark, f"{root}/tables")
+    store = CurrentTables(spark, f"{root}/tables")
 
     def refresher(stream: str):
         def refresh(_current: DataFrame, batch_id: int, _changed: DataFrame) -> None:
-            work_log = store.current("work_log", entity("work_log").schema)
-            users = store.current("users", entity("users").schema)
+            work_log = store.current("work_log")
+            users = store.current("users")
             if work_log is not None and users is not None:
                 report = time_by_reason_report(work_log, users, label)
                 report.write.mode("overwrite").parquet(f"{root}/board/{stream}-batch-{batch_id:010d}")
@@ -212,8 +212,8 @@ def stream_time_by_reason(spark: SparkSession, landing_dir: str, label: str = "M
     ]
     for q in queries:
         q.awaitTermination()
-    work_log = store.current("work_log", entity("work_log").schema)
-    users = store.current("users", entity("users").schema)
+    work_log = store.current("work_log")
+    users = store.current("users")
     empty = spark.createDataFrame([], entity("work_log").schema)
     return time_by_reason_report(
         work_log if work_log is not None else empty,

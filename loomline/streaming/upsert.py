@@ -27,7 +27,7 @@ from loomline.operators.changelog import extract, latest_per_key
 from loomline.plans.loads import merge_into_store
 from loomline.session import new_work_dir, use_utc
 from loomline.sources.landing import landing_path
-from loomline.sources.tables import TableStore
+from loomline.sources.tables import CurrentTables
 
 
 def landing_stream(
@@ -59,7 +59,7 @@ class CurrentStateWriter:
 
     def __init__(
         self,
-        store: TableStore,
+        store: CurrentTables,
         ent: Entity,
         after_commit: Callable[[DataFrame, int, DataFrame], None] | None = None,
         checkpoint: str | None = None,
@@ -76,32 +76,31 @@ class CurrentStateWriter:
             return "stream"
         return self.store.spark.read.json(f"{self.checkpoint}/metadata").first()["id"]
 
-    def replaced(self, run, batch: DataFrame) -> DataFrame:
-        """The rows of the batch's keys as they stood before ``run``."""
-        before = self.store.last_run(self.ent.name, before=run["sequence"])
+    def replaced(self, batch: DataFrame) -> DataFrame:
+        """The rows of the batch's keys as they stood before the last run."""
+        before = self.store.previous(self.ent.name)
         if before is None:
             return batch.limit(0)
         keys = batch.select(F.col("pk").alias("_key")).distinct()
-        return self.store.read_run(before, self.ent.schema).join(keys, F.col("pk").eqNullSafe(F.col("_key")), "left_semi")
+        return before.join(keys, F.col("pk").eqNullSafe(F.col("_key")), "left_semi")
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         version = f"{self.stream_id}-batch-{batch_id:010d}"
         batch = batch_state(messages, self.ent).select(*self.ent.columns)
-        done = self.store.committed(self.ent.name, version)
-        if done is not None:
-            changed = batch.unionByName(self.replaced(done, batch))
+        if self.store.committed(self.ent.name, version):
+            changed = batch.unionByName(self.replaced(batch))
         else:
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             changed = merge_into_store(self.store, self.ent, batch, now, "stream", version=version, latest_wins=True)
         if self.after_commit is not None:
-            self.after_commit(self.store.current(self.ent.name, self.ent.schema), batch_id, changed)
+            self.after_commit(self.store.current(self.ent.name), batch_id, changed)
 
 
 def run_stream_upsert(
     spark: SparkSession,
     landing_dir: str,
     name: str,
-    store: TableStore,
+    store: CurrentTables,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -123,9 +122,9 @@ def run_stream_upsert(
 def stream_upsert(spark: SparkSession, landing_dir: str, name: str, dest: str | None = None) -> DataFrame:
     """Bring one entity's current-state table up to date from its landing files and return it."""
     root = dest or new_work_dir(spark, f"stream-{name}")
-    store = TableStore(spark, f"{root}/tables")
+    store = CurrentTables(spark, f"{root}/tables")
     run_stream_upsert(spark, landing_dir, name, store, f"{root}/checkpoint").awaitTermination()
-    current = store.current(name, entity(name).schema)
+    current = store.current(name)
     if current is None:
         return spark.createDataFrame([], entity(name).schema)
     return current

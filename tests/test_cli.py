@@ -3,7 +3,7 @@ import tempfile
 from loomline.__main__ import main
 from loomline.entities import entity
 from loomline.plans import loads
-from loomline.sources.tables import TableStore
+from loomline.sources.tables import CurrentTables
 from tests.oracle import normalised
 
 
@@ -16,7 +16,7 @@ def test_full_load_then_backfill_from_the_command_line(spark, sf0001, capsys):
         ["backfill", "--landing", sf0001, "--dest", dest, "--entity", "work_log",
          "--from-day", "2026-12-20", "--to-day", "2026-12-24"]
     ) == 0
-    stored = TableStore(spark, dest).current("work_log", entity("work_log").schema)
+    stored = CurrentTables(spark, dest).current("work_log")
     landing = loads.landing_scan(spark, sf0001, entity("work_log"))
     prior = loads.current_state(landing, entity("work_log"), "2026-12-19T22:00:00")
     batch = loads.latest_per_key(
@@ -29,5 +29,5 @@ def test_stream_upsert_from_the_command_line(spark, odd, capsys):
     dest = tempfile.mkdtemp(prefix="cli-stream-")
     args = ["stream-upsert", "--landing", odd, "--dest", dest, "--entity", "interruptions", "--checkpoint", f"{dest}/cp"]
     assert main(args) == 0
-    stored = TableStore(spark, dest).current("interruptions", entity("interruptions").schema)
+    stored = CurrentTables(spark, dest).current("interruptions")
     assert normalised(stored.collect()) == normalised(loads.load_interruptions(spark, odd).collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from loomline.entities import USERS
 from loomline.entities import entity
 from loomline.plans import loads, loads_sql
-from loomline.sources.tables import TableStore
+from loomline.sources.tables import CurrentTables, day_folders
 from tests.oracle import assert_same, normalised
 
 INCREMENTAL = [
@@ -36,7 +36,7 @@ def test_history_matches_sql_on_odd_rows(spark, odd, job, sql):
 def test_replay_equals_night_by_night_runs(spark, sf0001):
     """The one-pass replay equals committing one version per night, with a stop and restart midway."""
     root = tempfile.mkdtemp(prefix="nightly-")
-    store = TableStore(spark, root)
+    store = CurrentTables(spark, root)
     first, middle, last = dt.datetime(2026, 12, 20, 22), dt.datetime(2026, 12, 24, 22), dt.datetime(2026, 12, 29, 22)
     loads.run_nightly(spark, sf0001, store, "work_log", first_run=first, last_run=middle)
     stepped = loads.run_nightly(spark, sf0001, store, "work_log", first_run=first, last_run=last)
@@ -110,42 +110,40 @@ def test_tie_on_inserttime_goes_to_greater_values(spark):
 
 def test_moved_key_leaves_old_partition(spark, sequence):
     root = tempfile.mkdtemp(prefix="moved-")
-    store = TableStore(spark, root)
+    store = CurrentTables(spark, root)
     run1 = loads.current_state(sequence, USERS, dt.datetime(2024, 3, 3, 22))
     store.commit(run1, "users", dt.datetime(2024, 3, 3, 22), "full")
-    run2 = loads.incremental_refresh(store.current("users", USERS.schema), sequence, USERS, dt.datetime(2024, 3, 4, 22))
+    run2 = loads.incremental_refresh(store.current("users"), sequence, USERS, dt.datetime(2024, 3, 4, 22))
     store.commit(run2, "users", dt.datetime(2024, 3, 4, 22), "incremental")
-    current = store.current("users", USERS.schema)
+    current = store.current("users")
     by_day = {(r.pk, r.partitiontime.date()) for r in current.where(F.col("pk") == 1).collect()}
     assert by_day == {(1, dt.date(2024, 3, 4))}
 
 
 def test_backfill_rewrites_only_changed_days(spark, sf001):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="backfill-"))
+    store = CurrentTables(spark, tempfile.mkdtemp(prefix="backfill-"))
     first = dt.datetime(2026, 12, 15, 22)
     loads.run_nightly(spark, sf001, store, "work_log", first_run=first, last_run=dt.datetime(2026, 12, 19, 22))
-    before = store.last_run("work_log")
+    before = day_folders(store.current("work_log"))
     stored = loads.run_backfill(spark, sf001, store, "work_log", "2026-12-20", "2026-12-24")
     expected = loads.late_message_backfill(spark, sf001, first_run=first)
     assert normalised(stored.collect()) == normalised(expected.collect())
-    after = store.last_run("work_log")
-    rewritten = {r[0] for r in spark.read.parquet(store.version_path("work_log", after["folder"])).select("partition_date").distinct().collect()}
-    all_days = {r[0] for r in stored.select(F.to_date("partitiontime")).distinct().collect()}
-    assert rewritten and len(rewritten) < len(all_days) / 2
-    moved = {d["day"] for d in after["days"]} - {d["day"] for d in after["days"] if d in before["days"]}
-    assert moved == rewritten
+    after = day_folders(store.current("work_log"))
+    rewritten = {day for day in after if after[day] != before.get(day)}
+    assert rewritten and len(rewritten) < len(after) / 2
+    assert {day_folders(store.previous("work_log"))[day] for day in before} == set(before.values())
 
 
 def test_backfill_after_later_runs_takes_effect(spark, sf0001):
     """A backfill of past days changes the table even though later runs are logged, and keeps the schedule."""
     name, ent = "work_log", entity("work_log")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="backfill-"))
+    store = CurrentTables(spark, tempfile.mkdtemp(prefix="backfill-"))
     late = dt.datetime(2026, 12, 30, 22)
     store.commit(spark.createDataFrame([], ent.schema), name, late, "full")
     stored = loads.run_backfill(spark, sf0001, store, name, "2026-12-20", "2026-12-24")
     assert stored.count() > 0
     assert store.last_run(name, ("full", "incremental"))["as_of"] == late
-    assert normalised(store.current(name, ent.schema).collect()) == normalised(stored.collect())
+    assert normalised(store.current(name).collect()) == normalised(stored.collect())
 
 
 def test_day_partitioned_landing_prunes_folders(spark, sf001):
@@ -171,14 +169,14 @@ def test_stopped_backfill_started_again_ends_the_same(spark, odd, tmp_path, monk
     days = {r.partition_day for r in whole if r.rewritten}
     assert days and len(days) < len(whole)
 
-    dest, log = str(tmp_path / "table"), TableStore._log
+    dest, swap = str(tmp_path / "table"), CurrentTables._swap
 
-    def die(self, table, last, folder, version, *rest):
-        if version.startswith("backfill"):
-            raise RuntimeError("died before the commit")
-        log(self, table, last, folder, version, *rest)
+    def die(self, table, schema, folder, held, run):
+        if run[4] == "backfill":
+            raise RuntimeError("died before the new table was in place")
+        swap(self, table, schema, folder, held, run)
 
-    monkeypatch.setattr(TableStore, "_log", die)
+    monkeypatch.setattr(CurrentTables, "_swap", die)
     with pytest.raises(RuntimeError):
         loads.partition_rewrite_backfill(spark, odd, dest=dest)
     monkeypatch.undo()

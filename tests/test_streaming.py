@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loomline.entities import ENVELOPE_SCHEMA, WORK_LOG_ROW, entity
 from loomline.plans import loads, reports
-from loomline.sources.tables import TableStore
+from loomline.sources.tables import CurrentTables
 from loomline.streaming import boards, boards_sql, upsert
 from tests.oracle import assert_same, normalised
 
@@ -27,7 +27,7 @@ def test_stream_with_restart_equals_full_load(spark, sf001, name):
     folder = tempfile.mkdtemp(prefix="landing-")
     files = split_landing(spark, sf001, name, 5, folder)
     root = tempfile.mkdtemp(prefix="stream-")
-    store = TableStore(spark, f"{root}/tables")
+    store = CurrentTables(spark, f"{root}/tables")
     # First arrivals, then a stop; more files arrive; the stream restarts from its checkpoint.
     for src, dst in files[:2]:
         os.link(src, dst)
@@ -35,7 +35,7 @@ def test_stream_with_restart_equals_full_load(spark, sf001, name):
     for src, dst in files[2:]:
         os.link(src, dst)
     upsert.run_stream_upsert(spark, folder, name, store, f"{root}/cp", max_files_per_trigger=1).awaitTermination()
-    streamed = store.current(name, entity(name).schema)
+    streamed = store.current(name)
     assert normalised(streamed.collect()) == normalised(loads.load_entity(spark, sf001, name).collect())
     assert store.runs(name).count() == len(files)
 
@@ -45,19 +45,19 @@ def test_replayed_and_reordered_batches_change_nothing(spark, sf001):
     landing = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{sf001}/landing_work_log.parquet")
     early = landing.where(F.col("kafka_inserttime") < F.lit("2026-11-15"))
     late = landing.where(F.col("kafka_inserttime") >= F.lit("2026-11-15"))
-    store = TableStore(spark, tempfile.mkdtemp(prefix="replay-"))
+    store = CurrentTables(spark, tempfile.mkdtemp(prefix="replay-"))
     writer = upsert.CurrentStateWriter(store, ent)
     writer(late, 0)
     writer(early, 1)
     writer(early, 1)
-    got = store.current("work_log", ent.schema)
+    got = store.current("work_log")
     assert normalised(got.collect()) == normalised(loads.load_entity(spark, sf001, "work_log").collect())
     assert store.runs("work_log").count() == 2
 
 
 def test_new_checkpoint_starts_its_own_versions(spark, sf0001):
     """A second stream into the same table merges its batches though their numbers were used before."""
-    store = TableStore(spark, tempfile.mkdtemp(prefix="streams-"))
+    store = CurrentTables(spark, tempfile.mkdtemp(prefix="streams-"))
     for _ in range(2):
         checkpoint = tempfile.mkdtemp(prefix="checkpoint-")
         upsert.run_stream_upsert(spark, sf0001, "users", store, checkpoint).awaitTermination()
@@ -72,7 +72,7 @@ def test_replay_reports_the_rows_it_replaced(spark, sf0001):
     early, late = landing.where("kafka_inserttime < '2026-11-15'"), landing.where("kafka_inserttime >= '2026-11-15'")
     seen = []
     writer = upsert.CurrentStateWriter(
-        TableStore(spark, tempfile.mkdtemp(prefix="replay-")), ent, lambda current, number, changed: seen.append(normalised(changed.collect()))
+        CurrentTables(spark, tempfile.mkdtemp(prefix="replay-")), ent, lambda current, number, changed: seen.append(normalised(changed.collect()))
     )
     writer(early, 0)
     writer(late, 1)
@@ -119,7 +119,7 @@ def test_hourly_updates_rebuild_the_board(spark, sf001):
     for src, dst in split_landing(spark, sf001, "work_log_row", 4, folder):
         os.link(src, dst)
     root = tempfile.mkdtemp(prefix="hours-")
-    store = TableStore(spark, f"{root}/tables")
+    store = CurrentTables(spark, f"{root}/tables")
     updates = []
 
     def collect(current, batch_id, changed):
@@ -170,7 +170,7 @@ def test_session_updates_rebuild_the_board(spark, sf001):
     for src, dst in split_landing(spark, sf001, "user_log", 3, folder):
         os.link(src, dst)
     root = tempfile.mkdtemp(prefix="sessions-")
-    store = TableStore(spark, f"{root}/tables")
+    store = CurrentTables(spark, f"{root}/tables")
     board = {}
 
     def apply(current, batch_id, changed):
