@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from loomline.entities import ENTITIES, entity
 from loomline.plans import loads, refresh
+from loomline.plans.publishing import PUBLIC_SCHEMA
 from loomline.sources.tables import CurrentTables
 from loomline.streaming.upsert import run_stream_upsert
 
@@ -49,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (nightly, full, backfill, stream):
         command.add_argument("--landing", required=True, help="folder holding landing_<entity>.parquet")
         command.add_argument("--dest", required=True, help="root folder of the current-state tables")
+        command.add_argument("--schema", default=None, help="catalog schema of the tables; default derived from --dest")
+    nightly.add_argument("--public-schema", default=PUBLIC_SCHEMA, help="catalog schema of the published reports")
     return parser
 
 
@@ -66,10 +69,13 @@ def _print_counts(store: CurrentTables) -> None:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"loomline {args.command}").getOrCreate()
-    store = CurrentTables(spark, args.dest)
+    store = CurrentTables(spark, args.dest, args.schema)
     if args.command == "nightly-refresh":
         as_of = args.as_of or _now()
-        for row in refresh.nightly_refresh(spark, args.landing, dest=args.dest, as_of=as_of).collect():
+        counts = refresh.nightly_refresh(
+            spark, args.landing, args.dest, as_of, table_schema=args.schema, public_schema=args.public_schema
+        )
+        for row in counts.collect():
             print(f"{row.step} {row.name} {row.n_rows}")
     elif args.command == "full-load":
         loads.run_full_loads(spark, args.landing, store, as_of=args.as_of)

@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from loomline.entities import ENTITIES
 from loomline.plans.checks import assert_current_state_keys
 from loomline.plans.loads import LAST_RUN, current_state, incremental_batch, merge_into_store
-from loomline.plans.reports import (
-    DEFAULT_LABEL,
-    daily_timesheet_report,
-    production_detail_report,
-    time_by_reason_report,
-    worker_roster_report,
-)
+from loomline.plans.publishing import PUBLIC_SCHEMA, publish_lasting_views
+from loomline.plans.reports import DEFAULT_LABEL
 from loomline.session import new_work_dir, use_utc
 from loomline.sources.landing import as_timestamp, landing_scan
-from loomline.sources.tables import CurrentTables, publish_view
+from loomline.sources.tables import CurrentTables
 
 
 def refresh_tables(
@@ -37,32 +32,23 @@ def refresh_tables(
     return tables
 
 
-def publish_from_tables(tables: dict[str, DataFrame], label: str = DEFAULT_LABEL) -> dict[str, DataFrame]:
-    """Publish the four reports as public views over the stored current-state tables."""
-    users, work_log = tables["users"], tables["work_log"]
-    return {
-        "worker_roster": publish_view(worker_roster_report(users, label), "worker_roster"),
-        "time_by_reason": publish_view(time_by_reason_report(work_log, users, label), "time_by_reason"),
-        "production_detail": publish_view(
-            production_detail_report(work_log, tables["work_log_row"], users, label), "production_detail"
-        ),
-        "daily_timesheet": publish_view(
-            daily_timesheet_report(work_log, tables["interruptions"], users, label), "daily_timesheet"
-        ),
-    }
-
-
 def nightly_refresh(
-    spark: SparkSession, landing_dir: str, dest: str | None = None, as_of=LAST_RUN, label: str = DEFAULT_LABEL
+    spark: SparkSession,
+    landing_dir: str,
+    dest: str | None = None,
+    as_of=LAST_RUN,
+    label: str = DEFAULT_LABEL,
+    table_schema: str | None = None,
+    public_schema: str = PUBLIC_SCHEMA,
 ) -> DataFrame:
-    """Refresh the six tables, fail on a repeated key, then publish the reports.
+    """Refresh the six tables, fail on a repeated key, then publish the reports for all sessions.
 
     Returns one row per table and per published view with its row count.
     """
-    store = CurrentTables(spark, dest or new_work_dir(spark, "nightly"))
+    store = CurrentTables(spark, dest or new_work_dir(spark, "nightly"), table_schema)
     tables = refresh_tables(spark, landing_dir, store, as_of)
     assert_current_state_keys(tables)
-    views = publish_from_tables(tables, label)
+    views = publish_lasting_views(store, public_schema, label)
     counts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(kind).alias("step"), F.lit(name).alias("name"), "n_rows")
         for kind, group in (("table", tables), ("view", views))

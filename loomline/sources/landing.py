@@ -9,6 +9,7 @@ column types under the loads.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,26 @@ from loomline.entities import ENVELOPE_SCHEMA, Entity
 from loomline.session import use_utc
 
 
-def landing_path(landing_dir: str, ent: Entity) -> str:
-    return f"{landing_dir.rstrip('/')}/{ent.landing_table}.parquet"
+Landing = str | Mapping[str, str]
 
 
-def landing_scan(spark: SparkSession, landing_dir: str, ent: Entity) -> DataFrame:
+def landing_path(landing: Landing, ent: Entity) -> str:
+    """Where an entity's landing table is: below one folder, or as a mapping from entity names says.
+
+    A mapped location without a slash is a table of the catalog.
+    """
+    if isinstance(landing, str):
+        return f"{landing.rstrip('/')}/{ent.landing_table}.parquet"
+    return landing[ent.name]
+
+
+def landing_scan(spark: SparkSession, landing: Landing, ent: Entity) -> DataFrame:
     """All envelope rows of one entity's landing table."""
     use_utc(spark)
-    return spread_small_scan(spark.read.schema(ENVELOPE_SCHEMA).parquet(landing_path(landing_dir, ent)))
+    path = landing_path(landing, ent)
+    if "/" not in path:
+        return spark.table(path).select(*ENVELOPE_SCHEMA.names)
+    return spread_small_scan(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:

@@ -175,9 +175,9 @@ class CurrentTables:
             f"CREATE OR REPLACE VIEW {self.name(table)} ({', '.join(n + c for n, _, c in columns)}) {comment} "
             f"TBLPROPERTIES ({properties(self.labels | named)}) AS SELECT {', '.join(n for n, _, _ in columns)} FROM {new}"
         )
-        self.spark.createDataFrame([run], RUNS_SCHEMA).coalesce(1).write.mode("append").saveAsTable(
-            self.name("finished_runs"), format="parquet", path=f"{self.root}/finished_runs"
-        )
+        log = self.name("finished_runs")
+        place = {} if self.spark.catalog.tableExists(log) else {"path": f"{self.root}/finished_runs"}
+        self.spark.createDataFrame([run], RUNS_SCHEMA).coalesce(1).write.mode("append").saveAsTable(log, format="parquet", **place)
         if run[1] >= 2:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table, run[1] - 2)}")  # its files stay
 

@@ -108,7 +108,7 @@ def test_nightly_refresh_loads_checks_and_publishes(spark, sf0001):
     second = {(r.step, r.name): r.n_rows for r in refresh.nightly_refresh(spark, sf0001, dest=dest, as_of="2026-12-31T22:00:00").collect()}
     direct = loads.incremental_load_work_log(spark, sf0001).count()
     assert second[("table", "work_log")] == direct
-    assert spark.table("daily_timesheet").count() == second[("view", "daily_timesheet")]
+    assert spark.table("gold_layer.daily_timesheet").count() == second[("view", "daily_timesheet")]
 
 
 def test_key_check_fails_on_repeated_key(spark):
