@@ -30,19 +30,43 @@ def payload_schema(keys: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in seen])
 
 
-def parse_payload(payload: Column, keys: Iterable[str]) -> Column:
-    """Parse the JSON text once into a struct of string fields, NULL unless it is one valid JSON value.
+#: Key and value that close the list in which a payload is read.
+_END = "\u241c end"
+
 
-    The parser stops after the first value and lets single quotes pass, so the text
-    is read as the only element of an array: trailing text or a second value then
-    makes the array invalid or longer.
+def only_value(text: Column, dtype: T.DataType) -> Column:
+    """The JSON text as one value of ``dtype`` (a struct or map), NULL unless it is exactly one valid value.
+
+    Spark's parser stops after the first value and lets single quotes pass.  So the text is read as
+    the first element of an array whose second one is known: trailing text, a second value or an
+    early closing bracket leave anything but those two.
     """
     listed = F.from_json(
-        F.concat(F.lit("["), payload, F.lit("]")),
-        T.ArrayType(payload_schema(keys)),
-        {"allowSingleQuotes": "false"},
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END}"}}]')), T.ArrayType(dtype), {"allowSingleQuotes": "false"}
+    )
+    whole = F.transform(
+        F.array(listed),
+        lambda a: F.when((F.size(a) == 2) & F.get(a, F.lit(1)).getItem(_END).isNotNull(), F.get(a, F.lit(0))),
+    )
+    return F.get(whole, F.lit(0))
+
+
+def parse_payload(payload: Column, keys: Iterable[str]) -> Column:
+    """Parse the JSON text once into a struct of string fields, NULL unless it is one valid JSON value."""
+    return only_value(payload, payload_schema([*keys, _END]))
+
+
+def parse_object(payload: Column) -> Column:
+    """The payload as a map of top-level keys to value text; NULL unless it is one valid JSON object."""
+    return only_value(payload, T.MapType(T.StringType(), T.StringType()))
+
+
+def is_json(payload: Column) -> Column:
+    """Whether the text is exactly one valid JSON value of any kind."""
+    listed = F.from_json(
+        F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"}
     )
-    return F.get(F.transform(F.array(listed), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+    return F.coalesce((F.size(listed) == 2) & (F.get(listed, F.lit(1)) == _END), F.lit(False))
 
 
 def _container_at(payload: Column, key: str) -> Column:

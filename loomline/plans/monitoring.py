@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomline.entities import ENTITIES, Entity, entity
-from loomline.functions.payload import parse_payload, scalar_text, strict_cast
+from loomline.functions.payload import is_json, parse_object, parse_payload, scalar_text, strict_cast
 from loomline.session import new_work_dir
 from loomline.sources.landing import landing_scan
 
@@ -27,12 +27,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def payload_keys(payload: Column) -> Column:
     """Top-level keys of a JSON object payload in sending order (NULL unless it is an object)."""
-    return F.json_object_keys(payload)
-
-
-def as_object(payload: Column) -> Column:
-    """The payload as a map of top-level keys to value text; NULL unless it is a JSON object."""
-    return F.from_json(payload, T.MapType(T.StringType(), T.StringType()))
+    return F.when(parse_object(payload).isNotNull(), F.json_object_keys(payload))
 
 
 def last_value(entries: Column, key: str) -> Column:
@@ -47,9 +42,9 @@ def quarantine_reason(payload: Column, partitiontime: Column) -> Column:
     "is it an object" and "does it carry a pk".  Only a payload that is not an
     object is parsed again, to tell invalid JSON from another JSON value.
     """
-    obj = as_object(payload)
+    obj = parse_object(payload)
     pk = last_value(F.map_entries(obj), "pk")
-    not_object = F.when(F.try_parse_json(payload).isNull(), F.lit("unparsable")).otherwise(F.lit("not_object"))
+    not_object = F.when(~is_json(payload), F.lit("unparsable")).otherwise(F.lit("not_object"))
     return (
         F.when(payload.isNull(), F.lit("null_payload"))
         .when(obj.isNull(), not_object)
@@ -91,7 +86,7 @@ def landing_quarantine(spark: SparkSession, landing_dir: str, dest: str | None =
 
 def _last_value_per_key(payload: Column) -> Column:
     """``(key, value)`` entries of a JSON object where a repeated key keeps its last value."""
-    entries = F.reverse(F.map_entries(F.from_json(payload, T.MapType(T.StringType(), T.StringType()))))
+    entries = F.reverse(F.map_entries(parse_object(payload)))
     keys = F.transform(entries, lambda e: e["key"])
     firsts = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
     return F.reverse(firsts)
