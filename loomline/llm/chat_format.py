@@ -80,6 +80,23 @@ def visit_part(part: Column) -> Column:
     )
 
 
+def join_texts(content: Column) -> Column:
+    """Neighbouring text parts as one, so that no two of them make up a control string."""
+
+    def attached(part: Column) -> Column:
+        return F.coalesce(part["kind"].isin(*EXPANSION), F.lit(False))
+
+    def add(parts: Column, part: Column) -> Column:
+        last = F.try_element_at(parts, F.lit(-1))
+        both = F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit("")))
+        joined = F.concat(F.slice(parts, 1, F.size(parts) - 1), F.array(last.withField("text", both)))
+        apart = (F.size(parts) == 0) | attached(part) | attached(last)
+        return F.when(apart, F.concat(parts, F.array(part))).otherwise(joined).cast(f"array<{PART}>")
+
+    parts = content.cast(f"array<{PART}>")
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(f"array<{PART}>"), add))
+
+
 def format_conversations(messages: DataFrame) -> DataFrame:
     """One row per ``conv_id``: the formatted string, loss spans and attachments.
 
@@ -93,7 +110,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce(F.transform("content", visit_part), F.array()).alias("parts"),
+        F.coalesce(F.transform(join_texts(F.col("content")), visit_part), F.array()).alias("parts"),
     ).select(
         "conv_id",
         "turn",

@@ -83,9 +83,19 @@ class Block:
     tag: str
 
 
+#: Names that say what a page or article goes with, not what the element is: ``has-sidebar``, ``tag-menu``.
+_GOES_WITH = re.compile(r"(?:^|[-_])(?:has|with|without|no)[-_]|^(?:tag|category)[-_]", re.IGNORECASE)
+
+
 def hint_words(tag: str, attributes: list[tuple[str, str | None]]) -> tuple[str, ...]:
-    """A start tag's own name and the words of its class, id and role."""
-    named = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
+    """A start tag's own name and the words of its class, id and role.
+
+    Names on ``html`` and ``body`` hold for every block of the page, so they tell nothing.
+    """
+    if tag in ("html", "body"):
+        return (tag,)
+    names = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role")).split()
+    named = " ".join(name for name in names if not _GOES_WITH.search(name))
     return (tag, *re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", named).lower())) if named else (tag,)
 
 
@@ -144,6 +154,8 @@ class BlockReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # the only elements outside these two that a slash closes
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -266,14 +278,10 @@ def fit_pages(pages: list[str], seed: int = 0) -> crf.ChainModel:
 
 def train(pages: DataFrame) -> crf.ChainModel:
     """Fit on at most ``TRAINING_PAGES`` pages with an ``article`` element, drawn by a hash of their id."""
-    chosen = (
-        pages.where(F.col("html").contains("<article"))
-        .select(F.xxhash64("page_id").alias("h"), "page_id", F.col("html"))
-        .where(F.length("html") < 100_000)
-        .orderBy("h", "page_id")
-        .limit(TRAINING_PAGES)
-    )
-    return fit_pages([row.html for row in chosen.collect()])
+    marked = pages.where(F.col("html").contains("<article"))
+    ids = marked.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    chosen = marked.join(F.broadcast(ids), "page_id").select("page_id", "html").dropDuplicates(["page_id"])
+    return fit_pages([row.html for row in sorted(chosen.collect())])
 
 
 def extract_text(pages: DataFrame, model: crf.ChainModel) -> DataFrame:

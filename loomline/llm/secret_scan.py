@@ -42,7 +42,7 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
@@ -64,7 +64,7 @@ MORE_RULES = (
     Rule("google", r"AIza[0-9A-Za-z_-]{35}"),
     Rule("stripe", r"[sr]k_live_[0-9A-Za-z]{24,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("url_login", r"[a-z]+://[^\s:/@]{1,64}:[^\s:/@]{4,64}@[A-Za-z0-9.-]+"),
+    Rule("url_login", r"(?<![a-z])[a-z]+://[^\s:/@]{1,64}:[^\s:/@]{4,64}@[A-Za-z0-9.-]+"),
 )
 RULES = BASE_RULES + MORE_RULES
 

@@ -59,6 +59,10 @@ def unpack_numbers(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return value & _KEEP[size]
 
 
+#: Stands in a file for a missing doc_id.
+_NO_ID = -(1 << 63)
+
+
 def encode_file(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """One file's bytes."""
     ranked, place, seen = np.unique(ids, return_inverse=True, return_counts=True)
@@ -169,7 +173,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
         def flush() -> pa.RecordBatch:
             name = f"{uuid.uuid4().hex}.ids"
-            ids = np.array([-1 if d is None else d for d in doc_ids])
+            ids = np.array([_NO_ID if d is None else d for d in doc_ids], np.int64)
             counts = np.array([len(h) // 4 for h in held])
             with store.open_output_stream(f"{root}/ids/{name}") as out:
                 out.write(encode_file(ids, counts, np.frombuffer(b"".join(held), "<u4")))
@@ -223,9 +227,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     }
                 )
 
+    if files.isEmpty():
+        return spark.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long")
     content = spark.read.format("binaryFile").load(f"{folder}/ids").select("path", "content")
     decoded = content.mapInArrow(decode, "file string, doc_id long, at long, n_tokens long, ids_crc32 long")
-    return decoded.join(files, "file").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
+    return decoded.join(files, "file").select(
+        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
+        (F.col("before") + F.col("at")).alias("start"),
+        "n_tokens",
+        "ids_crc32",
+    )
 
 
 def document_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
