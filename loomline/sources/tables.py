@@ -37,18 +37,18 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 RUNS_SCHEMA = "table_name string, run long, version string, as_of timestamp, kind string"
 
 
-def with_partition_day(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION_COLUMN, F.to_date("partitiontime"))
+def with_partition_day(df: DataFrame, dated_by: str = "partitiontime") -> DataFrame:
+    return df.withColumn(PARTITION_COLUMN, F.to_date(dated_by))
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Write a table partitioned by the UTC day of ``partitiontime``.
+def write_partitioned(df: DataFrame, path: str, dated_by: str = "partitiontime") -> None:
+    """Write a table partitioned by the UTC day of ``dated_by``.
 
     The rebalance hint lets adaptive execution split a crowded day over several
     files and merge thin ones, so file sizes stay even whatever the day skew.
     """
     (
-        with_partition_day(df.drop(PARTITION_COLUMN))
+        with_partition_day(df.drop(PARTITION_COLUMN), dated_by)
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("errorifexists")
         .partitionBy(PARTITION_COLUMN)
@@ -75,14 +75,23 @@ class CurrentTables:
     """Current-state tables whose files lie below ``root``.
 
     ``schema`` names their schema in the catalog; by default it is derived from ``root``, so
-    the same root finds its tables again.  ``labels`` are stored with every table.
+    the same root finds its tables again.  ``labels`` are stored with every table.  ``dated_by``
+    names, per table, the column whose day a row is stored under; without it that is the landing day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | None = None, labels: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str | None = None,
+        labels: Mapping[str, str] | None = None,
+        dated_by: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema or f"tables_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
         self.labels = dict(labels or {})
+        self.dated_by = dict(dated_by or {})
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema}")
 
     def name(self, table: str, run: int | None = None) -> str:
@@ -146,8 +155,9 @@ class CurrentTables:
         replaced = {str(day or NO_DAY) for day in days or ()}
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
         if days is None or replaced:
-            write_partitioned(rows, folder)
-            written = self.spark.read.schema(with_partition_day(rows).schema).parquet(folder)
+            dated_by = self.dated_by.get(table, "partitiontime")
+            write_partitioned(rows, folder, dated_by)
+            written = self.spark.read.schema(with_partition_day(rows, dated_by).schema).parquet(folder)
             held = {day: at for day, at in held.items() if day not in replaced} | day_folders(written)
         self._swap(table, rows.schema, folder, held, Row(table, 0 if last is None else last.run + 1, version, as_of, kind))
 
@@ -198,6 +208,26 @@ class CurrentTables:
         last = self._last(table)
         return self.spark.table(self.name(table, last.run - 1)).drop(PARTITION_COLUMN) if last and last.run else None
 
+    def changes(self, table: str, since_run: int | None) -> DataFrame | None:
+        """Rows that ``table`` gained (``_copies`` above 0) or lost (below 0) after run ``since_run``.
+
+        Only days with other files than before are read.  None if that run's table is no longer kept.
+        """
+        last = self._last(table)
+        if last is None or since_run not in (last.run, last.run - 1):
+            return None
+        then, now = (self.spark.table(self.name(table, run)) for run in (since_run, last.run))
+        before, after = day_folders(then), day_folders(now)
+        moved = [day for day in before.keys() | after.keys() if before.get(day) != after.get(day)]
+        days = F.coalesce(F.col(PARTITION_COLUMN).cast("string"), F.lit(NO_DAY)).isin(moved)
+        return row_changes(then.where(days).drop(PARTITION_COLUMN), now.where(days).drop(PARTITION_COLUMN))
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows held a different number of times in two versions of a table, with the difference ``_copies``."""
+    versions = before.withColumn("_copies", F.lit(-1)).unionByName(after.withColumn("_copies", F.lit(1)))
+    return versions.groupBy(*before.columns).agg(F.sum("_copies").alias("_copies")).where(F.col("_copies") != 0)
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a report under a stable name in this session (a view over the lazy plan).
