@@ -252,7 +252,7 @@ def run_backfill(
 # ------------------------------------------------------ nightly history replay
 
 
-def _first_run_day(inserttime: Column, run_hour: int) -> Column:
+def first_run_day(inserttime: Column, run_hour: int) -> Column:
     """The UTC day of the first nightly run at ``run_hour`` that sees a message inserted at ``inserttime``."""
     day = F.to_date(inserttime)
     cutoff = F.to_timestamp(day) + F.make_dt_interval(F.lit(0), F.lit(run_hour))
@@ -286,7 +286,7 @@ def replay_nightly(
 
     msgs = (
         extract(landing.where(full_load_window()), ent)
-        .withColumn("_lo", F.greatest(_first_run_day(F.col("inserttime_tstamp"), run_hour), F.lit(first_night)))
+        .withColumn("_lo", F.greatest(first_run_day(F.col("inserttime_tstamp"), run_hour), F.lit(first_night)))
         .withColumn("_hi", F.least(F.date_add(F.to_date("partitiontime"), lookback_days - 1), F.lit(last_night)))
         .withColumn("_seen", F.col("_lo") <= F.col("_hi"))
         .withColumn("_in_first", F.col("inserttime_tstamp") <= F.lit(first_run))
