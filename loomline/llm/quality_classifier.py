@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from loomline.llm import crf
 from loomline.llm.text_arrays import IS_SPACE, Texts, texts_of
 
-#: Labelled documents the model is fitted on at most, and lines read of each.
+#: Labelled documents the model is fitted on at most; all of their lines are read.
 TRAINING_DOCUMENTS = 3000
-TRAINING_LINES = 100
 
 SYMBOLS = b"#*$%&|<>"
 _byte = np.arange(256)
@@ -174,7 +173,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
             for texts in texts_of(batch["text"]):
                 shape, size, owner = line_shapes(texts)
                 starts = np.searchsorted(owner, np.arange(len(texts.bounds) - 1))
-                ends = np.minimum(np.searchsorted(owner, np.arange(len(texts.bounds) - 1), side="right"), starts + TRAINING_LINES)
+                ends = np.searchsorted(owner, np.arange(len(texts.bounds) - 1), side="right")
                 yield pa.RecordBatch.from_pydict(
                     {
                         "quality": pa.array(batch["quality"][texts.first : texts.first + len(starts)].cast(pa.int32())),
