@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,8 @@ PIECES = 64
 BLOCK_SHINGLES = 1 << 16
 #: Two similar sets meet on one posted list, and on one more for so many shingles of the smaller set.
 MEETING_SHARE = 20
+#: Bits of a posted list's number.  Two lists that share one only add a candidate.
+LIST_BITS = 48
 #: Slots of the filter that passes over texts without a similar one; it is never larger than this.
 FILTER_SLOTS = 1 << 19
 
@@ -123,16 +126,18 @@ def list_lengths(docs: DataFrame) -> np.ndarray:
 
 
 def short_lists(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The shingles with the shortest lists, as many as it takes to meet every similar set often enough.
+    """The numbers of the shortest lists, ascending, as many as it takes to meet every similar set often enough.
 
     Of ``n`` shingles a similar set lacks at most a fifth.  So among the first ``n / 5 + m`` in
-    an order that all sets keep, the two have ``m`` in common, if both post that many.
+    an order that all sets keep, the two have ``m`` in common, if both post that many.  A list's
+    number is the first ``LIST_BITS`` bits of its shingle: ascending short numbers store well.
     """
     n = len(shingles)
     needed = n - (SIMILAR_PERCENT * n + 99) // 100 + 1 + n // MEETING_SHARE if n else 0
     level = levels[_counter(shingles)]
     rare = shingles[level == 0]
-    return rare[:needed] if len(rare) >= needed else shingles[np.lexsort((shingles, level))[:needed]]
+    chosen = rare[:needed] if len(rare) >= needed else np.sort(shingles[np.lexsort((shingles, level))[:needed]])
+    return (chosen >> np.uint64(64 - LIST_BITS)).view(np.int64)
 
 
 class InvertedIndex:
@@ -178,15 +183,25 @@ class Block:
     sets: list[np.ndarray]
 
     @classmethod
-    def of(cls, rows: pa.StructScalar) -> Block:
-        ids, prints, copies, shingles = (rows.values.field(k) for k in ("id", "set_id", "copies", "shingles"))
-        block = cls(ids.to_pylist(), prints.to_pylist(), np.array(copies), [np.frombuffer(s.as_py(), np.uint64) for s in shingles])
-        seen: set[tuple[int, int]] = set()
-        for i, key in enumerate(zip(block.ids, block.prints)):
-            if key in seen:  # a repeated row, whose copies are counted already
-                block.copies[i] = 0
-            seen.add(key)
-        return block
+    def of(cls, rows: pa.ListScalar) -> Block:
+        """The sets of compressed texts.
+
+        A text that another row has under the same id doesn't stand for the set, and a repeated
+        row does so once.
+        """
+        unpack = zstandard.ZstdDecompressor().decompress
+        packed = pa.array([unpack(t.as_py()) for t in rows.values.field("packed")], pa.large_binary()).cast(pa.large_string())
+        sets = [s for texts in texts_of(packed) for s in shingle_sets(texts)]
+        chosen: dict[tuple[int, int], tuple[int, np.ndarray]] = {}
+        for i, set_id, copies, shingles in zip(*(rows.values.field(k).to_pylist() for k in ("id", "set_id", "copies")), sets, strict=True):
+            if set_print(shingles) == set_id:
+                chosen[i, set_id] = copies, shingles
+        return cls(
+            [i for i, _ in chosen],
+            [set_id for _, set_id in chosen],
+            np.array([copies for copies, _ in chosen.values()], np.int64),
+            [shingles for _, shingles in chosen.values()],
+        )
 
 
 def search_blocks(ours: Block, theirs: Block, same: bool) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
@@ -239,7 +254,7 @@ def link_sets(docs: DataFrame) -> DataFrame:
                 prints = [int(set_print(s)) for s in sets]
                 lists = []
                 for number, shingles in zip(prints, sets):
-                    lists.append(short_lists(shingles[:0] if number in seen else shingles, levels).view(np.int64))
+                    lists.append(short_lists(shingles[:0] if number in seen else shingles, levels))
                     seen.add(number)
                 ends = np.cumsum([0, *map(len, lists)])
                 yield pa.RecordBatch.from_pydict(
@@ -251,7 +266,10 @@ def link_sets(docs: DataFrame) -> DataFrame:
                     }
                 )
 
-    docs.mapInArrow(post, "doc_id long, n_shingles long, set_id long, lists array<long>").write.parquet(f"{folder}/posted")
+    # The second version of the format stores ascending numbers by their differences.
+    docs.mapInArrow(post, "doc_id long, n_shingles long, set_id long, lists array<long>").write.option(
+        "parquet.writer.version", "PARQUET_2_0"
+    ).parquet(f"{folder}/posted")
     posted = spark.read.parquet(f"{folder}/posted")
     # Copies of one text may be a large part of all rows, so they are dealt over shares of their set.
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -315,28 +333,20 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fir
     dealt = spark.read.parquet(f"{folder}/dealt")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
         for batch in batches:
-            for texts in texts_of(batch["text"]):
-                sets = shingle_sets(texts)
-                part = batch.slice(texts.first, len(sets))
-                # Another text under the same doc_id is not the one that stands for the set.
-                meant = np.array([set_print(s) for s in sets], np.int64) == part["set_id"].to_numpy()
-                rows = pa.RecordBatch.from_arrays(
-                    [*(part[name] for name in kept), pa.array([s.tobytes() for s in sets], pa.binary())], [*kept, "shingles"]
-                )
-                yield rows.filter(pa.array(meant))
+            packed = [compress((text or "").encode()) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(packed, pa.binary())], ["id", "packed"])
 
-    kept = ["id", "set_id", "copies", "family", "block"]
+    # Texts travel compressed; their sets, which hold a hash for every word, would be several times larger.
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
     slots = dealt.select(slot).distinct()
     likely = docs.withColumnRenamed("doc_id", "id").withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    likely.join(dealt, "id").select(*kept, "text").mapInArrow(
-        pack, "id long, set_id long, copies long, family long, block long, shingles binary"
-    ).write.parquet(f"{folder}/sets")
+    likely.select("id", "text").mapInArrow(pack, "id long, packed binary").join(dealt, "id").write.parquet(f"{folder}/sets")
     blocks = (
         spark.read.parquet(f"{folder}/sets")
         .groupBy("family", "block")
-        .agg(F.collect_list(F.struct("id", "set_id", "copies", "shingles")).alias("sets"))
+        .agg(F.collect_list(F.struct("id", "set_id", "copies", "packed")).alias("sets"))
     )
     on_lists = shared.select("list", "set_id", "meetings").join(families, "set_id").groupBy("list", "family").agg(F.min("meetings").alias("fewest"))
     others = on_lists.select("list", F.col("family").alias("other"), F.col("fewest").alias("other_fewest"))
