@@ -25,7 +25,8 @@ from loomline.session import new_work_dir
 
 #: Labelled documents the classifier is fitted on at most.
 TRAINING_DOCUMENTS = 4000
-VOCABULARY = 1 << 14
+#: The learning library wants a bound on the vocabulary; its largest one leaves no word out.
+ALL_WORDS = (1 << 31) - 1
 STEPS = 25
 
 #: Signs that count, and the word that stands for a text with more than one to ten characters.
@@ -107,7 +108,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, n_domains: int) -> DomainM
     lone = DomainModel([40.0 * (i == (seen[0] if seen else 0)) for i in range(n_domains)], {})
     if len(seen) < 2 or training.select(F.explode("words")).isEmpty():
         return lone
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, minDF=2, binary=True).fit(training)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=ALL_WORDS, minDF=2, binary=True).fit(training)
     model = LogisticRegression(labelCol="domain", family="multinomial", regParam=3e-3, elasticNetParam=1.0, maxIter=40).fit(
         counter.transform(training)
     )

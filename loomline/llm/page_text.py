@@ -214,6 +214,12 @@ def self_labels(blocks: list[Block]) -> list[int]:
     ]
 
 
+def running_text(blocks: list[Block]) -> list[int]:
+    """1 for blocks of running text outside boilerplate parts, for pages that don't mark their article."""
+    boilerplate = {w for name in _BOILERPLATE for w in HINTS[name].split()}
+    return [int(len(b.text) >= 80 and b.linked < 0.3 and boilerplate.isdisjoint(b.ancestors)) for b in blocks]
+
+
 def layouts(blocks: list[Block], labels: list[int], rng: random.Random) -> tuple[list[Block], list[int]]:
     """The same article under a layout drawn at random, with other page parts made of its own text."""
     article = [b for b, y in zip(blocks, labels, strict=True) if y]
@@ -261,11 +267,13 @@ def layouts(blocks: list[Block], labels: list[int], rng: random.Random) -> tuple
 
 
 def fit_pages(pages: list[str], seed: int = 0) -> crf.ChainModel:
-    """Fit on pages that mark their article; pages that don't are passed over."""
+    """Fit on pages that mark their article or, if none does, on the running text of all."""
     rng, rows, labels, lengths = random.Random(seed), [], [], []
-    for html in pages:
-        blocks = read_blocks(html)
-        marked = self_labels(blocks)
+    read = [read_blocks(html) for html in pages]
+    labelled = [self_labels(blocks) for blocks in read]
+    if not any(map(any, labelled)):
+        labelled = [running_text(blocks) for blocks in read]
+    for blocks, marked in zip(read, labelled, strict=True):
         if not any(marked):
             continue
         for shown, y in [(blocks, marked), *(layouts(blocks, marked, rng) for _ in range(LAYOUTS))]:
@@ -277,10 +285,16 @@ def fit_pages(pages: list[str], seed: int = 0) -> crf.ChainModel:
 
 
 def train(pages: DataFrame) -> crf.ChainModel:
-    """Fit on at most ``TRAINING_PAGES`` pages with an ``article`` element, drawn by a hash of their id."""
-    marked = pages.where(F.col("html").contains("<article"))
-    ids = marked.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
-    chosen = marked.join(F.broadcast(ids), "page_id").select("page_id", "html").dropDuplicates(["page_id"])
+    """Fit on at most ``TRAINING_PAGES`` pages drawn by a hash of their id, those with an ``article`` element first."""
+    marked = F.coalesce(F.col("html").contains("<article"), F.lit(False))
+    ids = (
+        pages.groupBy("page_id")
+        .agg(F.max(marked).alias("marked"))
+        .orderBy(F.desc("marked"), F.xxhash64("page_id"), "page_id")
+        .limit(TRAINING_PAGES)
+    )
+    drawn = pages.select("page_id", "html").join(F.broadcast(ids), "page_id").where(marked == F.col("marked"))
+    chosen = drawn.select("page_id", F.coalesce("html", F.lit("")).alias("html")).dropDuplicates(["page_id"])
     return fit_pages([row.html for row in sorted(chosen.collect())])
 
 

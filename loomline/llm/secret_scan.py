@@ -48,12 +48,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-#: What follows a private key's first line: everything up to its last line or, where that is missing, the
+#: What follows a private key's first line: everything up to its last line, if a long run of base64 stands
+#: in between (prose may name both lines).  Where the last line is missing, the
 #: header lines, long runs and whole lines of base64 that come next.  Line ends may be written as escapes.
 _LINE_END = r"(?:[\r\n]|\\+[rn])"
 _MARGIN = r"""(?:[\s>|"'+,]|\\+[rnt])"""
 _KEY_BODY = (
-    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:(?=(?>(?:(?!-----(?:BEGIN|END) )[\s\S])*?[A-Za-z0-9+/]{24}))(?:(?!-----BEGIN )[\s\S])*?-----END (?:[A-Z]+ )*PRIVATE KEY-----"
     rf"|(?:{_LINE_END}++[ \t>]*+(?:Proc-Type|DEK-Info): [^\r\n\\]*+)*+"
     rf"(?:{_MARGIN}*+[A-Za-z0-9+/]{{24,}}+=*+|{_LINE_END}{_MARGIN}*+[A-Za-z0-9+/]++=*+(?=[ \t\"',]*+(?:{_LINE_END}|\Z)))*+)"
 )

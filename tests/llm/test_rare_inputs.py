@@ -2,10 +2,11 @@
 
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loomline.llm import chat_format, page_text, secret_scan, token_files
+from loomline.llm import chat_format, page_text, secret_scan, text_arrays, token_files
 
 
 @pytest.mark.parametrize(
@@ -47,3 +48,23 @@ def test_token_files_of_no_documents_and_of_lost_ids(spark, tmp_path):
         token_files.write_token_files(rows, tokenizer, f"file://{tmp_path}/{name}")
         found = token_files.read_token_files(spark, f"file://{tmp_path}/{name}").orderBy("start").collect()
         assert [r.doc_id for r in found] == ids
+
+
+def test_prose_that_names_both_key_lines_keeps_its_words():
+    first, last = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    scanner = secret_scan.Scanner()
+    for text, clean in (
+        (f"It starts with {first} and, many lines later, ends with {last}.", f"It starts with [REDACTED] and, many lines later, ends with {last}."),
+        (f"{first}\n{'MIIEvQx+/' * 7}\nZg==\n{last}.", "[REDACTED]."),
+    ):
+        spans = scanner.spans(next(text_arrays.texts_of(pa.array([text]))), [text])[0]
+        assert secret_scan.redact(text, spans) == clean
+
+
+def test_pages_without_any_article_element_still_give_text(spark):
+    story = [f"The river rose in night {i}, and the whole town was awake long before the bells of the old church." for i in range(6)]
+    body = "".join(f"<p>{line}</p>" for line in story)
+    html = f'<body><nav><a href="/">Home</a></nav><div>{body}</div><div class="footer"><p>All rights reserved.</p></div></body>'
+    pages = spark.createDataFrame([(i, "u", html) for i in range(20)] + [(20, "u", None)], "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in page_text.extract_text(pages, page_text.train(pages)).collect()}
+    assert texts == {**{i: "\n\n".join(story) for i in range(20)}, 20: ""}
