@@ -20,6 +20,8 @@ from loomline.session import use_utc
 
 Landing = str | Mapping[str, str]
 
+LANDING_TASKS = "spark.loomline.landing.tasks"
+
 
 def landing_path(landing: Landing, ent: Entity) -> str:
     """Where an entity's landing table is: below one folder, or as a mapping from entity names says.
@@ -37,22 +39,18 @@ def landing_scan(spark: SparkSession, landing: Landing, ent: Entity) -> DataFram
     path = landing_path(landing, ent)
     if "/" not in path:
         return spark.table(path).select(*ENVELOPE_SCHEMA.names)
-    return spread_small_scan(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
+    return spread_rows(spark.read.schema(ENVELOPE_SCHEMA).parquet(path))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal the rows over as many tasks as the setting ``spark.loomline.landing.tasks`` says, if it is set.
 
-    Payload parsing is the costly step of every load and runs in the scan's
-    tasks.  A landing table of a few large files (one row group each) would
-    parse in one or two tasks, so such a scan is redistributed round-robin
-    first.  A large landing area already splits into many more tasks than
-    cores, and is left as it is (no extra shuffle).
+    Payloads are parsed in the scan's tasks.  A landing table of a few files, each one row
+    group, is then parsed in as few tasks; dealing its rows out first costs a shuffle and
+    uses all cores.  Large landing areas split well by themselves and need no setting.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(LANDING_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def as_timestamp(value: dt.datetime | dt.date | str) -> dt.datetime:

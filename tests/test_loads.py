@@ -1,6 +1,8 @@
 import pytest
 
+from loomline.entities import ENTITIES
 from loomline.plans import loads, loads_sql
+from loomline.sources import landing
 from tests.oracle import assert_same
 
 LOADS = [
@@ -22,3 +24,15 @@ def test_load_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", LOADS[:6], ids=[j.__name__ for j, _ in LOADS[:6]])
 def test_load_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_landing_rows_are_dealt_out_only_where_the_session_asks(spark, sf0001):
+    entity = next(iter(ENTITIES.values()))
+    plain = landing.landing_scan(spark, sf0001, entity)
+    spark.conf.set(landing.LANDING_TASKS, "5")
+    try:
+        dealt = landing.landing_scan(spark, sf0001, entity)
+    finally:
+        spark.conf.unset(landing.LANDING_TASKS)
+    assert dealt.rdd.getNumPartitions() == 5 != plain.rdd.getNumPartitions()
+    assert dealt.exceptAll(plain).isEmpty() and plain.count() == dealt.count()
