@@ -29,6 +29,8 @@ from loomline.session import new_work_dir
 
 BLOCK_VECTORS = 2048
 BLOCK_QUERIES = 512
+#: Blocks of vectors that share one copy of the queries: one each in tables of few blocks, so that all cores have work.
+GROUP_BLOCKS, LEAST_GROUPS = 16, 64
 SLICES = 4
 
 
@@ -89,17 +91,26 @@ def exact_best(queries: np.ndarray, vectors: np.ndarray, vec_ids: np.ndarray, fo
 
 
 def _meet(vectors: DataFrame, queries: DataFrame, n_vectors: int, n_queries: int) -> DataFrame:
-    """One row per pair of a block of vectors and a block of queries."""
+    """One row per pair of a block of vectors and a block of queries.
+
+    The queries are copied to every group of blocks.  These copies outgrow the table they come from
+    by far, which Spark's estimate does not see, so the join is told to shuffle and not to broadcast them.
+    """
     n_blocks = max(1, math.ceil(n_vectors / BLOCK_VECTORS))
-    held = vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")).agg(
-        F.collect_list(F.struct("id", "components")).alias("vectors")
+    n_groups = max(min(n_blocks, LEAST_GROUPS), math.ceil(n_blocks / GROUP_BLOCKS))
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks))
+    held = (
+        vectors.select("id", "components", block.alias("block"), (block % n_groups).alias("group"))
+        .repartition("group")
+        .groupBy("group", "block")
+        .agg(F.collect_list(F.struct("id", "components")).alias("vectors"))
     )
     asked = (
         queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(max(1, math.ceil(n_queries / BLOCK_QUERIES)))).alias("query_block"))
         .agg(F.collect_list(F.struct("id", "components", "cutoff")).alias("queries"))
-        .select("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"))
+        .select("queries", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_groups - 1).cast("long"))).alias("group"))
     )
-    return asked.join(held, "block").select("vectors", "queries", "block")
+    return asked.join(held.hint("merge"), "group").select("vectors", "queries", "block")
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
