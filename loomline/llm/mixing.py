@@ -76,12 +76,17 @@ class DomainModel:
         """What each domain's probability is in proportion to, from the words of a text."""
         scores = F.array(*map(F.lit, self.offsets))
         if self.weights:
-            chosen = F.array(*map(F.lit, self.weights))
-            weights = F.map_from_arrays(chosen, F.array(*[F.array(*map(F.lit, w)) for w in self.weights.values()]))
+            # Words hold no space, so one text carries all of them and one all weights.  Spark makes a constant
+            # of each, where an expression per number would fill the driver's memory with plans.
+            n = len(self.offsets)
+            chosen = F.split(F.lit(" ".join(self.weights)), " ")
+            weights = F.split(F.lit(" ".join(repr(x) for w in self.weights.values() for x in w)), " ").cast("array<double>")
             scores = F.aggregate(
                 F.array_intersect(words, chosen),
                 scores,
-                lambda total, word: F.zip_with(total, weights[word], lambda a, b: a + b),
+                lambda total, word: F.zip_with(
+                    total, F.slice(weights, (F.array_position(chosen, word) * n - (n - 1)).cast("int"), n), lambda a, b: a + b
+                ),
             )
         return F.transform(scores, lambda x: F.exp(F.greatest(F.lit(-50.0), F.least(F.lit(50.0), x))))
 
