@@ -65,8 +65,9 @@ _NO_ID = -(1 << 63)
 
 def encode_file(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
     """One file's bytes."""
-    ranked, place, seen = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-seen, kind="stable")
+    distinct = pa.array(ids).dictionary_encode()
+    ranked, place = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+    order = np.lexsort((ranked, -np.bincount(place, minlength=len(ranked))))
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
     control, data = pack_numbers(rank[place])
@@ -100,7 +101,7 @@ def decode_file(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never cross white space, word by word.
 
-    Words that were seen before are looked up.  New words of Latin text are cut as the
+    Words that were seen before are looked up, and so are the pieces of new ones.  New words of Latin text are cut as the
     tokenizer cuts them and go to its vocabulary model directly; texts with any other
     character, with a capital whose small letter is not Latin text here, or with what may
     be a special token, go through the whole tokenizer.
@@ -117,11 +118,13 @@ class WordEncoder:
         byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.written = str.maketrans({c: byte_level.pre_tokenize_str(c)[0][0] for c in latin})
         self.known = _Known(self._encode_word)
+        self.known_pieces = _Known(self._encode_piece)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(piece.translate(self.written))], "<u4").tobytes()
 
     def _encode_word(self, word: str) -> bytes:
-        model = self.tokenizer.model
-        ids = [t.id for piece in self.pieces.findall(word) for t in model.tokenize(piece.translate(self.written))]
-        return np.array(ids, "<u4").tobytes()
+        return b"".join(map(self.known_pieces.__getitem__, self.pieces.findall(word)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -129,6 +132,8 @@ class WordEncoder:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
+        if len(self.known_pieces) > KNOWN_WORDS:
+            self.known_pieces.clear()
         return b"".join(map(self.known.__getitem__, text.lower().split()))
 
 
