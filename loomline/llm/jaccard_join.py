@@ -45,7 +45,7 @@ BLOCK_SHINGLES = 1 << 16
 MEETING_SHARE = 20
 #: Bits of a posted list's number.  Two lists that share one only add a candidate.
 LIST_BITS = 48
-#: Slots of the filter that passes over texts without a similar one; it is never larger than this.
+#: Slots of the filter that passes over texts not asked for, of 64 bits each; it is never larger than this.
 FILTER_SLOTS = 1 << 19
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -89,11 +89,12 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
-def list_lengths(docs: DataFrame) -> np.ndarray:
-    """A sketch of how many documents hold a shingle: its level, by the shingle's first bits.
+def measure_sets(docs: DataFrame, folder: str) -> tuple[DataFrame, np.ndarray]:
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every document, and a sketch of how many documents hold a shingle.
 
-    Every document is counted into a fixed number of counters.  Level 0 is the usual load of
-    a counter, higher levels are powers of two above it.  The result has a byte per counter.
+    The sketch has a shingle's level, by its first bits.  Every document is counted into a fixed
+    number of counters.  Level 0 is the usual load of a counter, higher levels are powers of two
+    above it.  There is a byte per counter.
     """
     piece = COUNTERS // PIECES
 
@@ -101,28 +102,43 @@ def list_lengths(docs: DataFrame) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for texts in texts_of(batch["text"]):
-                total += np.bincount(_counter(np.concatenate(shingle_sets(texts))), minlength=COUNTERS)
+                sets = shingle_sets(texts)
+                total += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch["doc_id"].slice(texts.first, len(sets)),
+                        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                        "set_id": pa.array([set_print(s) for s in sets], pa.int64()),
+                        "piece": pa.nulls(len(sets), pa.int32()),
+                        "counts": pa.nulls(len(sets), pa.binary()),
+                    }
+                )
         if total.any():
+            compress = zstandard.ZstdCompressor().compress
+            none = pa.nulls(PIECES, pa.int64())
+            counts = [compress(p.astype("<u4").tobytes()) for p in total.reshape(-1, piece)]
             yield pa.RecordBatch.from_pydict(
-                {"piece": np.arange(PIECES, dtype=np.int32), "counts": [p.astype("<u4").tobytes() for p in total.reshape(-1, piece)]}
+                {"doc_id": none, "n_shingles": none, "set_id": none, "piece": np.arange(PIECES, dtype=np.int32), "counts": counts}
             )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
-                totals[number] = totals.get(number, 0) + np.frombuffer(counts.as_py(), "<u4").astype("<i8")
+                totals[number] = totals.get(number, 0) + np.frombuffer(unpack(counts.as_py()), "<u4").astype("<i8")
         for number, counts in totals.items():
             yield pa.RecordBatch.from_pydict({"piece": pa.array([number], pa.int32()), "counts": [counts.tobytes()]})
 
-    schema = "piece int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema).collect()
+    docs.mapInArrow(count, "doc_id long, n_shingles long, set_id long, piece int, counts binary").write.parquet(f"{folder}/measured")
+    measured = docs.sparkSession.read.parquet(f"{folder}/measured")
+    pieces = measured.where("piece is not null").select("piece", "counts")
     total = np.zeros(COUNTERS)
-    for row in rows:
+    for row in pieces.repartition("piece").mapInArrow(add, "piece int, counts binary").collect():
         total[row.piece * piece : (row.piece + 1) * piece] = np.frombuffer(row.counts, "<i8")
     usual = np.median(total)
     above = np.maximum(1, total - (usual + 8 * np.sqrt(usual) + 8))
-    return np.ceil(np.log2(above)).astype(np.uint8)
+    return measured.where("piece is null").drop("piece", "counts"), np.ceil(np.log2(above)).astype(np.uint8)
 
 
 def short_lists(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -130,7 +146,7 @@ def short_lists(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
     Of ``n`` shingles a similar set lacks at most a fifth.  So among the first ``n / 5 + m`` in
     an order that all sets keep, the two have ``m`` in common, if both post that many.  A list's
-    number is the first ``LIST_BITS`` bits of its shingle: ascending short numbers store well.
+    number is the first ``LIST_BITS`` bits of its shingle.
     """
     n = len(shingles)
     needed = n - (SIMILAR_PERCENT * n + 99) // 100 + 1 + n // MEETING_SHARE if n else 0
@@ -234,6 +250,19 @@ def search_blocks(ours: Block, theirs: Block, same: bool) -> tuple[list[tuple[in
     return links, similar, their_similar
 
 
+def mark_likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_likely``: true for every ``doc_id`` that is in ``ids``, and for few others.
+
+    The filter has a fixed greatest size, so it goes to every task, and rows that it leaves out need no join.
+    """
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * FILTER_SLOTS))
+    slot, place = F.floor(bit / 64).alias("_slot"), (bit % 64).cast("int").alias("_place")
+    slots = ids.select(slot, place).groupBy("_slot").agg(F.bit_or(F.expr("shiftleft(1L, _place)")).alias("_bits"))
+    return docs.select("*", slot, place).join(F.broadcast(slots), "_slot", "left").select(
+        *(docs[c] for c in docs.columns), F.coalesce(F.getbit("_bits", "_place") == 1, F.lit(False)).alias("_likely")
+    )
+
+
 def link_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
@@ -244,57 +273,51 @@ def link_sets(docs: DataFrame) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "shingle-sets")
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    levels = list_lengths(docs)
+    measured, levels = measure_sets(docs, folder)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # sets this task has posted; their further copies post nothing
         for batch in batches:
             for texts in texts_of(batch["text"]):
-                sets = shingle_sets(texts)
-                prints = [int(set_print(s)) for s in sets]
-                lists = []
-                for number, shingles in zip(prints, sets):
-                    lists.append(short_lists(shingles[:0] if number in seen else shingles, levels))
-                    seen.add(number)
-                ends = np.cumsum([0, *map(len, lists)])
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch["doc_id"].slice(texts.first, len(sets)),
-                        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                        "set_id": pa.array(prints, pa.int64()),
-                        "lists": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists))),
-                    }
-                )
+                sets = {int(set_print(s)): s for s in shingle_sets(texts) if len(s)}
+                fresh = [number for number in sets if number not in seen]
+                seen.update(fresh)
+                if fresh:
+                    lists = [short_lists(sets[number], levels) for number in fresh]
+                    least_similar = np.array([(SIMILAR_PERCENT * len(sets[number]) + 99) // 100 for number in fresh])
+                    n = [len(numbers) for numbers in lists]
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "list": np.concatenate(lists),
+                            "set_id": np.repeat(np.array(fresh, np.int64), n),
+                            "meetings": np.repeat((1 + least_similar // MEETING_SHARE).astype(np.int32), n),
+                        }
+                    )
 
-    # The second version of the format stores ascending numbers by their differences.
-    docs.mapInArrow(post, "doc_id long, n_shingles long, set_id long, lists array<long>").write.option(
-        "parquet.writer.version", "PARQUET_2_0"
-    ).parquet(f"{folder}/posted")
-    posted = spark.read.parquet(f"{folder}/posted")
     # Copies of one text may be a large part of all rows, so they are dealt over shares of their set.
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = posted.where("n_shingles > 0").select(
+    members = measured.where("n_shingles > 0").select(
         "doc_id", "n_shingles", "set_id", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share")
     )
     in_share = members.groupBy("set_id", "n_shingles", "share").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
     first = in_share.groupBy("set_id", "n_shingles").agg(F.min("least").alias("id"), F.sum("rows").alias("copies"))
 
-    least_similar = F.floor((SIMILAR_PERCENT * F.col("n_shingles") + 99) / 100)
     on_list = Window.partitionBy("list")
-    posted.select(
-        F.explode("lists").alias("list"), "set_id", (1 + F.floor(least_similar / MEETING_SHARE)).cast("int").alias("meetings")
-    ).withColumns({"leader": F.min("set_id").over(on_list), "last": F.max("set_id").over(on_list)}).where(
-        F.col("leader") < F.col("last")
-    ).drop("last").dropDuplicates(["list", "set_id"]).write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-    shared.groupBy("set_id", "leader").agg(F.count("*").alias("count"), F.min("meetings").alias("meetings")).groupBy("set_id").agg(
-        F.max(F.struct("count", "leader")).alias("most"), F.sum("count").alias("lists"), F.min("meetings").alias("meetings")
-    ).where(F.col("lists") >= F.col("meetings")).select("set_id", F.col("most.leader").alias("family")).write.parquet(
-        f"{folder}/families"
+    shared = (
+        docs.select("text")
+        .mapInArrow(post, "list long, set_id long, meetings int")
+        .withColumns({"leader": F.min("set_id").over(on_list), "last": F.max("set_id").over(on_list)})
+        .where(F.col("leader") < F.col("last"))
+        .drop("last")
+        .dropDuplicates(["list", "set_id"])
     )
+    # A set's lists stand on many tasks one by one: they are sent as they are, and gathered once.
+    shared.repartition("set_id").groupBy("set_id").agg(
+        F.mode("leader", True).alias("family"), F.collect_list("list").alias("lists"), F.min("meetings").alias("meetings")
+    ).where(F.size("lists") >= F.col("meetings")).write.parquet(f"{folder}/families")
     families = spark.read.parquet(f"{folder}/families")
 
-    found = search_families(docs, shared, families, first, folder)
+    found = search_families(docs, families, first, folder)
     similar = found.where("similar > 0").groupBy(F.col("a").alias("id"), "set_id").agg(F.sum("similar").alias("similar"))
     counted = first.join(similar, ["id", "set_id"], "left").select(
         "set_id", "n_shingles", "id", (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("n_links")
@@ -307,14 +330,14 @@ def link_sets(docs: DataFrame) -> DataFrame:
         groups.join(linked, "id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id"), "n_links")
         .unionByName(
-            posted.where("n_shingles = 0").select(
+            measured.where("n_shingles = 0").select(
                 "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links")
             )
         )
     )
 
 
-def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, first: DataFrame, folder: str) -> DataFrame:
+def search_families(docs: DataFrame, families: DataFrame, first: DataFrame, folder: str) -> DataFrame:
     """What searches between families that share a list find.
 
     Rows with ``b`` are links ``a``, ``b`` between similar sets.  Rows without it have the
@@ -324,7 +347,7 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fir
 
     # A family may be a large part of all sets, so its sets learn the number of blocks in shares.
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = families.join(first, "set_id").withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)))
+    dealt = families.select("set_id", "family").join(first, "set_id").withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)))
     sizes = dealt.groupBy("family", "share").agg(F.sum("n_shingles").alias("size"))
     cuts = sizes.groupBy("family").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
     dealt.join(sizes.drop("size").join(cuts, "family"), ["family", "share"]).select(
@@ -339,16 +362,20 @@ def search_families(docs: DataFrame, shared: DataFrame, families: DataFrame, fir
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(packed, pa.binary())], ["id", "packed"])
 
     # Texts travel compressed; their sets, which hold a hash for every word, would be several times larger.
-    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)).alias("slot")
-    slots = dealt.select(slot).distinct()
-    likely = docs.withColumnRenamed("doc_id", "id").withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi")
-    likely.select("id", "text").mapInArrow(pack, "id long, packed binary").join(dealt, "id").write.parquet(f"{folder}/sets")
+    likely = mark_likely(docs, dealt.select(F.col("id").alias("doc_id"))).where("_likely").select(F.col("doc_id").alias("id"), "text")
+    likely.mapInArrow(pack, "id long, packed binary").join(dealt, "id").write.parquet(f"{folder}/sets")
     blocks = (
         spark.read.parquet(f"{folder}/sets")
         .groupBy("family", "block")
         .agg(F.collect_list(F.struct("id", "set_id", "copies", "packed")).alias("sets"))
     )
-    on_lists = shared.select("list", "set_id", "meetings").join(families, "set_id").groupBy("list", "family").agg(F.min("meetings").alias("fewest"))
+    # Dealt by list alone, the rows meet again below without being sent a second time.
+    on_lists = (
+        families.select(F.explode("lists").alias("list"), "family", "meetings")
+        .repartition("list")
+        .groupBy("list", "family")
+        .agg(F.min("meetings").alias("fewest"))
+    )
     others = on_lists.select("list", F.col("family").alias("other"), F.col("fewest").alias("other_fewest"))
     meeting = (
         on_lists.join(others, "list")
