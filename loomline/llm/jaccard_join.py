@@ -430,5 +430,12 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the least of its component."""
-    first = link_sets(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    gone = f"{new_work_dir(docs.sparkSession, 'near-duplicates')}/gone"
+    link_sets(docs).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")).where(
+        "not first"
+    ).select("doc_id").write.parquet(gone)
+    repeated = docs.sparkSession.read.parquet(gone)
+    # Most rows are surely kept; only texts that may have to go are sent to the join.
+    marked = mark_likely(docs.where(F.col("doc_id").isNotNull()), repeated)
+    doubtful = marked.where("_likely").join(repeated, "doc_id", "left_anti")
+    return marked.where("not _likely").unionByName(doubtful).drop("_likely")
