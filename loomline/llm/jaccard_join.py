@@ -369,10 +369,8 @@ def search_families(docs: DataFrame, families: DataFrame, first: DataFrame, fold
         .groupBy("family", "block")
         .agg(F.collect_list(F.struct("id", "set_id", "copies", "packed")).alias("sets"))
     )
-    # Dealt by list alone, the rows meet again below without being sent a second time.
     on_lists = (
         families.select(F.explode("lists").alias("list"), "family", "meetings")
-        .repartition("list")
         .groupBy("list", "family")
         .agg(F.min("meetings").alias("fewest"))
     )
